@@ -7,13 +7,24 @@ import os
 
 from pyspark.sql import SparkSession
 
+from lakeprobe import __version__
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "lakeprobe", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """Build a local session with adaptive execution on and the web UI off."""
+def local_session(
+    app_name: str = "lakeprobe", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """Build a local session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for this session; leave it
+    out to keep the value the deployment configures.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -47,8 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job's outputs over one input folder.
 
-    The input folder is part of the key, so a job rerun over the same input
-    finds its earlier state, and runs over different inputs never mix.
+    The input folder and the library version are part of the key, so a job
+    rerun over the same input finds its earlier state, while runs over other
+    inputs or by another release of the library never mix.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/lakeprobe/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/lakeprobe-{__version__}/{job}/{digest}"

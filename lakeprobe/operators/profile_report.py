@@ -24,13 +24,22 @@ from lakeprobe.functions.celltypes import DATETIME, INTEGER, REAL, REPORT_TYPE_O
 from lakeprobe.operators import profiling as P
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_row_counts, lake_values
 
-_NULL_STR = F.lit(None).cast("string")
-_NULL_DBL = F.lit(None).cast("double")
-_NULL_ARR = F.lit(None).cast("array<string>")
+def _null(type_name: str):
+    return F.lit(None).cast(type_name)
 
 
-def _entry(type_name: str, count, max_val=_NULL_STR, min_val=_NULL_STR, mean=_NULL_DBL, std_dev=_NULL_DBL,
-           longest=_NULL_ARR, shortest=_NULL_ARR, average_length=_NULL_DBL, max_value=_NULL_STR, min_value=_NULL_STR):
+def _entry(type_name: str, count, max_val=None, min_val=None, mean=None, std_dev=None,
+           longest=None, shortest=None, average_length=None, max_value=None, min_value=None):
+    text, number, texts = "string", "double", "array<string>"
+    max_val = _null(text) if max_val is None else max_val
+    min_val = _null(text) if min_val is None else min_val
+    mean = _null(number) if mean is None else mean
+    std_dev = _null(number) if std_dev is None else std_dev
+    longest = _null(texts) if longest is None else longest
+    shortest = _null(texts) if shortest is None else shortest
+    average_length = _null(number) if average_length is None else average_length
+    max_value = _null(text) if max_value is None else max_value
+    min_value = _null(text) if min_value is None else min_value
     return F.struct(
         F.lit(REPORT_TYPE_ORDER.index(type_name)).alias("o"),
         F.lit(type_name).alias("type"),

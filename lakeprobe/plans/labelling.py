@@ -375,3 +375,21 @@ def match_phonetic(spark: SparkSession, folder: str) -> DataFrame:
     hits = M.soundex_pairs(streets.select("street_name"), tokens("street_name"), words).select("street_name").distinct()
     hits = hits.withColumn("hit", F.lit(True))
     return streets.join(hits, "street_name", "left").select("street_name", F.coalesce("hit", F.lit(False)).alias("matched"), "rows")
+
+
+def column_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every lake column's label with a model trained on the hand labels.
+
+    Writes the held-out agreement of the model and of the rule-based labels to
+    the job folder and returns the predictions with their confidence.
+    """
+    from lakeprobe.operators import classifier as C
+
+    datasets, rows, lex = _lake_and_lexicons(spark, folder)
+    run = new_run_folder(job_folder(spark, "column_type_classifier", folder))
+    write_table(C.column_features(datasets, rows, lex), f"{run}/features")
+    features = spark.read.parquet(f"{run}/features")
+    model, labelled = C.train_column_classifier(features, read_table(spark, folder, "column_labels"))
+    write_table(C.held_out_agreement(model, labelled), f"{run}/evaluation")
+    write_table(C.classify_columns(model, features), f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions")

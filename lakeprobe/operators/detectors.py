@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, delete_chars, fold, scrub, strip_ws, tokens
 from lakeprobe.operators import matching as M
+from lakeprobe.session import materialize
 from lakeprobe.sources.lexicons import Lexicons
 
 # Pieces of a web address, compared case-sensitively after splitting on '.' and '/'.
@@ -280,7 +281,7 @@ def tag_strings(strings: DataFrame, lex: Lexicons, detectors=VOTING) -> DataFram
     their accepted strings, which are unioned, grouped per string and joined
     back once.
     """
-    base = _values(strings).distinct()
+    base = materialize(_values(strings).distinct())
     native = [d for d in detectors if d.accepts is not None]
     joined = [d for d in detectors if d.accepts is None]
     from_lex = None

@@ -31,9 +31,19 @@ MAX_BROADCAST_TERMS = 200_000
 _LONG = 1 << 30
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows."""
-    if df.count() <= max_rows:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
+
+    The row count is checked once per distinct plan and remembered, so the
+    same lexicon used by several detectors is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.count() <= max_rows
+    if _SIZE_CHECKS[key]:
         return F.broadcast(df), True
     return df, False
 

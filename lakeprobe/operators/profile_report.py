@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, REAL, REPORT_TYPE_ORDER, TEXT
 from lakeprobe.operators import profiling as P
+from lakeprobe.session import materialize
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_row_counts, lake_values
 
 def _null(type_name: str):
@@ -66,7 +67,7 @@ def _ordered_values(extremes: DataFrame, end: str) -> DataFrame:
 
 def profile_reports_frame(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """One nested profile report per readable file."""
-    typed = P.typed_values(lake_values(datasets, rows))
+    typed = materialize(P.typed_values(lake_values(datasets, rows)))
     catalogue = lake_catalogue(datasets, rows)
     counts = lake_row_counts(datasets, rows)
     completeness = P.completeness_from(typed, catalogue)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, with_cell_type
 from lakeprobe.functions.text import WHITE_SPACE_CLASS, safe_name
+from lakeprobe.session import materialize
 from lakeprobe.sources.lake import (
     COLUMN_KEY,
     lake_catalogue,
@@ -278,7 +279,7 @@ def key_candidates_from(distinct: DataFrame, completeness: DataFrame, counts: Da
 
 
 def key_candidates(datasets: DataFrame, rows: DataFrame) -> DataFrame:
-    values = typed_values(lake_values(datasets, rows))
+    values = materialize(typed_values(lake_values(datasets, rows)))
     catalogue = lake_catalogue(datasets, rows)
     return key_candidates_from(
         distinct_counts_from(values, catalogue),

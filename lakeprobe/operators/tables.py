@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REPORT_TYPE_ORDER
 from lakeprobe.operators import profiling as P
+from lakeprobe.session import materialize, spread
 from lakeprobe.sources.lake import COLUMN_KEY
 
 
@@ -24,7 +25,7 @@ def table_values(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         ]
     )
     values = (
-        df.select(F.explode(cells).alias("c"))
+        spread(df).select(F.explode(cells).alias("c"))
         .select("c.column_index", "c.value")
         .where(F.col("value").isNotNull())
         .groupBy("column_index", "value")
@@ -43,7 +44,7 @@ def table_values(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 def profile_table(df: DataFrame, name: str = "table", shapes=LAKE_DATE_SHAPES + (ISO_TIMESTAMP_SHAPE,)) -> DataFrame:
     """Per column: completeness, distinct values, cell types present and key candidacy."""
     values, catalogue = table_values(df, name)
-    typed = P.typed_values(values, shapes)
+    typed = materialize(P.typed_values(values, shapes))
     completeness = P.completeness_from(typed, catalogue)
     distinct = P.distinct_counts_from(typed, catalogue)
     counts = catalogue.select("dataset_name", "row_count").distinct()

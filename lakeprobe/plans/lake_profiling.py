@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
+from lakeprobe.session import materialize
 from lakeprobe.sources.lake import (
     COLUMN_KEY,
     discover_datasets as _discover,
@@ -133,7 +134,7 @@ def profile_dataset(spark: SparkSession, folder: str, dataset_name: str | None =
     else:
         datasets = datasets.where(F.col("dataset_name") == dataset_name)
         rows = rows.where(F.col("dataset_name") == dataset_name)
-    values = P.typed_values(lake_values(datasets, rows))
+    values = materialize(P.typed_values(lake_values(datasets, rows)))
     catalogue = lake_catalogue(datasets, rows)
     completeness = P.completeness_from(values, catalogue)
     distinct = P.distinct_counts_from(values, catalogue)

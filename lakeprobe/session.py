@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeprobe import __version__
 
@@ -64,3 +64,29 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/lakeprobe-{__version__}/{job}/{digest}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A lake of many files already scans in parallel and is returned as is; a
+    table stored as one large row group would otherwise explode all its cells
+    in a single task.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for intermediate frames that several outputs of one job read.  The
+    checkpoint goes to the session's checkpoint folder (shared storage on a
+    cluster), so a lost executor does not force recomputation from the scan.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)

@@ -21,14 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprobe.session import spread
 from lakeprobe.sources.tables import read_table
 
 COLUMN_KEY = ["dataset_name", "column_index"]
 
 
 def read_lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``lake_datasets`` and ``lake_rows`` tables of a folder."""
-    return read_table(spark, folder, "lake_datasets"), read_table(spark, folder, "lake_rows")
+    """The ``lake_datasets`` and ``lake_rows`` tables of a folder (rows spread over the cores)."""
+    return read_table(spark, folder, "lake_datasets"), spread(read_table(spark, folder, "lake_rows"))
 
 
 def readable_datasets(datasets: DataFrame) -> DataFrame:

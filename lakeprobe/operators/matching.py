@@ -97,20 +97,15 @@ def containing_pairs(probes: DataFrame, text: Column, lexicon: DataFrame, term_c
     keyed_b, _ = bounded_broadcast(keyed)
     key_lengths = sorted(r[0] for r in keyed.select("_klen").distinct().collect())
     base = probes.withColumn("_text", text)
-    grams = F.flatten(
-        F.array(
-            *[
-                F.when(
-                    F.length("_text") >= kl,
-                    F.transform(
-                        F.sequence(F.lit(1), F.length("_text") - kl + 1),
-                        lambda i, kl=kl: F.struct(i.alias("pos"), F.lit(kl).alias("klen"), F.col("_text").substr(i, F.lit(kl)).alias("gram")),
-                    ),
-                ).otherwise(F.array().cast("array<struct<pos:int,klen:int,gram:string>>"))
-                for kl in key_lengths
-            ]
-        )
-    )
+    def grams_of_length(kl: int) -> Column:
+        def gram(i: Column) -> Column:
+            return F.struct(i.alias("pos"), F.lit(kl).alias("klen"), F.col("_text").substr(i, F.lit(kl)).alias("gram"))
+
+        return F.when(
+            F.length("_text") >= kl, F.transform(F.sequence(F.lit(1), F.length("_text") - kl + 1), gram)
+        ).otherwise(F.array().cast("array<struct<pos:int,klen:int,gram:string>>"))
+
+    grams = F.flatten(F.array(*[grams_of_length(kl) for kl in key_lengths]))
     exploded = base.select("*", F.explode(F.array_distinct(grams)).alias("_g"))
     cand = exploded.join(
         keyed_b, (F.col("_g.klen") == F.col("_klen")) & (F.col("_g.gram") == F.col("_key"))

@@ -77,7 +77,7 @@ def school_name(v: Column) -> Column:
 
 def address(v: Column) -> Column:
     s = delete_chars(fold(v), " ,")
-    return _false_if_null(~s.rlike(INTEGER_PATTERN) & s.rlike("(?U)^[0-9]\\w"))
+    return _false_if_null(~s.rlike(INTEGER_PATTERN) & s.rlike("^[0-9][\\p{L}\\p{Nd}_]"))
 
 
 def zip_code(v: Column) -> Column:
@@ -133,7 +133,7 @@ def business_name_shape(v: Column) -> Column:
     inner = F.slice(toks, 2, F.greatest(F.size(toks) - 2, F.lit(0)))
     return _false_if_null(
         F.get(toks, 0).isin(*BUSINESS_FIRST_WORDS)
-        | s.rlike("(?U)[\\p{L}\\p{N}] *and *[\\p{L}\\p{N}]")
+        | s.rlike("[\\p{L}\\p{Nd}] *and *[\\p{L}\\p{Nd}]")
         | F.array_contains(inner, "by")
         | s.contains("'s")
         | s.contains("burger")

@@ -233,7 +233,7 @@ def label_manifest_columns(spark: SparkSession, folder: str) -> DataFrame:
     datasets, rows, lex = _lake_and_lexicons(spark, folder)
     entries = _read_manifest(read_table(spark, folder, "column_manifest"))
     safe = normalize_column_names(datasets)
-    files = safe.select("dataset_name").distinct().withColumn("has_file", F.lit(True))
+    files = datasets.where(F.col("header").isNotNull()).select("dataset_name").distinct().withColumn("has_file", F.lit(True))
     located = (
         entries.join(files, "dataset_name", "left")
         .join(

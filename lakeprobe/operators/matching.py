@@ -133,6 +133,18 @@ def _deletion_variants(c: Column, k: int) -> Column:
     return every
 
 
+_ALPHABETS: dict[int, str] = {}
+
+
+def lexicon_alphabet(lexicon: DataFrame, term_col: str = "term") -> str:
+    """The distinct characters used by a lexicon's terms (a few dozen at most)."""
+    key = lexicon.semanticHash()
+    if key not in _ALPHABETS:
+        chars = lexicon.select(F.explode(F.split(F.col(term_col), "")).alias("c")).distinct().collect()
+        _ALPHABETS[key] = "".join(sorted(r["c"] for r in chars if r["c"]))
+    return _ALPHABETS[key]
+
+
 def edit_pairs(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int, term_col: str = "term") -> DataFrame:
     """(probe, term, distance) for every distinct probe within ``k`` edits of a term.
 
@@ -141,6 +153,10 @@ def edit_pairs(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int, te
     """
     lex = _terms(lexicon, term_col).withColumn("_tlen", F.length("term"))
     p = probes.select(F.col(probe_col).alias("probe")).where(F.col("probe").isNotNull()).distinct()
+    # Every character of the probe that occurs in no term costs at least one
+    # edit, so probes with more than k such characters cannot match.
+    alphabet = lexicon_alphabet(lex)
+    p = p.where(F.length(F.translate("probe", alphabet, "")) <= k)
     lex_b, small = bounded_broadcast(lex)
     if small:
         blocked = p.withColumn(

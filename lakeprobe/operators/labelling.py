@@ -140,12 +140,18 @@ def semantic_report_documents(report_rows: DataFrame) -> DataFrame:
 def tag_cells(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
     """Every cell with the sorted voting types that accept it (empty list for none)."""
     tags = D.tag_strings(_strings(lake_values(datasets, rows)), lex)
-    return lake_cells(datasets, rows).join(tags, "value", "left").select(
+    cells = lake_cells(datasets, rows)
+    no_tags = F.array().cast("array<string>")
+    # Empty cells never match; keeping them out of the join stops every NULL
+    # key from landing in the same shuffle partition.
+    empty = cells.where(F.col("value").isNull()).select("dataset_name", "row_no", "column_index", no_tags.alias("tags"))
+    filled = cells.where(F.col("value").isNotNull()).join(tags, "value", "left").select(
         "dataset_name",
         "row_no",
         "column_index",
-        F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
+        F.coalesce("tags", no_tags).alias("tags"),
     )
+    return filled.unionByName(empty)
 
 
 def matched_term_breakdown(datasets: DataFrame, rows: DataFrame, terms=BOROUGH_TERMS) -> DataFrame:

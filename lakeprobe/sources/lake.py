@@ -66,7 +66,14 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame
     Gzipped files are decompressed transparently.  Each file must be read on
     its own: one read over many files applies the first header to all of them.
     """
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def lake_columns(datasets: DataFrame) -> DataFrame:

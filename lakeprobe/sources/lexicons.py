@@ -98,3 +98,13 @@ class Lexicons:
     @cached_property
     def neighbourhoods(self) -> DataFrame:
         return lexicon_from_neighborhoods(self.neighborhoods)
+
+
+def lexicon_from_geojson(spark: SparkSession, path: str, prop: str = "neighborhood") -> DataFrame:
+    """Distinct lower-cased values of one feature property of a GeoJSON file."""
+    features = spark.read.option("multiLine", True).json(path).select(F.explode("features").alias("f"))
+    return (
+        features.select(F.lower(F.col("f.properties").getField(prop)).alias("term"))
+        .where(F.col("term").isNotNull())
+        .distinct()
+    )

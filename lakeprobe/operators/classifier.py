@@ -39,7 +39,7 @@ def column_features(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> Data
     values = lake_values(datasets, rows)
     catalogue = lake_catalogue(datasets, rows)
     wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
-    wide = wide.withColumn("ranked", L._ranked(wide))
+    wide = wide.withColumn("ranked", L.ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     wide = wide.withColumn("rule_label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(L.OTHER)))
     type_counts = P.cell_type_counts_from(P.typed_values(values)).groupBy(*COLUMN_KEY).pivot("cell_type", list(REPORT_TYPE_ORDER)).sum("cells")

@@ -68,7 +68,7 @@ def type_count_columns(tagged: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(wide: DataFrame) -> Column:
+def ranked_types(wide: DataFrame) -> Column:
     """The voting types of a wide row sorted by count descending, then name."""
     pairs = F.array(*[F.struct((-F.col(t)).alias("neg"), F.lit(t).alias("semantic_type"), F.col(t).alias("matched")) for t in D.VOTING_TYPES])
     return F.array_sort(pairs)
@@ -77,7 +77,7 @@ def _ranked(wide: DataFrame) -> Column:
 def column_type_counts(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
     """Wide per-column counts with the ranked types and the winning label."""
     wide = type_count_columns(tagged_values(lake_values(datasets, rows), lex), lake_catalogue(datasets, rows))
-    ranked = wide.withColumn("ranked", _ranked(wide))
+    ranked = wide.withColumn("ranked", ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     return ranked.withColumn("label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(OTHER))).withColumn(
         "label_matched", top["matched"]

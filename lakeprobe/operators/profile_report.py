@@ -70,75 +70,73 @@ def profile_reports_frame(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     typed = materialize(P.typed_values(lake_values(datasets, rows)))
     catalogue = lake_catalogue(datasets, rows)
     counts = lake_row_counts(datasets, rows)
-    completeness = P.completeness_from(typed, catalogue)
-    distinct = P.distinct_counts_from(typed, catalogue)
-    keys = P.key_candidates_from(distinct, completeness, counts)
-
-    ints = P.integer_stats_from(typed).select(
-        *COLUMN_KEY,
-        _entry(INTEGER, F.col("count"), F.col("max_val").cast("string"), F.col("min_val").cast("string"), F.col("mean"), F.col("std_dev")).alias("e"),
-    )
-    reals = P.real_stats_from(typed).select(
-        *COLUMN_KEY,
-        _entry(REAL, F.col("count"), F.col("max_val").cast("string"), F.col("min_val").cast("string"), F.col("mean"), F.col("std_dev")).alias("e"),
-    )
+    summary = P.column_summary(typed)
+    parsed = P.distinct_parsed_from(typed)
     extremes = P.text_extremes_from(typed)
-    texts = (
-        P.text_stats_from(typed)
-        .join(_ordered_values(extremes, "longest"), COLUMN_KEY, "left")
-        .join(_ordered_values(extremes, "shortest"), COLUMN_KEY, "left")
-        .select(
-            *COLUMN_KEY,
-            _entry(TEXT, F.col("count"), longest=F.col("longest"), shortest=F.col("shortest"), average_length=F.col("average_length")).alias("e"),
-        )
-    )
-    dates = P.datetime_stats_from(typed).select(
-        *COLUMN_KEY,
-        _entry(
-            DATETIME,
-            F.col("count"),
-            max_value=F.date_format("max_value", "yyyy-MM-dd HH:mm:ss"),
-            min_value=F.date_format("min_value", "yyyy-MM-dd HH:mm:ss"),
-        ).alias("e"),
-    )
-    data_types = (
-        ints.unionByName(reals).unionByName(texts).unionByName(dates)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.transform(F.array_sort(F.collect_list("e")), lambda e: e.dropFields("o")).alias("dataTypes"))
-    )
     frequent = (
         P.top_values_from(typed)
         .groupBy(*COLUMN_KEY)
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "value"))), lambda s: s["value"]).alias("frequent_values"))
     )
-    columns = (
-        completeness.join(distinct, COLUMN_KEY)
+    per_column = (
+        catalogue.join(summary, COLUMN_KEY, "left")
+        .join(parsed, COLUMN_KEY, "left")
         .join(frequent, COLUMN_KEY, "left")
-        .join(data_types, COLUMN_KEY, "left")
-        .select(
-            *COLUMN_KEY,
-            F.struct(
-                "column_name",
-                F.col("non_empty_cells").alias("number_non_empty_cells"),
-                F.col("empty_cells").alias("number_empty_cells"),
-                F.col("distinct_parsed").alias("number_distinct_values"),
-                F.coalesce("frequent_values", F.array().cast("array<string>")).alias("frequent_values"),
-                F.coalesce("dataTypes", F.array().cast(data_types.schema["dataTypes"].dataType)).alias("dataTypes"),
-            ).alias("c"),
-        )
+        .join(_ordered_values(extremes, "longest"), COLUMN_KEY, "left")
+        .join(_ordered_values(extremes, "shortest"), COLUMN_KEY, "left")
+        .withColumn("non_empty", F.coalesce("non_empty", F.lit(0)).cast("bigint"))
+        .withColumn("distinct_parsed", F.coalesce("distinct_parsed", F.lit(0)).cast("bigint"))
     )
-    per_file = columns.groupBy("dataset_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("column_index", "c"))), lambda s: s["c"]).alias("columns")
+    entries = F.array(
+        F.when(
+            F.col("int_count") > 0,
+            _entry(INTEGER, F.col("int_count"), F.col("int_max").cast("string"), F.col("int_min").cast("string"), F.col("int_mean"), F.col("int_std_dev")),
+        ),
+        F.when(
+            F.col("real_count") > 0,
+            _entry(REAL, F.col("real_count"), F.col("real_max").cast("string"), F.col("real_min").cast("string"), F.col("real_mean"), F.col("real_std_dev")),
+        ),
+        F.when(
+            F.col("text_count") > 0,
+            _entry(TEXT, F.col("text_count"), longest=F.col("longest"), shortest=F.col("shortest"), average_length=F.col("text_average_length")),
+        ),
+        F.when(
+            F.col("time_count") > 0,
+            _entry(
+                DATETIME,
+                F.col("time_count"),
+                max_value=F.date_format("time_max", "yyyy-MM-dd HH:mm:ss"),
+                min_value=F.date_format("time_min", "yyyy-MM-dd HH:mm:ss"),
+            ),
+        ),
     )
-    key_names = keys.groupBy("dataset_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("column_index", "column_name"))), lambda s: s["column_name"]).alias(
-            "key_column_candidates"
-        )
+    gap = F.col("row_count") - F.col("distinct_parsed")
+    columns = per_column.select(
+        "dataset_name",
+        "column_index",
+        "column_name",
+        gap.alias("gap"),
+        F.struct(
+            F.col("column_name"),
+            F.col("non_empty").alias("number_non_empty_cells"),
+            (F.col("row_count") - F.col("non_empty")).alias("number_empty_cells"),
+            F.col("distinct_parsed").alias("number_distinct_values"),
+            F.coalesce("frequent_values", F.array().cast("array<string>")).alias("frequent_values"),
+            F.transform(F.array_compact(entries), lambda e: e.dropFields("o")).alias("dataTypes"),
+        ).alias("c"),
+    )
+    per_file = columns.groupBy("dataset_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("column_index", "c"))), lambda s: s["c"]).alias("columns"),
+        F.min("gap").alias("best_gap"),
+        F.array_sort(F.collect_list(F.struct("column_index", "column_name", "gap"))).alias("gaps"),
     )
-    return counts.join(per_file, "dataset_name", "left").join(key_names, "dataset_name", "left").select(
+    return counts.join(per_file, "dataset_name", "left").select(
         "dataset_name",
         "row_count",
         "col_count",
-        F.coalesce("key_column_candidates", F.array().cast("array<string>")).alias("key_column_candidates"),
+        F.coalesce(
+            F.transform(F.filter("gaps", lambda g: g["gap"] == F.col("best_gap")), lambda g: g["column_name"]),
+            F.array().cast("array<string>"),
+        ).alias("key_column_candidates"),
         F.coalesce("columns", F.array().cast(per_file.schema["columns"].dataType)).alias("columns"),
     )

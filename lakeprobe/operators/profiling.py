@@ -389,3 +389,65 @@ def type_counts_array(type_counts: DataFrame) -> DataFrame:
             lambda s: F.struct(s["cell_type"].alias("cell_type"), s["cells"].alias("cells")),
         ).alias("type_counts")
     )
+
+
+def column_summary(typed: DataFrame) -> DataFrame:
+    """All per-column statistics of a typed values frame in two aggregates.
+
+    The first aggregate computes completeness, raw distinct count and, per
+    cell type, count, extremes and sums; the second joins the means back and
+    sums squared deviations for Integer and Real together.  Profiling a whole
+    lake therefore shuffles the values twice for statistics instead of once
+    per statistic.
+    """
+    is_int = F.col("cell_type") == INTEGER
+    is_real = F.col("cell_type") == REAL
+    is_text = F.col("cell_type") == TEXT
+    is_time = F.col("cell_type") == DATETIME
+    n = F.col("n")
+
+    def weighted(cond, x):
+        return F.sum(F.when(cond, n * x))
+
+    first = typed.groupBy(*COLUMN_KEY).agg(
+        F.sum(n).alias("non_empty"),
+        F.count(F.lit(1)).alias("distinct_raw"),
+        F.sum(F.when(is_int, n)).alias("int_count"),
+        F.min("int_value").alias("int_min"),
+        F.max("int_value").alias("int_max"),
+        (weighted(is_int, F.col("int_value").cast("double")) / F.sum(F.when(is_int, n))).alias("int_mean"),
+        F.sum(F.when(is_real, n)).alias("real_count"),
+        F.min("real_value").alias("real_min"),
+        F.max("real_value").alias("real_max"),
+        (weighted(is_real, F.col("real_value")) / F.sum(F.when(is_real, n))).alias("real_mean"),
+        F.sum(F.when(is_text, n)).alias("text_count"),
+        (weighted(is_text, F.length("value")) / F.sum(F.when(is_text, n))).alias("text_average_length"),
+        F.sum(F.when(is_time, n)).alias("time_count"),
+        F.min("time_value").alias("time_min"),
+        F.max("time_value").alias("time_max"),
+    )
+    means = first.select(*COLUMN_KEY, "int_mean", "real_mean").where(F.col("int_mean").isNotNull() | F.col("real_mean").isNotNull())
+    second = (
+        typed.where(is_int | is_real)
+        .join(means, COLUMN_KEY)
+        .groupBy(*COLUMN_KEY)
+        .agg(
+            weighted(is_int, F.pow(F.col("int_value").cast("double") - F.col("int_mean"), 2)).alias("int_ss"),
+            weighted(is_real, F.pow(F.col("real_value") - F.col("real_mean"), 2)).alias("real_ss"),
+        )
+    )
+    return first.join(second, COLUMN_KEY, "left").select(
+        "*",
+        F.when(F.col("int_count") > 1, F.sqrt(F.col("int_ss") / (F.col("int_count") - 1))).alias("int_std_dev"),
+        F.when(F.col("real_count") > 1, F.sqrt(F.col("real_ss") / (F.col("real_count") - 1))).alias("real_std_dev"),
+    ).drop("int_ss", "real_ss")
+
+
+def distinct_parsed_from(typed: DataFrame) -> DataFrame:
+    """Distinct (type, parsed value) pairs per column."""
+    return (
+        typed.select(*COLUMN_KEY, _parsed_key().alias("parsed"))
+        .distinct()
+        .groupBy(*COLUMN_KEY)
+        .agg(F.count(F.lit(1)).alias("distinct_parsed"))
+    )

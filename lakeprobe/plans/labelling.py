@@ -246,7 +246,7 @@ def label_manifest_columns(spark: SparkSession, folder: str) -> DataFrame:
     values = lake_values(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
     catalogue = lake_catalogue(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
     wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
-    wide = wide.withColumn("ranked", L._ranked(wide))
+    wide = wide.withColumn("ranked", L.ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     wide = wide.withColumn("label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(L.OTHER)))
     run = new_run_folder(job_folder(spark, "label_manifest_columns", folder))

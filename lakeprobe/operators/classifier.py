@@ -1,23 +1,30 @@
 """Learn a column's semantic label from its values and name (MLlib).
 
-Features per lake column, all computed by the distributed profiling and
-labelling frames:
-
-* the share of non-empty cells each of the 23 voting detectors accepts,
-* the share of non-empty cells of each cell type and the share of empty cells,
-* the header's similarity to each of the 24 label names,
-* the rule-based label as a one-hot vector.
-
-A random forest is trained on hand-labelled columns only.  A stable hash of
-(dataset_name, column_name) holds out a fifth of them; agreement with the
-hand labels on that fifth is reported beside the rule-based labels' agreement.
+Every lake column is paired with each of the 24 candidate labels (the 23
+voting types and 'other').  A pair is described by features aligned to its
+candidate, all computed by the distributed profiling and labelling frames:
+
+* the share of the column's non-empty cells the candidate's detector accepts
+  (for 'other': the share no detector accepts) and its gap to the best share,
+* the similarity of the column's header to the candidate's name and its gap
+  to the best header match,
+* whether the candidate is the rule-based label or the best header match,
+* the column's empty share and cell-type mix, and a per-candidate prior.
+
+One logistic regression, trained on the pairs of hand-labelled columns only
+(target: the candidate is the hand label), scores every pair; a column's label
+is its best-scoring candidate and its confidence that candidate's share of the
+column's scores.  Because the weights are shared across candidates, a label
+never seen in training can still be predicted.  A stable hash of
+(dataset_name, column_name) holds out a fifth of the labelled columns, and the
+held-out agreement is reported beside that of the rule-based labels.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,73 +39,98 @@ from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_values
 from lakeprobe.sources.lexicons import Lexicons
 
 HOLD_OUT_BUCKETS = 5
+PAIR_FEATURES = ["share", "share_gap", "header", "header_gap", "is_rule", "is_header_best", "empty_share"] + [
+    f"c_{i}" for i in range(len(REPORT_TYPE_ORDER))
+]
 
 
 def column_features(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
-    """One row per lake column with numeric features and the rule-based label."""
+    """One row per lake column: detector shares, cell-type shares, header scores and the rule label."""
     values = lake_values(datasets, rows)
     catalogue = lake_catalogue(datasets, rows)
     wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
     wide = wide.withColumn("ranked", L.ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     wide = wide.withColumn("rule_label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(L.OTHER)))
-    type_counts = P.cell_type_counts_from(P.typed_values(values)).groupBy(*COLUMN_KEY).pivot("cell_type", list(REPORT_TYPE_ORDER)).sum("cells")
+    type_counts = (
+        P.cell_type_counts_from(P.typed_values(values)).groupBy(*COLUMN_KEY).pivot("cell_type", list(REPORT_TYPE_ORDER)).sum("cells")
+    )
     non_empty = values.groupBy(*COLUMN_KEY).agg(F.sum("n").alias("non_empty"))
     feats = wide.join(type_counts, COLUMN_KEY, "left").join(non_empty, COLUMN_KEY, "left")
     denom = F.greatest(F.coalesce("non_empty", F.lit(0)), F.lit(1))
     key = L.header_key(F.col("column_name"))
     cols = [(F.col(t) / denom).alias(f"f_{t}") for t in D.VOTING_TYPES]
+    cols += [((F.coalesce("non_empty", F.lit(0)) - F.col("matched_any")) / denom).alias(f"f_{L.OTHER}")]
     cols += [(F.coalesce(F.col(t), F.lit(0)) / denom).alias(f"c_{i}") for i, t in enumerate(REPORT_TYPE_ORDER)]
     cols += [(F.lit(1.0) - F.coalesce("non_empty", F.lit(0)) / F.greatest(F.col("row_count"), F.lit(1))).alias("empty_share")]
     cols += [(F.coalesce(partial_ratio(key, F.lit(lab)), F.lit(0.0)) / 100.0).alias(f"h_{lab}") for lab in L.HEADER_LABELS]
     return feats.select(*COLUMN_KEY, "column_name", "rule_label", *cols)
 
 
-def _pipeline(feature_cols: list[str], seed: int) -> Pipeline:
-    rule_index = StringIndexer(inputCol="rule_label", outputCol="rule_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-    rule_hot = OneHotEncoder(inputCol="rule_idx", outputCol="rule_vec", handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=feature_cols + ["rule_vec"], outputCol="features", handleInvalid="keep")
-    label_index = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label_idx", numTrees=60, maxDepth=8, seed=seed, predictionCol="pred_idx"
+def candidate_pairs(features: DataFrame) -> DataFrame:
+    """One row per (column, candidate label) with candidate-aligned features."""
+    labels = L.HEADER_LABELS
+    cands = F.array(*[F.struct(F.lit(lab).alias("candidate"), F.col(f"f_{lab}").alias("share"), F.col(f"h_{lab}").alias("header")) for lab in labels])
+    best_share = F.greatest(*[F.col(f"f_{lab}") for lab in labels])
+    best_header = F.array_max(F.array(*[F.struct(F.col(f"h_{lab}").alias("s"), F.lit(lab).alias("l")) for lab in labels]))
+    keep = [c for c in features.columns if c.startswith("c_")] + ["empty_share"]
+    return features.select(
+        *COLUMN_KEY, "column_name", "rule_label", *keep,
+        best_share.alias("best_share"), best_header["s"].alias("best_header"), best_header["l"].alias("header_label"),
+        F.explode(cands).alias("p"),
+    ).select(
+        *COLUMN_KEY, "column_name", "rule_label", *keep,
+        F.col("p.candidate").alias("candidate"),
+        F.col("p.share").alias("share"),
+        (F.col("p.share") - F.col("best_share")).alias("share_gap"),
+        F.col("p.header").alias("header"),
+        (F.col("p.header") - F.col("best_header")).alias("header_gap"),
+        (F.col("p.candidate") == F.col("rule_label")).cast("double").alias("is_rule"),
+        (F.col("p.candidate") == F.col("header_label")).cast("double").alias("is_header_best"),
     )
-    return Pipeline(stages=[rule_index, rule_hot, assemble, label_index, forest])
 
 
-def train_column_classifier(features: DataFrame, column_labels: DataFrame, seed: int = 7):
-    """Fit the model on labelled columns outside the hold-out fifth.
+def _pipeline() -> Pipeline:
+    prior = StringIndexer(inputCol="candidate", outputCol="cand_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+    prior_hot = OneHotEncoder(inputCol="cand_idx", outputCol="cand_vec", handleInvalid="keep")
+    assemble = VectorAssembler(inputCols=PAIR_FEATURES + ["cand_vec"], outputCol="features", handleInvalid="keep")
+    model = LogisticRegression(featuresCol="features", labelCol="target", regParam=0.01, maxIter=200)
+    return Pipeline(stages=[prior, prior_hot, assemble, model])
 
-    Returns ``(model, labelled)`` where ``labelled`` marks each labelled
-    column with ``held_out``.
-    """
+
+def labelled_columns(features: DataFrame, column_labels: DataFrame) -> DataFrame:
+    """Hand-labelled lake columns (first column of a repeated name) with the hold-out mark."""
     truth = read_label_sets(column_labels)
     first = features.groupBy("dataset_name", "column_name").agg(F.min("column_index").alias("column_index"))
-    labelled = (
+    return (
         features.join(first, ["dataset_name", "column_name", "column_index"])
         .join(truth, ["dataset_name", "column_name"])
         .withColumn("held_out", F.pmod(F.xxhash64("dataset_name", "column_name"), F.lit(HOLD_OUT_BUCKETS)) == 0)
     )
-    feature_cols = [c for c in features.columns if c[:2] in ("f_", "c_", "h_") or c == "empty_share"]
-    model = _pipeline(feature_cols, seed).fit(labelled.where(~F.col("held_out")))
-    return model, labelled
+
+
+def train_column_classifier(features: DataFrame, column_labels: DataFrame):
+    """Fit the pair model on labelled columns outside the hold-out fifth; returns (model, labelled)."""
+    labelled = labelled_columns(features, column_labels)
+    train = candidate_pairs(labelled.where(~F.col("held_out")).drop("label", "held_out")).join(
+        labelled.select(*COLUMN_KEY, "label"), COLUMN_KEY
+    ).withColumn("target", (F.col("candidate") == F.col("label")).cast("double"))
+    return _pipeline().fit(train), labelled
 
 
 def classify_columns(model, features: DataFrame) -> DataFrame:
-    """Predicted label and confidence (the winning class probability) per column."""
-    label_stage = model.stages[3]
-    to_label = IndexToString(inputCol="pred_idx", outputCol="label", labels=label_stage.labels)
-    scored = to_label.transform(model.transform(features))
-    return scored.select(
-        *COLUMN_KEY,
-        "label",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    """Best-scoring candidate per column, with its share of the column's scores as confidence."""
+    scored = model.transform(candidate_pairs(features)).withColumn("score", vector_to_array("probability")[1])
+    return scored.groupBy(*COLUMN_KEY).agg(
+        F.max_by("candidate", F.struct("score", F.col("is_rule"), F.col("candidate"))).alias("label"),
+        (F.max("score") / F.sum("score")).alias("confidence"),
     )
 
 
 def held_out_agreement(model, labelled: DataFrame) -> DataFrame:
     """Held-out agreement of the model and of the rule-based labels with the hand labels."""
     held = labelled.where("held_out")
-    predicted = classify_columns(model, held.drop("label")).withColumnRenamed("label", "model_label")
+    predicted = classify_columns(model, held.drop("label", "held_out")).withColumnRenamed("label", "model_label")
     joined = held.join(predicted, COLUMN_KEY)
     return joined.agg(
         F.count(F.lit(1)).cast("bigint").alias("held_out_columns"),

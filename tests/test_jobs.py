@@ -76,8 +76,17 @@ def test_manifest_status_rows(spark, sf001):
     assert all((r["label"] is not None) == (r["status"] == "labelled") for r in got)
 
 
-def test_classifier_held_out_agreement_is_reported(spark, sf001):
+def test_classifier_beats_rules_on_held_out_columns(spark, sf001):
+    from lakeprobe.operators import classifier as C
+    from lakeprobe.sources.lexicons import Lexicons
+
     predictions = lab.column_type_classifier(spark, sf001)
-    datasets, _ = read_lake(spark, sf001)
+    datasets, rows = read_lake(spark, sf001)
     assert predictions.count() == P.normalize_column_names(datasets).count()
     assert predictions.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+    features = C.column_features(datasets, rows, Lexicons.from_folder(spark, sf001)).cache()
+    model, labelled = C.train_column_classifier(features, spark.read.parquet(f"{sf001}/column_labels.parquet"))
+    scores = C.held_out_agreement(model, labelled).collect()[0]
+    assert scores["held_out_columns"] > 0
+    assert scores["model_agreement"] >= scores["rule_agreement"]
+    features.unpersist()

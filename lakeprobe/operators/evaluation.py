@@ -63,3 +63,11 @@ def label_precision_recall(truth: DataFrame, predictions: DataFrame) -> DataFram
         F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).alias("precision"),
         F.when(F.col("actual") > 0, F.col("correct") / F.col("actual")).alias("recall"),
     )
+
+
+def label_confusion(truth: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Columns per (true label, predicted label) pair, over pairs present on both sides."""
+    pairs = truth.join(first_column_predictions(predictions), PAIR)
+    return pairs.groupBy(F.col("label").alias("true_label"), F.col("predicted").alias("predicted_label")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("columns")
+    )

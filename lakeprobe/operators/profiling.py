@@ -451,3 +451,13 @@ def distinct_parsed_from(typed: DataFrame) -> DataFrame:
         .groupBy(*COLUMN_KEY)
         .agg(F.count(F.lit(1)).alias("distinct_parsed"))
     )
+
+
+def lake_type_summary(datasets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per cell type across the lake: files and columns holding it, and its cells."""
+    counts = infer_cell_types(datasets, rows)
+    return counts.groupBy("cell_type").agg(
+        F.count_distinct("dataset_name").cast("bigint").alias("files"),
+        F.count(F.lit(1)).cast("bigint").alias("columns"),
+        F.sum("cells").cast("bigint").alias("cells"),
+    )

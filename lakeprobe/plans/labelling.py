@@ -393,3 +393,31 @@ def column_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     write_table(C.held_out_agreement(model, labelled), f"{run}/evaluation")
     write_table(C.classify_columns(model, features), f"{run}/predictions")
     return spark.read.parquet(f"{run}/predictions")
+
+
+def label_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-labelled columns counted per (true label, predicted label) pair."""
+    from lakeprobe.operators.evaluation import label_confusion as _confusion
+
+    return _confusion(read_label_sets(spark, folder), _predictions(spark, folder))
+
+
+def header_value_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lake column, the label its header suggests beside the label its values get.
+
+    Columns where the two disagree are the ones worth a look: a misleading
+    header, or values the detectors do not recognise.
+    """
+    datasets, rows, lex = _lake_and_lexicons(spark, folder)
+    predicted = L.predict_column_labels(datasets, rows, lex)
+    safe = normalize_column_names(datasets)
+    suggested = L.header_labels(safe, "safe_name").withColumnRenamed("column_name", "safe_name")
+    header = safe.join(suggested, "safe_name").select(*COLUMN_KEY, F.col("label").alias("header_label"), F.col("score").alias("header_score"))
+    return predicted.join(header, COLUMN_KEY).select(
+        *COLUMN_KEY,
+        "column_name",
+        F.col("label").alias("value_label"),
+        "header_label",
+        "header_score",
+        (F.col("label") == F.col("header_label")).alias("agree"),
+    )

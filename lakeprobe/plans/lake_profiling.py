@@ -169,3 +169,8 @@ def profile_dataset(spark: SparkSession, folder: str, dataset_name: str | None =
 def profile_orders_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the orders table read as text: completeness, distinctness, types, key candidacy."""
     return profile_table(read_table(spark, folder, "orders"), "orders")
+
+
+def lake_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell type across the whole lake: files, columns and cells holding it."""
+    return P.lake_type_summary(*read_lake(spark, folder))

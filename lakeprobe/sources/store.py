@@ -43,29 +43,45 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 
 class VersionedTable:
-    """A table kept as numbered, immutable versions: ``<path>/v=<n>``."""
+    """A table kept as numbered, immutable versions: ``<path>/v=<n>-<attempt>``.
+
+    Every write attempt gets its own folder, and a version counts only once
+    its ``_SUCCESS`` marker exists, so an attempt that died half-way is simply
+    ignored (never deleted) and a retry writes beside it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
-        out = []
+    def _committed(self) -> dict[int, str]:
+        out: dict[int, str] = {}
         for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
-        return sorted(out)
+            if not name.startswith("v="):
+                continue
+            number = name[2:].split("-", 1)[0]
+            if number.isdigit() and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.setdefault(int(number), name)
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
+
+    def has_version(self, number: int) -> bool:
+        return number in self._committed()
 
     def current(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        committed = self._committed()
+        if not committed:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+        return self.spark.read.parquet(f"{self.path}/{committed[max(committed)]}")
+
+    def write_version(self, df: DataFrame, number: int) -> str:
+        target = f"{self.path}/v={number}-{uuid.uuid4().hex[:8]}"
+        write_table(df, target)
+        return target
 
     def commit(self, df: DataFrame) -> DataFrame:
         versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 0
-        target = f"{self.path}/v={nxt}"
-        write_table(df, target)
+        target = self.write_version(df, (versions[-1] + 1) if versions else 0)
         return self.spark.read.parquet(target)

@@ -1,11 +1,11 @@
 """Shared plumbing for streams that maintain a small result table.
 
 Each job aggregates in ``complete`` mode and hands every micro-batch to
-``foreachBatch``, which writes the whole current result as version
-``v=<batch id>``.  A batch that is replayed after a failure finds its version
-already committed and skips it, so the sink is idempotent; the checkpoint
-keeps the source offsets and the aggregation state, so a restart neither
-loses nor repeats rows.
+``foreachBatch``, which writes the whole current result as the table version
+numbered by the batch id.  A batch replayed after a failure finds its version
+already committed and skips it, and a write that died half-way is ignored, so
+the sink is idempotent; the checkpoint keeps the source offsets and the
+aggregation state, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeprobe.sources.store import VersionedTable, path_exists, write_table
+from lakeprobe.sources.store import VersionedTable
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -29,9 +29,8 @@ def run_to_table(spark: SparkSession, aggregated: DataFrame, out: str, query_nam
     table = VersionedTable(spark, f"{out}/result")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table.path}/v={batch_id}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            write_table(batch, target)
+        if not table.has_version(batch_id):
+            table.write_version(batch, batch_id)
 
     query = (
         aggregated.writeStream.outputMode("complete")

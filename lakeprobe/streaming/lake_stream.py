@@ -59,7 +59,7 @@ def stream_profile_new_files(spark: SparkSession, folder: str) -> DataFrame:
     Processes everything available now and returns the current counts; a
     rerun resumes from the checkpoint and counts each row once.
     """
-    rows = table_stream(spark, folder, "lake_rows", LAKE_ROWS_SCHEMA)
+    rows = table_stream(spark, folder, "lake_rows", LAKE_ROWS_SCHEMA, files_per_trigger=1000)
     datasets = read_table(spark, folder, "lake_datasets")
     out = job_folder(spark, "stream_profile_new_files", folder)
     return run_to_table(spark, column_type_counts_stream(rows, datasets), out, "lake_profile_stream", RESULT_SCHEMA)

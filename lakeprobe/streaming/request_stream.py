@@ -49,6 +49,6 @@ def request_counts_stream(exports: DataFrame) -> DataFrame:
 
 def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct requests per opening month and complaint type over the export stream."""
-    exports = table_stream(spark, folder, "service_requests", REQUEST_STREAM_SCHEMA)
+    exports = table_stream(spark, folder, "service_requests", REQUEST_STREAM_SCHEMA, files_per_trigger=1000)
     out = job_folder(spark, "stream_request_counts", folder)
     return run_to_table(spark, request_counts_stream(exports), out, "request_count_stream", RESULT_SCHEMA)

@@ -30,9 +30,25 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters spelled out, for a cheap test of the first and last character.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space.
+
+    The regular expression only runs when the first or last character is
+    white space, which keeps the common case (nothing to strip) cheap on long
+    texts.
+    """
+    c = col_of(c)
+    spaces = F.lit(WHITE_SPACE_CHARS)
+    edge = spaces.contains(c.substr(1, 1)) | spaces.contains(F.substring(c, -1, 1))
+    return F.when(edge, F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 
 def fold(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Shared fixtures: a local session, the test-data folder and a DuckDB oracle."""
+"""Shared fixtures: a local session, the test-data folder and DuckDB connections for expected results."""
 
 from __future__ import annotations
 

@@ -1,9 +1,13 @@
 """Semantic detectors: does a cell hold a website, a borough, a phone number...?
 
-A detector is a declaration: a normaliser plus either a native predicate or a
-lexicon join.  ``matched_strings`` applies one detector to a frame of
-distinct strings and returns the accepted ones, so every rule runs once per
-distinct string however often it repeats in the lake.
+A detector is a declaration: a native predicate, a lexicon rule, or both
+(either part accepting is enough).  A lexicon rule says how to turn a value
+into probe keys, which lexicon to meet, under which guard, and how probes
+meet terms: equal to a term, a substring of a term, within k edits of a
+term, or containing a term.  All detectors of one shape are evaluated
+together in a single join, so tagging runs one exact-key join, one
+length-blocked edit-distance join and one q-gram join however many detectors
+there are.  Every rule runs once per distinct string of the lake.
 
 Twenty-three detectors vote on a column's label; ``latitude`` and
 ``longitude`` stand alone.  NULL never matches.
@@ -38,14 +42,35 @@ BUSINESS_FIRST_WORDS = ("the", "le", "la")
 ZIP_LOW, ZIP_HIGH = 10000, 19999
 
 
+EXACT = "exact"
+WITHIN_TERM = "within_term"
+EDITS = "edits"
+CONTAINS = "contains"
+
+
+@dataclass(frozen=True)
+class LexiconRule:
+    """How a value meets a lexicon."""
+
+    kind: str
+    # Raw value -> array of probe strings.
+    probes: Callable[[Column], Column]
+    # Lexicons -> DataFrame(term), already in the probes' normal form.
+    terms: Callable[[Lexicons], DataFrame]
+    # Condition on the raw value for the lexicon part to apply.
+    guard: Callable[[Column], Column] | None = None
+    # Edit bound for EDITS.
+    k: int = 0
+
+
 @dataclass(frozen=True)
 class Detector:
     name: str
     votes: bool
-    # Native predicate over the raw string, for rules without a lexicon.
+    # Native predicate over the raw string.
     accepts: Callable[[Column], Column] | None = None
-    # Lexicon rule: (strings frame with column ``value``, lexicons) -> accepted values.
-    matcher: Callable[[DataFrame, Lexicons], DataFrame] | None = None
+    # Lexicon part; a value is accepted when either part accepts it.
+    rule: LexiconRule | None = None
 
 
 def _false_if_null(c: Column) -> Column:
@@ -142,89 +167,37 @@ def business_name_shape(v: Column) -> Column:
 
 # ---- lexicon rules ------------------------------------------------------
 
-def _values(strings: DataFrame) -> DataFrame:
-    return strings.select("value").where(F.col("value").isNotNull())
-
-
-def _building_classification(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    codes = lex.terms("building_codes").select(F.upper("term").alias("term"))
-    probes = _values(strings).where(F.col("value").contains("-"))
-    key = F.upper(F.substring_index(strip_ws(F.col("value")), "-", 1))
-    return M.exact_pairs(probes, key, codes).select("value").distinct()
-
-
-def _city(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    return M.exact_pairs(_values(strings), fold(F.col("value")), lex.cities).select("value").distinct()
-
-
-def _city_agency(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    return M.exact_pairs(_values(strings), fold(F.col("value")), lex.terms("agencies")).select("value").distinct()
-
+def _one(c: Column) -> Column:
+    return F.array(c)
 
-def _fuzzy(probes: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
-    """probes(value, probe) -> values with some probe within k edits of a term."""
-    hits = M.edit_pairs(probes, "probe", lexicon, k).select("probe").distinct()
-    return probes.join(hits, "probe", "left_semi").select("value").distinct()
 
+def _building_key(v: Column) -> Column:
+    return F.upper(F.substring_index(strip_ws(v), "-", 1))
 
-def _color(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    probes = _values(strings).withColumn("probe", fold(F.col("value"))).where(~F.col("probe").isin("-", "null"))
-    return _fuzzy(probes, lex.terms("colors"), 1)
 
+def _car_probe(v: Column) -> Column:
+    return F.translate(delete_chars(fold(v), "`"), ".", " ")
 
-def _car_make(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    probe = F.translate(delete_chars(fold(F.col("value")), "`"), ".", " ")
-    probes = _values(strings).withColumn("probe", probe).where(F.col("probe") != "-")
-    return _fuzzy(probes, lex.terms("car_makes"), 2)
 
+def _person_text(v: Column) -> Column:
+    return strip_ws(delete_chars(scrub(F.lower(v)), "-"))
 
-def _vehicle_type(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    toks = F.array_distinct(tokens(scrub(fold(F.col("value")))))
-    probes = _values(strings).select("value", F.explode(toks).alias("probe"))
-    return _fuzzy(probes, lex.terms("body_types"), 2)
 
+def _not_placeholder(v: Column) -> Column:
+    return ~v.isin("-", "null")
 
-def _person_name(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    base = _values(strings).where(~F.col("value").isin("-", "null"))
-    s = strip_ws(delete_chars(scrub(F.lower(F.col("value"))), "-"))
-    with_parts = base.withColumn("_parts", F.split(s, ",", -1))
-    initials = with_parts.where(F.length(F.get(F.col("_parts"), 0)) == 1).select("value")
-    probes = with_parts.select("value", F.explode(F.array_distinct(F.transform("_parts", strip_ws))).alias("probe"))
-    return initials.unionByName(_fuzzy(probes, lex.given_names, 3)).distinct()
 
+def person_initial(v: Column) -> Column:
+    """The native part of the person-name rule: a one-character first part."""
+    return _false_if_null(_not_placeholder(v) & (F.length(F.get(F.split(_person_text(v), ",", -1), 0)) == 1))
 
-def _street_name(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    toks = tokens(fold(F.col("value")))
-    probes = _values(strings).where(~F.exists(toks, lambda t: t.rlike(INTEGER_PATTERN)))
-    return M.token_pairs(probes, toks, lex.terms("street_words")).select("value").distinct()
 
+def _neighborhood_text(v: Column) -> Column:
+    return F.substring_index(F.translate(delete_chars(fold(v), "."), ",", " "), "-", 1)
 
-def _area_of_study(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    toks = tokens(scrub(fold(F.col("value"))))
-    return M.token_pairs(_values(strings), toks, lex.terms("majors")).select("value").distinct()
 
-
-def _subject_in_school(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    toks = tokens(fold(F.col("value")))
-    probes = _values(strings).where(F.get(toks, 0) != "null")
-    return M.token_in_term_pairs(probes, toks, lex.terms("subjects")).select("value").distinct()
-
-
-def _park_playground(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    toks = tokens(fold(F.col("value")))
-    return M.token_in_term_pairs(_values(strings), toks, lex.terms("park_words")).select("value").distinct()
-
-
-def _business_name(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    values = _values(strings)
-    by_shape = values.where(business_name_shape(F.col("value")))
-    by_term = M.token_pairs(values, tokens(_business_text(F.col("value"))), lex.terms("business_terms")).select("value")
-    return by_shape.unionByName(by_term).distinct()
-
-
-def _neighborhood(strings: DataFrame, lex: Lexicons) -> DataFrame:
-    s = F.substring_index(F.translate(delete_chars(fold(F.col("value")), "."), ",", " "), "-", 1)
-    return M.containing_pairs(_values(strings), s, lex.neighbourhoods).select("value").distinct()
+def _terms(list_name: str):
+    return lambda lex: lex.terms(list_name)
 
 
 # Registry in label order of the vote, then the two stand-alone detectors.
@@ -232,26 +205,72 @@ DETECTORS: tuple[Detector, ...] = (
     Detector("website", True, accepts=website),
     Detector("borough", True, accepts=borough),
     Detector("phone_number", True, accepts=phone_number),
-    Detector("building_classification", True, matcher=_building_classification),
-    Detector("city", True, matcher=_city),
+    Detector(
+        "building_classification",
+        True,
+        rule=LexiconRule(
+            EXACT,
+            lambda v: _one(_building_key(v)),
+            lambda lex: lex.terms("building_codes").select(F.upper("term").alias("term")),
+            guard=lambda v: v.contains("-"),
+        ),
+    ),
+    Detector("city", True, rule=LexiconRule(EXACT, lambda v: _one(fold(v)), lambda lex: lex.cities)),
     Detector("school_level", True, accepts=school_level),
     Detector("school_name", True, accepts=school_name),
-    Detector("color", True, matcher=_color),
+    Detector(
+        "color",
+        True,
+        rule=LexiconRule(EDITS, lambda v: _one(fold(v)), _terms("colors"), guard=lambda v: ~fold(v).isin("-", "null"), k=1),
+    ),
     Detector("address", True, accepts=address),
-    Detector("street_name", True, matcher=_street_name),
-    Detector("subject_in_school", True, matcher=_subject_in_school),
-    Detector("city_agency", True, matcher=_city_agency),
-    Detector("park_playground", True, matcher=_park_playground),
+    Detector(
+        "street_name",
+        True,
+        rule=LexiconRule(
+            EXACT,
+            lambda v: tokens(fold(v)),
+            _terms("street_words"),
+            guard=lambda v: ~F.exists(tokens(fold(v)), lambda t: t.rlike(INTEGER_PATTERN)),
+        ),
+    ),
+    Detector(
+        "subject_in_school",
+        True,
+        rule=LexiconRule(WITHIN_TERM, lambda v: tokens(fold(v)), _terms("subjects"), guard=lambda v: F.get(tokens(fold(v)), 0) != "null"),
+    ),
+    Detector("city_agency", True, rule=LexiconRule(EXACT, lambda v: _one(fold(v)), _terms("agencies"))),
+    Detector("park_playground", True, rule=LexiconRule(WITHIN_TERM, lambda v: tokens(fold(v)), _terms("park_words"))),
     Detector("zip_code", True, accepts=zip_code),
     Detector("lat_lon_cord", True, accepts=lat_lon_cord),
-    Detector("business_name", True, matcher=_business_name),
-    Detector("neighborhood", True, matcher=_neighborhood),
-    Detector("car_make", True, matcher=_car_make),
-    Detector("area_of_study", True, matcher=_area_of_study),
+    Detector(
+        "business_name",
+        True,
+        accepts=business_name_shape,
+        rule=LexiconRule(EXACT, lambda v: tokens(_business_text(v)), _terms("business_terms")),
+    ),
+    Detector("neighborhood", True, rule=LexiconRule(CONTAINS, lambda v: _one(_neighborhood_text(v)), lambda lex: lex.neighbourhoods)),
+    Detector(
+        "car_make",
+        True,
+        rule=LexiconRule(EDITS, lambda v: _one(_car_probe(v)), _terms("car_makes"), guard=lambda v: _car_probe(v) != "-", k=2),
+    ),
+    Detector("area_of_study", True, rule=LexiconRule(EXACT, lambda v: tokens(scrub(fold(v))), _terms("majors"))),
     Detector("college_name", True, accepts=college_name),
-    Detector("vehicle_type", True, matcher=_vehicle_type),
+    Detector("vehicle_type", True, rule=LexiconRule(EDITS, lambda v: tokens(scrub(fold(v))), _terms("body_types"), k=2)),
     Detector("location_type", True, accepts=location_type),
-    Detector("person_name", True, matcher=_person_name),
+    Detector(
+        "person_name",
+        True,
+        accepts=person_initial,
+        rule=LexiconRule(
+            EDITS,
+            lambda v: F.transform(F.split(_person_text(v), ",", -1), strip_ws),
+            lambda lex: lex.given_names,
+            guard=_not_placeholder,
+            k=3,
+        ),
+    ),
     Detector("latitude", False, accepts=latitude),
     Detector("longitude", False, accepts=longitude),
 )
@@ -267,28 +286,116 @@ def detector(name: str) -> Detector:
     return BY_NAME[key]
 
 
+def _values(strings: DataFrame) -> DataFrame:
+    return strings.select("value").where(F.col("value").isNotNull())
+
+
+def _probes(base: DataFrame, det: Detector) -> DataFrame:
+    """(value, t, probe) for the values the detector's guard admits."""
+    rule = det.rule
+    admitted = base if rule.guard is None else base.where(_false_if_null(rule.guard(F.col("value"))))
+    return admitted.select(
+        "value", F.lit(det.name).alias("t"), F.explode(F.array_distinct(rule.probes(F.col("value")))).alias("probe")
+    ).where(F.col("probe").isNotNull())
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _key_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:
+    """Equal-to-term and substring-of-term rules, all in one equi-join on (type, key)."""
+    keys = []
+    for d in dets:
+        terms = d.rule.terms(lex).select(F.col("term").alias("key")).where(F.col("key").isNotNull())
+        if d.rule.kind == WITHIN_TERM:
+            terms = M.term_substrings(terms.withColumnRenamed("key", "term")).select(F.col("sub").alias("key"))
+        keys.append(terms.select(F.lit(d.name).alias("t"), "key").distinct())
+    lookup, _ = M.bounded_broadcast(_union(keys))
+    probes = _union([_probes(base, d) for d in dets])
+    return probes.join(lookup, (probes["t"] == lookup["t"]) & (probes["probe"] == lookup["key"]), "left_semi").select("value", "t")
+
+
+def _edit_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:
+    """Within-k-edits rules: one join blocked on (type, term length) against all lexicons."""
+    lexicons = [(d, d.rule.terms(lex).select("term").where(F.col("term").isNotNull()).distinct()) for d in dets]
+    lookup = _union([terms.select(F.lit(d.name).alias("t"), "term", F.length("term").alias("tlen")) for d, terms in lexicons])
+    lookup_b, small = M.bounded_broadcast(lookup)
+    if not small:
+        parts = []
+        for d, terms in lexicons:
+            probes = _probes(base, d)
+            hits = M.edit_pairs(probes, "probe", terms, d.rule.k).select("probe").distinct()
+            parts.append(probes.join(hits, "probe", "left_semi").select("value", "t"))
+        return _union(parts)
+    probes = []
+    for d, terms in lexicons:
+        alphabet = M.lexicon_alphabet(terms)
+        probes.append(
+            _probes(base, d)
+            .where(F.length(F.translate("probe", alphabet, "")) <= d.rule.k)
+            .withColumn("k", F.lit(d.rule.k))
+        )
+    blocked = _union(probes).withColumn(
+        "tlen", F.explode(F.sequence(F.greatest(F.length("probe") - F.col("k"), F.lit(0)), F.length("probe") + F.col("k")))
+    )
+    joined = blocked.join(lookup_b, ["t", "tlen"])
+    bounds = sorted({d.rule.k for d in dets})
+    within = None
+    for k in bounds:
+        test = F.levenshtein("probe", "term", k) >= 0
+        within = F.when(F.col("k") == k, test) if within is None else within.when(F.col("k") == k, test)
+    return joined.where(within).select("value", "t")
+
+
+def _contains_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:
+    parts = []
+    for d in dets:
+        probes = _probes(base, d)
+        parts.append(M.containing_pairs(probes, F.col("probe"), d.rule.terms(lex)).select("value", "t"))
+    return _union(parts)
+
+
+def lexicon_matches(base: DataFrame, detectors, lex: Lexicons) -> DataFrame | None:
+    """(value, t) for every value whose lexicon part of detector ``t`` accepts it (may repeat)."""
+    ruled = [d for d in detectors if d.rule is not None]
+    parts = []
+    keyed = [d for d in ruled if d.rule.kind in (EXACT, WITHIN_TERM)]
+    if keyed:
+        parts.append(_key_matches(base, keyed, lex))
+    edits = [d for d in ruled if d.rule.kind == EDITS]
+    if edits:
+        parts.append(_edit_matches(base, edits, lex))
+    contains = [d for d in ruled if d.rule.kind == CONTAINS]
+    if contains:
+        parts.append(_contains_matches(base, contains, lex))
+    return _union(parts) if parts else None
+
+
 def matched_strings(strings: DataFrame, det: Detector, lex: Lexicons) -> DataFrame:
     """The distinct strings of ``strings.value`` that ``det`` accepts."""
+    base = _values(strings)
+    accepted = []
     if det.accepts is not None:
-        return _values(strings).where(det.accepts(F.col("value"))).distinct()
-    return det.matcher(strings, lex)
+        accepted.append(base.where(det.accepts(F.col("value"))).select("value"))
+    if det.rule is not None:
+        accepted.append(lexicon_matches(base, [det], lex).select("value"))
+    return _union(accepted).distinct()
 
 
 def tag_strings(strings: DataFrame, lex: Lexicons, detectors=VOTING) -> DataFrame:
     """(value, tags) for distinct strings: the sorted types whose rule accepts each.
 
-    Native rules are evaluated in one projection; lexicon rules each yield
-    their accepted strings, which are unioned, grouped per string and joined
-    back once.
+    Native predicates are evaluated in one projection; lexicon rules are
+    evaluated by shape in a few joins, grouped per string and joined back once.
     """
     base = materialize(_values(strings).distinct())
     native = [d for d in detectors if d.accepts is not None]
-    joined = [d for d in detectors if d.accepts is None]
-    from_lex = None
-    for d in joined:
-        part = d.matcher(base, lex).select("value", F.lit(d.name).alias("t"))
-        from_lex = part if from_lex is None else from_lex.unionByName(part)
     native_tags = F.array_compact(F.array(*[F.when(d.accepts(F.col("value")), F.lit(d.name)) for d in native]))
+    from_lex = lexicon_matches(base, detectors, lex)
     if from_lex is None:
         return base.select("value", F.array_sort(native_tags).alias("tags"))
     lex_tags = from_lex.groupBy("value").agg(F.collect_set("t").alias("lex_tags"))

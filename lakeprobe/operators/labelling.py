@@ -16,6 +16,7 @@ from lakeprobe.functions.similarity import partial_ratio
 from lakeprobe.functions.text import strip_ws
 from lakeprobe.operators import detectors as D
 from lakeprobe.operators.profiling import normalize_column_names
+from lakeprobe.session import materialize
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_cells, lake_values
 from lakeprobe.sources.lexicons import Lexicons
 
@@ -31,9 +32,9 @@ def _strings(values: DataFrame) -> DataFrame:
 
 def detector_flags(values: DataFrame, det: D.Detector, lex: Lexicons) -> DataFrame:
     """Values frame with a boolean ``accepted`` column for one detector."""
-    if det.accepts is not None:
+    if det.rule is None:
         return values.withColumn("accepted", det.accepts(F.col("value")))
-    matched = D.matched_strings(_strings(values), det, lex).select("value", F.lit(True).alias("hit"))
+    matched = D.matched_strings(materialize(_strings(values)), det, lex).select("value", F.lit(True).alias("hit"))
     return values.join(matched, "value", "left").withColumn("accepted", F.coalesce("hit", F.lit(False))).drop("hit")
 
 
@@ -76,7 +77,8 @@ def ranked_types(wide: DataFrame) -> Column:
 
 def column_type_counts(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
     """Wide per-column counts with the ranked types and the winning label."""
-    wide = type_count_columns(tagged_values(lake_values(datasets, rows), lex), lake_catalogue(datasets, rows))
+    values = materialize(lake_values(datasets, rows))
+    wide = type_count_columns(tagged_values(values, lex), lake_catalogue(datasets, rows))
     ranked = wide.withColumn("ranked", ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     return ranked.withColumn("label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(OTHER))).withColumn(

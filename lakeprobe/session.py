@@ -31,6 +31,9 @@ def local_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Keep small shuffles spread over the cores: several steps after them
+        # (typing, fuzzy and substring matching) are CPU-bound, not I/O-bound.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
@@ -83,10 +86,14 @@ def spread(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    Used for intermediate frames that several outputs of one job read.  The
+    Used for intermediate frames that several outputs of one job read, or
+    that feed CPU-heavy steps.  The
     checkpoint goes to the session's checkpoint folder (shared storage on a
     cluster), so a lost executor does not force recomputation from the scan.
     """
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
-    return df.checkpoint(eager=True)
+    # Adaptive execution packs a small shuffle output into very few
+    # partitions; the frames materialised here feed CPU-heavy steps (typing,
+    # fuzzy and substring matching), so they are spread back over the cores.
+    return spread(df.checkpoint(eager=True))

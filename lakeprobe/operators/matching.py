@@ -34,12 +34,14 @@ _LONG = 1 << 30
 _SIZE_CHECKS: dict[tuple[int, int], bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows (default ``MAX_BROADCAST_TERMS``).
 
     The row count is checked once per distinct plan and remembered, so the
     same lexicon used by several detectors is counted once.
     """
+    if max_rows is None:
+        max_rows = MAX_BROADCAST_TERMS
     key = (df.semanticHash(), max_rows)
     if key not in _SIZE_CHECKS:
         _SIZE_CHECKS[key] = df.count() <= max_rows

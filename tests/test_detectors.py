@@ -93,3 +93,20 @@ def test_tag_strings_agrees_with_single_detectors(spark, lexicons):
         accepted = {r["value"] for r in D.matched_strings(strings, det, lexicons).collect()}
         for v in values:
             assert (det.name in tags[v]) == (v in accepted), (det.name, v)
+
+
+def test_large_lexicon_paths_agree_with_broadcast_paths(spark, lexicons):
+    from lakeprobe.operators import matching as M
+
+    values = sorted({v for a, r in CASES.values() for v in a + r if v is not None})
+    strings = spark.createDataFrame([(v,) for v in values], "value string")
+    broadcast = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
+    original = M.MAX_BROADCAST_TERMS
+    M.MAX_BROADCAST_TERMS = 0
+    M._SIZE_CHECKS.clear()
+    try:
+        shuffled = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
+    finally:
+        M.MAX_BROADCAST_TERMS = original
+        M._SIZE_CHECKS.clear()
+    assert shuffled == broadcast

@@ -54,6 +54,7 @@ def test_deletion_variant_fallback_equals_broadcast_path(spark):
     M.MAX_BROADCAST_TERMS = 0
     try:
         M._SIZE_CHECKS.clear()
+        assert M.bounded_broadcast(terms)[1] is False
         fallback = {tuple(r) for r in M.edit_pairs(probes, "probe", terms, 2).collect()}
     finally:
         M.MAX_BROADCAST_TERMS = original

@@ -6,8 +6,6 @@ import json
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from lakeprobe.sources.lake import list_lake_files, read_delimited
 from lakeprobe.sources.lexicons import lexicon_from_geojson
 from lakeprobe.sources.manifest import read_column_manifest

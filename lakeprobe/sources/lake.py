@@ -18,7 +18,7 @@ width is applied after the aggregate, on the much smaller frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprobe.session import spread
@@ -142,3 +142,56 @@ def lake_cells(datasets: DataFrame, rows: DataFrame) -> DataFrame:
             )
         ).alias("pos", "value"),
     ).select("dataset_name", "row_no", (F.col("pos") + 1).cast("int").alias("column_index"), "value")
+
+
+def lake_tables_from_files(
+    spark: SparkSession, folder: str, pattern: str = "*.tsv.gz", sep: str = "\t"
+) -> tuple[DataFrame, DataFrame]:
+    """Build ``(lake_datasets, lake_rows)`` from a directory of delimited text files.
+
+    Each file's first line is its header; the other lines are its rows, split
+    on ``sep`` with empty fields as NULL (fields are not unquoted).  Line
+    numbers come from per-split line counts and offsets, so a large file is
+    numbered by many tasks, never read whole into one.  Files that cannot be
+    decompressed are skipped by the reader and listed with a NULL header.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+    lines = (
+        spark.read.option("pathGlobFilter", pattern)
+        .option("ignoreCorruptFiles", True)
+        .text(folder)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("seq"),
+        )
+    )
+    splits = lines.groupBy("path", "block_start").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    numbered = lines.join(offsets.select("path", "block_start", "first_seq", "offset"), ["path", "block_start"]).select(
+        "path", "value", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no")
+    )
+    split_line = F.split(F.col("value"), sep, -1)
+    headers = numbered.where(F.col("line_no") == 1).select("path", split_line.alias("header"))
+    name = F.substring_index(F.col("path"), "/", -1)
+    datasets = listing.join(headers, "path", "left").select(
+        name.alias("dataset_name"),
+        "path",
+        "size_bytes",
+        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
+        "header",
+        F.when(F.col("path").endswith(".gz"), F.lit("gzip")).otherwise(F.lit("none")).alias("compression"),
+    )
+    rows = numbered.where(F.col("line_no") > 1).select(
+        name.alias("dataset_name"),
+        (F.col("line_no") - 1).alias("row_no"),
+        F.transform(split_line, lambda c: F.when(c != "", c)).alias("cells"),
+    )
+    return datasets, rows

@@ -58,3 +58,43 @@ def test_manifest_parsing(spark):
     assert got[1] == ("ab12-cd34.tsv.gz", "Item__", False)
     assert got[2] == ("nodots.tsv.gz", None, True)
     assert got[3] == got[0]
+
+
+def test_lake_tables_from_files_round_trip(spark, data_root):
+    import gzip
+
+    from lakeprobe.sources.lake import lake_tables_from_files
+
+    folder = Path(tempfile.mkdtemp(prefix="tsv-lake-"))
+    source = str(data_root / "sf0.001")
+    datasets = spark.read.parquet(f"{source}/lake_datasets.parquet").where("header is not null").collect()
+    rows = spark.read.parquet(f"{source}/lake_rows.parquet").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["dataset_name"], []).append(r)
+    usable = [d for d in datasets if all("\t" not in h and "\n" not in h for h in d["header"])]
+    expected_rows = {}
+    for d in usable:
+        lines = ["\t".join(d["header"])]
+        kept = []
+        for r in sorted(by_file.get(d["dataset_name"], []), key=lambda r: r["row_no"]):
+            cells = [c if c is not None else "" for c in r["cells"]]
+            if any("\t" in c or "\n" in c or "\r" in c for c in cells) or any(c == "" for c in r["cells"] if c is not None):
+                continue
+            lines.append("\t".join(cells))
+            kept.append(tuple(r["cells"]))
+        expected_rows[d["dataset_name"]] = kept
+        with gzip.open(folder / d["dataset_name"], "wt", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    # made up for the test: a file that is not valid gzip
+    (folder / "zzzz-0000.tsv.gz").write_bytes(b"this is not gzip data")
+    got_datasets, got_rows = lake_tables_from_files(spark, str(folder))
+    headers = {r["dataset_name"]: r["header"] for r in got_datasets.collect()}
+    assert headers["zzzz-0000.tsv.gz"] is None
+    for d in usable:
+        assert headers[d["dataset_name"]] == list(d["header"])
+    got = {}
+    for r in got_rows.orderBy("dataset_name", "row_no").collect():
+        got.setdefault(r["dataset_name"], []).append(tuple(r["cells"]))
+    for name, kept in expected_rows.items():
+        assert got.get(name, []) == kept, name

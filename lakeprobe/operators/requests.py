@@ -245,37 +245,88 @@ def request_points_by_area(requests: DataFrame) -> DataFrame:
     return _mappable(requests).groupBy("borough", "complaint_type").agg(F.count(F.lit(1)).cast("bigint").alias("points"))
 
 
-def location_clusters(
-    requests: DataFrame, cell_degrees: float = 0.01, min_points: int = 5, category: str = "complaint_type"
-) -> DataFrame:
-    """Spatial hot spots per category by grid density clustering.
-
-    Points snap to a grid of ``cell_degrees``; a cluster is a grid cell with at
-    least ``min_points`` requests of one category, reported with its centroid
-    and rank within the category.  Each cell is one aggregation key, so the
-    work is a single partial aggregate however the points are skewed.
-    Points at (0, 0) are treated as missing coordinates.
-    """
+def _dense_cells(requests: DataFrame, cell_degrees: float, min_points: int, category: str) -> DataFrame:
     pts = _mappable(requests).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    cells = (
+    return (
         pts.withColumn("gx", F.floor(F.col("lon") / cell_degrees).cast("bigint"))
         .withColumn("gy", F.floor(F.col("lat") / cell_degrees).cast("bigint"))
         .groupBy(category, "gx", "gy")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("points"),
-            F.avg("lat").alias("center_lat"),
-            F.avg("lon").alias("center_lon"),
+            F.sum("lat").alias("sum_lat"),
+            F.sum("lon").alias("sum_lon"),
+            F.min("lat").alias("min_lat"),
+            F.max("lat").alias("max_lat"),
+            F.min("lon").alias("min_lon"),
+            F.max("lon").alias("max_lon"),
         )
         .where(F.col("points") >= min_points)
+        .withColumn("label", F.struct("gx", "gy"))
+    )
+
+
+def location_clusters(
+    requests: DataFrame,
+    cell_degrees: float = 0.01,
+    min_points: int = 5,
+    category: str = "complaint_type",
+    max_rounds: int = 50,
+) -> DataFrame:
+    """Spatial hot spots per category: connected regions of dense grid cells.
+
+    Points snap to a grid of ``cell_degrees``; a cell with at least
+    ``min_points`` requests of one category is dense.  Dense cells that touch
+    (the 8 neighbours) form one cluster: each round every cell takes the
+    smallest label among itself and its dense neighbours, a join on the grid
+    key, until no label changes (or ``max_rounds``).  Each round is
+    checkpointed, so the lineage stays one round deep.  Clusters report their
+    cells, points, centroid and bounding box, ranked by points within the
+    category.  Points at (0, 0) are treated as missing coordinates.
+    """
+    from lakeprobe.session import materialize
+
+    cells = materialize(_dense_cells(requests, cell_degrees, min_points, category))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
+    for _ in range(max_rounds):
+        # Each cell offers its label to its neighbours' positions; positions are
+        # matched back to cells by the grid key.
+        neighbour_labels = (
+            cells.select(category, "gx", "gy", "label")
+            .withColumn("o", F.explode(offsets))
+            .select(category, (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy"), F.col("label").alias("offer"))
+        )
+        best = neighbour_labels.groupBy(category, "gx", "gy").agg(F.min("offer").alias("offer"))
+        updated = cells.join(best, [category, "gx", "gy"], "left").withColumn(
+            "new_label", F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer")).otherwise(F.col("label"))
+        )
+        updated = materialize(updated)
+        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
+        cells = updated.drop("label", "offer").withColumnRenamed("new_label", "label")
+        if changed == 0:
+            break
+    clusters = cells.groupBy(category, "label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cells"),
+        F.sum("points").cast("bigint").alias("points"),
+        (F.sum("sum_lat") / F.sum("points")).alias("center_lat"),
+        (F.sum("sum_lon") / F.sum("points")).alias("center_lon"),
+        F.min("min_lat").alias("min_lat"),
+        F.max("max_lat").alias("max_lat"),
+        F.min("min_lon").alias("min_lon"),
+        F.max("max_lon").alias("max_lon"),
     )
-    w = Window.partitionBy(category).orderBy(F.col("points").desc(), "gx", "gy")
-    return cells.withColumn("cluster_rank", F.row_number().over(w).cast("int")).select(
+    w = Window.partitionBy(category).orderBy(F.col("points").desc(), "label")
+    return clusters.withColumn("cluster_rank", F.row_number().over(w).cast("int")).select(
         category,
         "cluster_rank",
-        F.concat_ws(":", F.col("gx").cast("string"), F.col("gy").cast("string")).alias("cell_id"),
+        F.concat_ws(":", F.col("label.gx").cast("string"), F.col("label.gy").cast("string")).alias("cluster_id"),
+        "cells",
         "points",
         "center_lat",
         "center_lon",
+        "min_lat",
+        "max_lat",
+        "min_lon",
+        "max_lon",
     )
 
 

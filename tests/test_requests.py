@@ -53,10 +53,22 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (borough, col)
 
 
+def test_location_clusters_join_touching_dense_cells(spark):
+    from pyspark.sql import functions as F
+
+    # made up for the test: three touching dense cells, one distant dense cell, one sparse cell
+    points = []
+    for lon, lat, n in [(-73.995, 40.705, 5), (-73.985, 40.705, 5), (-73.985, 40.715, 6), (-73.805, 40.905, 7), (-73.605, 40.505, 2)]:
+        points += [("Noise", f"{lat}", f"{lon}")] * n
+    df = spark.createDataFrame(points, "complaint_type string, latitude string, longitude string")
+    got = sorted((r["cells"], r["points"]) for r in R.location_clusters(df, cell_degrees=0.01, min_points=3).collect())
+    assert got == [(1, 7), (3, 16)]
+
+
 def test_location_clusters_cover_dense_cells(spark, sf001):
     requests = spark.read.parquet(f"{sf001}/service_requests.parquet")
     clusters = R.location_clusters(requests, cell_degrees=0.05, min_points=3).collect()
-    assert clusters and all(r["points"] >= 3 for r in clusters)
+    assert clusters and all(r["points"] >= 3 * r["cells"] for r in clusters)
     per_type = {}
     for r in clusters:
         per_type.setdefault(r["complaint_type"], []).append((r["cluster_rank"], r["points"]))

@@ -317,8 +317,20 @@ def distinct_domain_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     return distinct_domain_stats_from(typed_values(lake_values(datasets, rows)))
 
 
+# Row-count bounds (lo, hi) of the usual size classes: tables profiled in one
+# pass, very large tables, and tables small enough for semantic typing.
+SIZE_PRESETS = {
+    "small": (None, 7_000_000),
+    "large": (6_999_999, None),
+    "semantic": (None, 100_000),
+}
+
+
 def select_by_size(datasets: DataFrame, rows: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Readable files whose row count lies in [lo, hi]; None leaves a side open."""
+    """Readable files whose row count lies in [lo, hi]; None leaves a side open.
+
+    ``SIZE_PRESETS`` holds the usual bounds, e.g. ``select_by_size(d, r, *SIZE_PRESETS["small"])``.
+    """
     counts = lake_row_counts(datasets, rows)
     cond = F.lit(True)
     if lo is not None:

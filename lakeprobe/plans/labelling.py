@@ -12,6 +12,7 @@ from lakeprobe.operators.evaluation import columns_by_label as _columns_by_label
 from lakeprobe.operators.evaluation import label_distribution as _label_distribution
 from lakeprobe.operators.evaluation import label_precision_recall as _label_precision_recall
 from lakeprobe.operators.evaluation import read_label_sets as _read_label_sets
+from lakeprobe.operators import profiling as P
 from lakeprobe.operators.profiling import normalize_column_names
 from lakeprobe.session import job_folder
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_values, read_lake
@@ -223,14 +224,21 @@ def label_by_header(spark: SparkSession, folder: str) -> DataFrame:
     return L.header_labels(requests, "column_name")
 
 
-def label_manifest_columns(spark: SparkSession, folder: str) -> DataFrame:
+def label_manifest_columns(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
     """Label every manifest column, with one status row per entry.
 
-    Status is 'malformed', 'missing_dataset', 'missing_column' or 'labelled'.
-    Only the requested columns are scanned (a semi-join on the lake values),
-    and a JSON semantic report is written per labelled (file, column).
+    Status is 'malformed', 'missing_dataset', 'missing_column' or 'labelled';
+    with ``max_rows`` set, columns of files with more rows get 'too_large'
+    instead of being labelled (there is no gate by default).  Only the
+    requested columns are scanned (a semi-join on the lake values), and a JSON
+    semantic report is written per labelled (file, column).
     """
     datasets, rows, lex = _lake_and_lexicons(spark, folder)
+    if max_rows is not None:
+        small = P.select_by_size(datasets, rows, None, max_rows).select("dataset_name")
+        large = datasets.where(F.col("header").isNotNull()).join(small, "dataset_name", "left_anti").select("dataset_name")
+    else:
+        large = None
     entries = _read_manifest(read_table(spark, folder, "column_manifest"))
     safe = normalize_column_names(datasets)
     files = datasets.where(F.col("header").isNotNull()).select("dataset_name").distinct().withColumn("has_file", F.lit(True))
@@ -242,7 +250,11 @@ def label_manifest_columns(spark: SparkSession, folder: str) -> DataFrame:
             "left",
         )
     )
-    wanted = located.where(F.col("column_index").isNotNull()).select(*COLUMN_KEY).distinct()
+    if large is not None:
+        located = located.join(large.withColumn("too_large", F.lit(True)), "dataset_name", "left")
+    else:
+        located = located.withColumn("too_large", F.lit(None).cast("boolean"))
+    wanted = located.where(F.col("column_index").isNotNull() & F.col("too_large").isNull()).select(*COLUMN_KEY).distinct()
     values = lake_values(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
     catalogue = lake_catalogue(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
     wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
@@ -260,6 +272,7 @@ def label_manifest_columns(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("malformed"), F.lit("malformed"))
         .when(F.col("has_file").isNull(), F.lit("missing_dataset"))
         .when(F.col("column_index").isNull(), F.lit("missing_column"))
+        .when(F.col("too_large").isNotNull(), F.lit("too_large"))
         .otherwise(F.lit("labelled"))
     )
     return located.join(labels, COLUMN_KEY, "left").select(

@@ -90,3 +90,15 @@ def test_classifier_beats_rules_on_held_out_columns(spark, sf001):
     assert scores["held_out_columns"] > 0
     assert scores["model_agreement"] >= scores["rule_agreement"]
     features.unpersist()
+
+
+def test_manifest_size_gate(spark, sf001):
+    gated = {r["position"]: r for r in lab.label_manifest_columns(spark, sf001, max_rows=500).collect()}
+    free = {r["position"]: r for r in lab.label_manifest_columns(spark, sf001).collect()}
+    counts = {r["dataset_name"]: r["row_count"] for r in P.table_shape(*read_lake(spark, sf001)).collect()}
+    assert gated.keys() == free.keys()
+    for pos, row in free.items():
+        if row["status"] == "labelled" and counts[row["dataset_name"]] > 500:
+            assert gated[pos]["status"] == "too_large" and gated[pos]["label"] is None
+        else:
+            assert gated[pos]["status"] == row["status"] and gated[pos]["label"] == row["label"]

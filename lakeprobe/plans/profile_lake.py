@@ -7,8 +7,9 @@ by file name (``reports/dataset_name=<file>/``), one report per file.
 
 A rerun first reads which reports exist and only profiles the rest, so a
 stopped run resumes without profiling a file twice.  If the shared job
-fails, the remaining files are retried one by one and a file that still
-fails gets the status 'failed' while the others carry on.
+fails, the files are split in two by a hash of their name and each half is
+retried, recursively, so the others carry on and a file that still fails on
+its own gets the status 'failed'.
 """
 
 from __future__ import annotations
@@ -51,21 +52,33 @@ def _write_reports(frame: DataFrame, reports: str) -> None:
     )
 
 
+MAX_SPLIT_DEPTH = 48
+
+
+def _profile_group(todo: DataFrame, rows: DataFrame, reports: str, depth: int = 0) -> None:
+    """Profile a group of files in one job; on failure, split it in two by hash and retry.
+
+    A bad file is isolated after about log2(files) rounds; the other files of
+    its group are written as usual.  A file still failing alone gets no report.
+    """
+    try:
+        _write_reports(profile_reports_frame(todo, rows.join(todo.select("dataset_name"), "dataset_name", "left_semi")), reports)
+        return
+    except Exception:
+        if depth >= MAX_SPLIT_DEPTH or todo.limit(2).count() <= 1:
+            return
+    for half in (0, 1):
+        part = todo.where(F.pmod(F.xxhash64("dataset_name", F.lit(depth)), F.lit(2)) == half)
+        if part.limit(1).count():
+            _profile_group(part, rows, reports, depth + 1)
+
+
 def profile_lake_to(spark: SparkSession, datasets: DataFrame, rows: DataFrame, out: str) -> DataFrame:
     """Profile every readable file not yet reported under ``out`` and return one status row per file."""
     reports = f"{out}/reports"
     done = _written(spark, reports).select("dataset_name")
     todo = readable_datasets(datasets).join(done, "dataset_name", "left_anti")
-    try:
-        _write_reports(profile_reports_frame(todo, rows.join(todo.select("dataset_name"), "dataset_name", "left_semi")), reports)
-    except Exception:
-        names = [r[0] for r in todo.select("dataset_name").collect()]
-        for name in names:
-            one = todo.where(F.col("dataset_name") == name)
-            try:
-                _write_reports(profile_reports_frame(one, rows.where(F.col("dataset_name") == name)), reports)
-            except Exception:
-                continue
+    _profile_group(todo, rows, reports)
     written = _written(spark, reports)
     status = (
         F.when(F.col("header").isNull(), F.lit("unreadable"))

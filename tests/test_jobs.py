@@ -102,3 +102,32 @@ def test_manifest_size_gate(spark, sf001):
             assert gated[pos]["status"] == "too_large" and gated[pos]["label"] is None
         else:
             assert gated[pos]["status"] == row["status"] and gated[pos]["label"] == row["label"]
+
+
+def test_a_failing_file_does_not_stop_the_others(spark):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from lakeprobe.plans.profile_lake import profile_lake_to
+    from tests.helpers import make_lake
+
+    files = {f"f{i}.tsv.gz": (["a", "b"], [[str(i), "x"], [str(i + 1), None]]) for i in range(6)}
+    files["broken.tsv.gz"] = (["a"], [["1"]])
+    files["unreadable.tsv.gz"] = (None, [])
+    datasets, rows = make_lake(spark, files)
+
+    @F.udf(T.ArrayType(T.StringType()))
+    def fragile(name, cells):
+        # made up for the test: reading this one file fails
+        if name == "broken.tsv.gz":
+            raise ValueError("cannot read this file")
+        return cells
+
+    rows = rows.withColumn("cells", fragile("dataset_name", "cells"))
+    out = tempfile.mkdtemp(prefix="profile-lake-")
+    status = {r["dataset_name"]: r for r in profile_lake_to(spark, datasets, rows, out).collect()}
+    assert status["broken.tsv.gz"]["status"] == "failed"
+    assert status["unreadable.tsv.gz"]["status"] == "unreadable"
+    for i in range(6):
+        assert status[f"f{i}.tsv.gz"]["status"] == "ok" and status[f"f{i}.tsv.gz"]["row_count"] == 2

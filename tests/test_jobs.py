@@ -131,3 +131,34 @@ def test_a_failing_file_does_not_stop_the_others(spark):
     assert status["unreadable.tsv.gz"]["status"] == "unreadable"
     for i in range(6):
         assert status[f"f{i}.tsv.gz"]["status"] == "ok" and status[f"f{i}.tsv.gz"]["row_count"] == 2
+
+
+def _latest_run(spark, job, folder):
+    from lakeprobe.session import job_folder
+    from lakeprobe.sources.store import list_children
+
+    base = job_folder(spark, job, folder)
+    runs = [name for name in list_children(spark, base) if name.startswith("run-")]
+    assert runs
+    return base, runs
+
+
+def test_written_reports_are_keyed_per_file_and_column(spark, sf001):
+    lab.label_lake_columns(spark, sf001)
+    base, runs = _latest_run(spark, "label_lake_columns", sf001)
+    for run in runs:
+        reports = spark.read.json(f"{base}/{run}/reports")
+        keys = reports.groupBy("dataset_name", "column_index").count()
+        assert keys.where("count > 1").count() == 0
+        assert reports.where(F.size("semantic_types") != 24).count() == 0
+    datasets, _ = read_lake(spark, sf001)
+    assert reports.count() == P.normalize_column_names(datasets).count()
+
+
+def test_profile_reports_are_one_per_readable_file(spark, sf001):
+    from lakeprobe.session import job_folder
+
+    profile_lake(spark, sf001)
+    reports = spark.read.json(job_folder(spark, "profile_lake", sf001) + "/reports")
+    datasets, rows = read_lake(spark, sf001)
+    assert reports.count() == reports.select("dataset_name").distinct().count() == P.table_shape(datasets, rows).count()

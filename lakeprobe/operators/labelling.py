@@ -15,7 +15,7 @@ from lakeprobe.functions.celltypes import REAL_CELL
 from lakeprobe.functions.similarity import partial_ratio
 from lakeprobe.functions.text import strip_ws
 from lakeprobe.operators import detectors as D
-from lakeprobe.operators.profiling import normalize_column_names
+from lakeprobe.operators.profiling import normalize_column_names, select_by_size
 from lakeprobe.session import materialize
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_cells, lake_values
 from lakeprobe.sources.lexicons import Lexicons
@@ -75,10 +75,8 @@ def ranked_types(wide: DataFrame) -> Column:
     return F.array_sort(pairs)
 
 
-def column_type_counts(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
-    """Wide per-column counts with the ranked types and the winning label."""
-    values = materialize(lake_values(datasets, rows))
-    wide = type_count_columns(tagged_values(values, lex), lake_catalogue(datasets, rows))
+def with_label(wide: DataFrame) -> DataFrame:
+    """Add the ranked types, the winning label (or 'other') and its count to wide counts."""
     ranked = wide.withColumn("ranked", ranked_types(wide))
     top = F.get(F.col("ranked"), 0)
     return ranked.withColumn("label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(OTHER))).withColumn(
@@ -86,6 +84,49 @@ def column_type_counts(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> D
     )
 
 
+def column_type_counts(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
+    """Wide per-column counts with the ranked types and the winning label."""
+    values = materialize(lake_values(datasets, rows))
+    return with_label(type_count_columns(tagged_values(values, lex), lake_catalogue(datasets, rows)))
+
+
+def locate_requested_columns(datasets: DataFrame, rows: DataFrame, entries: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Manifest entries with their lake column and a status.
+
+    Status is 'malformed', 'missing_dataset' (no readable file of that name),
+    'missing_column' (no safe name of the file equals the entry's column),
+    'too_large' (only with ``max_rows``: the file has more rows) or
+    'labelled'.  ``column_index`` is set for located columns.
+    """
+    readable = datasets.where(F.col("header").isNotNull()).select("dataset_name").distinct()
+    safe = normalize_column_names(datasets).select("dataset_name", F.col("safe_name").alias("column_name"), "column_index")
+    located = entries.join(readable.withColumn("has_file", F.lit(True)), "dataset_name", "left").join(
+        safe, ["dataset_name", "column_name"], "left"
+    )
+    if max_rows is not None:
+        small = select_by_size(datasets, rows, None, max_rows).select("dataset_name")
+        large = readable.join(small, "dataset_name", "left_anti").withColumn("too_large", F.lit(True))
+        located = located.join(large, "dataset_name", "left")
+    else:
+        located = located.withColumn("too_large", F.lit(None).cast("boolean"))
+    status = (
+        F.when(F.col("malformed"), F.lit("malformed"))
+        .when(F.col("has_file").isNull(), F.lit("missing_dataset"))
+        .when(F.col("column_index").isNull(), F.lit("missing_column"))
+        .when(F.col("too_large").isNotNull(), F.lit("too_large"))
+        .otherwise(F.lit("labelled"))
+    )
+    return located.select("position", "dataset_name", "column_name", "column_index", status.alias("status"))
+
+
+def requested_type_counts(datasets: DataFrame, rows: DataFrame, located: DataFrame, lex: Lexicons) -> DataFrame:
+    """Wide counts and labels for the located columns only (a semi-join on the lake values)."""
+    wanted = located.where(F.col("status") == "labelled").select(*COLUMN_KEY).distinct()
+    values = lake_values(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
+    catalogue = lake_catalogue(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
+    return with_label(type_count_columns(tagged_values(values, lex), catalogue))
+
+
 def semantic_type_counts_from(wide: DataFrame) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(t).alias("semantic_type"), F.col(t).alias("matched")) for t in D.VOTING_TYPES])
     return wide.select(*COLUMN_KEY, F.explode(pairs).alias("p")).select(*COLUMN_KEY, "p.semantic_type", "p.matched")

@@ -12,10 +12,9 @@ from lakeprobe.operators.evaluation import columns_by_label as _columns_by_label
 from lakeprobe.operators.evaluation import label_distribution as _label_distribution
 from lakeprobe.operators.evaluation import label_precision_recall as _label_precision_recall
 from lakeprobe.operators.evaluation import read_label_sets as _read_label_sets
-from lakeprobe.operators import profiling as P
 from lakeprobe.operators.profiling import normalize_column_names
 from lakeprobe.session import job_folder
-from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_values, read_lake
+from lakeprobe.sources.lake import COLUMN_KEY, lake_values, read_lake
 from lakeprobe.sources.lexicons import Lexicons
 from lakeprobe.sources.manifest import read_column_manifest as _read_manifest
 from lakeprobe.sources.store import new_run_folder, write_table
@@ -234,53 +233,20 @@ def label_manifest_columns(spark: SparkSession, folder: str, max_rows: int | Non
     semantic report is written per labelled (file, column).
     """
     datasets, rows, lex = _lake_and_lexicons(spark, folder)
-    if max_rows is not None:
-        small = P.select_by_size(datasets, rows, None, max_rows).select("dataset_name")
-        large = datasets.where(F.col("header").isNotNull()).join(small, "dataset_name", "left_anti").select("dataset_name")
-    else:
-        large = None
     entries = _read_manifest(read_table(spark, folder, "column_manifest"))
-    safe = normalize_column_names(datasets)
-    files = datasets.where(F.col("header").isNotNull()).select("dataset_name").distinct().withColumn("has_file", F.lit(True))
-    located = (
-        entries.join(files, "dataset_name", "left")
-        .join(
-            safe.select("dataset_name", F.col("safe_name").alias("column_name"), "column_index"),
-            ["dataset_name", "column_name"],
-            "left",
-        )
-    )
-    if large is not None:
-        located = located.join(large.withColumn("too_large", F.lit(True)), "dataset_name", "left")
-    else:
-        located = located.withColumn("too_large", F.lit(None).cast("boolean"))
-    wanted = located.where(F.col("column_index").isNotNull() & F.col("too_large").isNull()).select(*COLUMN_KEY).distinct()
-    values = lake_values(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
-    catalogue = lake_catalogue(datasets, rows).join(wanted, COLUMN_KEY, "left_semi")
-    wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
-    wide = wide.withColumn("ranked", L.ranked_types(wide))
-    top = F.get(F.col("ranked"), 0)
-    wide = wide.withColumn("label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(L.OTHER)))
+    located = L.locate_requested_columns(datasets, rows, entries, max_rows)
     run = new_run_folder(job_folder(spark, "label_manifest_columns", folder))
-    write_table(wide, f"{run}/counts")
+    write_table(L.requested_type_counts(datasets, rows, located, lex), f"{run}/counts")
     counted = spark.read.parquet(f"{run}/counts")
     write_table(
         L.semantic_report_documents(L.semantic_reports(counted)), f"{run}/reports", fmt="json", partition_by=["dataset_name"]
     )
-    labels = counted.select(*COLUMN_KEY, "label")
-    status = (
-        F.when(F.col("malformed"), F.lit("malformed"))
-        .when(F.col("has_file").isNull(), F.lit("missing_dataset"))
-        .when(F.col("column_index").isNull(), F.lit("missing_column"))
-        .when(F.col("too_large").isNotNull(), F.lit("too_large"))
-        .otherwise(F.lit("labelled"))
-    )
-    return located.join(labels, COLUMN_KEY, "left").select(
+    return located.join(counted.select(*COLUMN_KEY, "label"), COLUMN_KEY, "left").select(
         "position",
         "dataset_name",
         "column_name",
-        status.alias("status"),
-        F.when(status == "labelled", F.col("label")).alias("label"),
+        "status",
+        F.when(F.col("status") == "labelled", F.col("label")).alias("label"),
     )
 
 

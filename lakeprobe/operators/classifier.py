@@ -36,6 +36,7 @@ from lakeprobe.operators import labelling as L
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.evaluation import read_label_sets
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_values
+from lakeprobe.session import materialize
 from lakeprobe.sources.lexicons import Lexicons
 
 HOLD_OUT_BUCKETS = 5
@@ -46,12 +47,9 @@ PAIR_FEATURES = ["share", "share_gap", "header", "header_gap", "is_rule", "is_he
 
 def column_features(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
     """One row per lake column: detector shares, cell-type shares, header scores and the rule label."""
-    values = lake_values(datasets, rows)
+    values = materialize(lake_values(datasets, rows))
     catalogue = lake_catalogue(datasets, rows)
-    wide = L.type_count_columns(L.tagged_values(values, lex), catalogue)
-    wide = wide.withColumn("ranked", L.ranked_types(wide))
-    top = F.get(F.col("ranked"), 0)
-    wide = wide.withColumn("rule_label", F.when(top["matched"] > 0, top["semantic_type"]).otherwise(F.lit(L.OTHER)))
+    wide = L.with_label(L.type_count_columns(L.tagged_values(values, lex), catalogue)).withColumnRenamed("label", "rule_label")
     type_counts = (
         P.cell_type_counts_from(P.typed_values(values)).groupBy(*COLUMN_KEY).pivot("cell_type", list(REPORT_TYPE_ORDER)).sum("cells")
     )

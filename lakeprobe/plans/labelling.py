@@ -187,13 +187,14 @@ def label_lake_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Label every lake column and write one JSON semantic report per (file, column).
 
     Reports go to a fresh run folder under the job folder, as JSON lines
-    partitioned by file, one line per column keyed by file and position.
+    partitioned by file, one line per column keyed by file name and position.
     """
     wide = L.column_type_counts(*_lake_and_lexicons(spark, folder))
     run = new_run_folder(job_folder(spark, "label_lake_columns", folder))
     write_table(wide, f"{run}/counts")
     rows = L.semantic_reports(spark.read.parquet(f"{run}/counts"))
-    write_table(L.semantic_report_documents(rows), f"{run}/reports", fmt="json", partition_by=["dataset_name"])
+    documents = L.semantic_report_documents(rows).withColumn("file", F.col("dataset_name"))
+    write_table(documents, f"{run}/reports", fmt="json", partition_by=["file"])
     return rows.select(*COLUMN_KEY, "rank", "semantic_type", "label", "matched")
 
 
@@ -239,7 +240,10 @@ def label_manifest_columns(spark: SparkSession, folder: str, max_rows: int | Non
     write_table(L.requested_type_counts(datasets, rows, located, lex), f"{run}/counts")
     counted = spark.read.parquet(f"{run}/counts")
     write_table(
-        L.semantic_report_documents(L.semantic_reports(counted)), f"{run}/reports", fmt="json", partition_by=["dataset_name"]
+        L.semantic_report_documents(L.semantic_reports(counted)).withColumn("file", F.col("dataset_name")),
+        f"{run}/reports",
+        fmt="json",
+        partition_by=["file"],
     )
     return located.join(counted.select(*COLUMN_KEY, "label"), COLUMN_KEY, "left").select(
         "position",

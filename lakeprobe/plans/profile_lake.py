@@ -3,7 +3,8 @@
 All files still to do are profiled together in one Spark job: their values
 share one aggregation plan, so a lake of many small files costs one set of
 stages rather than a job per file.  Reports are written as JSON partitioned
-by file name (``reports/dataset_name=<file>/``), one report per file.
+by file name (``reports/file=<name>/``), one report per file, in the same
+layout as archived profile reports, so the report analytics read them too.
 
 A rerun first reads which reports exist and only profiles the rest, so a
 stopped run resumes without profiling a file twice.  If the shared job
@@ -44,10 +45,12 @@ def _written(spark: SparkSession, reports: str) -> DataFrame:
 
 
 def _write_reports(frame: DataFrame, reports: str) -> None:
+    """Append one JSON report per file under ``reports/file=<name>/``; the body keeps ``dataset_name``."""
     (
-        frame.repartition("dataset_name")
+        frame.withColumn("file", F.col("dataset_name"))
+        .repartition("file")
         .write.mode("append")
-        .partitionBy("dataset_name")
+        .partitionBy("file")
         .json(reports)
     )
 

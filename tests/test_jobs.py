@@ -162,3 +162,25 @@ def test_profile_reports_are_one_per_readable_file(spark, sf001):
     reports = spark.read.json(job_folder(spark, "profile_lake", sf001) + "/reports")
     datasets, rows = read_lake(spark, sf001)
     assert reports.count() == reports.select("dataset_name").distinct().count() == P.table_shape(datasets, rows).count()
+
+
+def test_written_profiles_round_trip_through_report_analytics(spark, sf001):
+    from lakeprobe.operators import report_analytics as RA
+    from lakeprobe.session import job_folder
+
+    profile_lake(spark, sf001)
+    folder = job_folder(spark, "profile_lake", sf001) + "/reports"
+    bodies = spark.read.option("wholetext", True).text(folder).select(
+        F.col("_metadata.file_path").alias("report_path"), F.col("value").alias("body")
+    )
+    from_reports = {(r["report_path"].split("file=")[1].split("/")[0], r["cell_type"]): r["cells"] for r in RA.type_cell_histogram(bodies).collect()}
+    datasets, rows = read_lake(spark, sf001)
+    live = {}
+    for r in P.infer_cell_types(datasets, rows).collect():
+        live[(r["dataset_name"], r["cell_type"])] = live.get((r["dataset_name"], r["cell_type"]), 0) + r["cells"]
+    assert from_reports == live
+    summary = {r["dataset_name"]: r for r in RA.profile_run_summary(bodies).collect()}
+    shapes = {r["dataset_name"]: r for r in P.table_shape(datasets, rows).collect()}
+    assert summary.keys() == shapes.keys()
+    for name, r in summary.items():
+        assert (r["row_count"], r["columns"]) == (shapes[name]["row_count"], shapes[name]["col_count"])

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprobe.functions.celltypes import ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REPORT_TYPE_ORDER
+from lakeprobe.functions.celltypes import DATETIME, INTEGER, ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT
 from lakeprobe.operators import profiling as P
 from lakeprobe.session import materialize, spread
 from lakeprobe.sources.lake import COLUMN_KEY
@@ -42,31 +42,31 @@ def table_values(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_table(df: DataFrame, name: str = "table", shapes=LAKE_DATE_SHAPES + (ISO_TIMESTAMP_SHAPE,)) -> DataFrame:
-    """Per column: completeness, distinct values, cell types present and key candidacy."""
+    """Per column: completeness, distinct values, cell types present and key candidacy.
+
+    Two aggregates over the typed values (the fused column summary and the
+    parsed distinct count) give everything; key candidacy compares the
+    table's own columns in a window of one row per column.
+    """
     values, catalogue = table_values(df, name)
     typed = materialize(P.typed_values(values, shapes))
-    completeness = P.completeness_from(typed, catalogue)
-    distinct = P.distinct_counts_from(typed, catalogue)
-    counts = catalogue.select("dataset_name", "row_count").distinct()
-    keys = P.key_candidates_from(distinct, completeness, counts).select(*COLUMN_KEY, F.lit(True).alias("is_key"))
-    order = F.array(*[F.lit(t) for t in REPORT_TYPE_ORDER])
-    types = (
-        typed.select(*COLUMN_KEY, "cell_type")
-        .distinct()
-        .groupBy(*COLUMN_KEY)
-        .agg(F.collect_list("cell_type").alias("present"))
-        .select(*COLUMN_KEY, F.filter(order, lambda t: F.array_contains(F.col("present"), t)).alias("types"))
+    summary = P.column_summary(typed)
+    parsed = P.distinct_parsed_from(typed)
+    per = (
+        catalogue.join(summary, COLUMN_KEY, "left")
+        .join(parsed, COLUMN_KEY, "left")
+        .withColumn("non_empty", F.coalesce("non_empty", F.lit(0)).cast("bigint"))
+        .withColumn("distinct_parsed", F.coalesce("distinct_parsed", F.lit(0)).cast("bigint"))
     )
-    return (
-        completeness.join(distinct, COLUMN_KEY)
-        .join(types, COLUMN_KEY, "left")
-        .join(keys, COLUMN_KEY, "left")
-        .select(
-            "column_name",
-            "non_empty_cells",
-            "empty_cells",
-            F.col("distinct_parsed").alias("distinct_values"),
-            F.coalesce("types", F.array().cast("array<string>")).alias("types"),
-            F.coalesce("is_key", F.lit(False)).alias("is_key_candidate"),
-        )
+    counts = {INTEGER: "int_count", REAL: "real_count", TEXT: "text_count", DATETIME: "time_count"}
+    types = F.array_compact(F.array(*[F.when(F.col(counts[t]) > 0, F.lit(t)) for t in REPORT_TYPE_ORDER]))
+    gap = F.col("row_count") - F.col("distinct_parsed")
+    best = F.min(gap).over(Window.partitionBy("dataset_name"))
+    return per.select(
+        "column_name",
+        F.col("non_empty").alias("non_empty_cells"),
+        (F.col("row_count") - F.col("non_empty")).cast("bigint").alias("empty_cells"),
+        F.col("distinct_parsed").alias("distinct_values"),
+        types.alias("types"),
+        (gap == best).alias("is_key_candidate"),
     )

@@ -101,3 +101,15 @@ def profile_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every lake file: one status row per file and one written report per readable file."""
     datasets, rows = read_lake(spark, folder)
     return profile_lake_to(spark, datasets, rows, job_folder(spark, "profile_lake", folder))
+
+
+def profile_lake_directory(spark: SparkSession, folder: str, pattern: str = "*.tsv.gz", sep: str = "\t") -> DataFrame:
+    """Profile a directory of raw delimited files (for example ``*.tsv.gz``) end to end.
+
+    The files become the lake tables with ``lake_tables_from_files``; then the
+    same resumable, failure-isolating profiler writes one report per file.
+    """
+    from lakeprobe.sources.lake import lake_tables_from_files
+
+    datasets, rows = lake_tables_from_files(spark, folder, pattern, sep)
+    return profile_lake_to(spark, datasets, rows, job_folder(spark, "profile_lake_directory", folder))

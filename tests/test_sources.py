@@ -98,3 +98,22 @@ def test_lake_tables_from_files_round_trip(spark, data_root):
         got.setdefault(r["dataset_name"], []).append(tuple(r["cells"]))
     for name, kept in expected_rows.items():
         assert got.get(name, []) == kept, name
+
+
+def test_profile_a_directory_of_raw_files(spark):
+    import gzip
+
+    from lakeprobe.plans.profile_lake import profile_lake_directory
+
+    folder = Path(tempfile.mkdtemp(prefix="raw-lake-"))
+    # made up for the test: two small tab-separated files, one header-only file, one corrupt file
+    with gzip.open(folder / "aaaa-1111.tsv.gz", "wt") as f:
+        f.write("ID\tName\n1\tAna\n2\t\n3\tBo\n")
+    with gzip.open(folder / "bbbb-2222.tsv.gz", "wt") as f:
+        f.write("ZIP Code\tBorough\tTotal\n")
+    (folder / "cccc-3333.tsv.gz").write_bytes(b"not gzip")
+    status = {r["dataset_name"]: r for r in profile_lake_directory(spark, str(folder)).collect()}
+    assert status["aaaa-1111.tsv.gz"]["status"] == "ok" and status["aaaa-1111.tsv.gz"]["row_count"] == 3
+    assert status["aaaa-1111.tsv.gz"]["key_column_candidates"] == ["ID"]
+    assert status["bbbb-2222.tsv.gz"]["row_count"] == 0 and status["bbbb-2222.tsv.gz"]["col_count"] == 3
+    assert status["cccc-3333.tsv.gz"]["status"] == "unreadable"

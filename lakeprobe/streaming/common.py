@@ -17,8 +17,13 @@ from lakeprobe.sources.store import VersionedTable
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of one table in ``folder`` (files named ``<name>.parquet``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the parquet files of one table in ``folder``.
+
+    The table is ``<name>.parquet`` plus any later arrivals named
+    ``<name>*.parquet`` (for example ``<name>-0001.parquet``); each file is
+    read once, in order of arrival.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

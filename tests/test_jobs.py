@@ -184,3 +184,29 @@ def test_written_profiles_round_trip_through_report_analytics(spark, sf001):
     assert summary.keys() == shapes.keys()
     for name, r in summary.items():
         assert (r["row_count"], r["columns"]) == (shapes[name]["row_count"], shapes[name]["col_count"])
+
+
+def test_stream_counts_rows_arriving_in_parts_once(spark, sf001):
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="arriving-")
+    shutil.copy(f"{sf001}/lake_datasets.parquet", f"{folder}/lake_datasets.parquet")
+    table = pq.read_table(f"{sf001}/lake_rows.parquet")
+    third = table.num_rows // 3
+    parts = [table.slice(0, third), table.slice(third, third), table.slice(2 * third)]
+    pq.write_table(parts[0], f"{folder}/lake_rows-0001.parquet")
+    pq.write_table(parts[1], f"{folder}/lake_rows-0002.parquet")
+    first = {(r[0], r[1], r[2]): r[3] for r in stream_profile_new_files(spark, folder).collect()}
+    pq.write_table(parts[2], f"{folder}/lake_rows-0003.parquet")
+    final = {(r[0], r[1], r[2]): r[3] for r in stream_profile_new_files(spark, folder).collect()}
+    again = {(r[0], r[1], r[2]): r[3] for r in stream_profile_new_files(spark, folder).collect()}
+    datasets, rows = read_lake(spark, sf001)
+    batch = {(r[0], r[1], r[2]): r[3] for r in P.infer_cell_types(datasets, rows).collect()}
+    for r in P.column_completeness(datasets, rows).collect():
+        if r["empty_cells"] > 0:
+            batch[(r["dataset_name"], r["column_index"], "Empty")] = r["empty_cells"]
+    assert final == batch == again
+    assert sum(first.values()) < sum(final.values())

@@ -210,3 +210,29 @@ def test_stream_counts_rows_arriving_in_parts_once(spark, sf001):
             batch[(r["dataset_name"], r["column_index"], "Empty")] = r["empty_cells"]
     assert final == batch == again
     assert sum(first.values()) < sum(final.values())
+
+
+def test_request_stream_counts_each_request_once_across_late_batches(spark, sf001):
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from lakeprobe.operators.requests import request_day
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    table = pq.read_table(f"{sf001}/service_requests.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("exported_at", "descending")]))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/service_requests-0001.parquet")
+    stream_request_counts(spark, folder).collect()
+    pq.write_table(table.slice(half), f"{folder}/service_requests-0002.parquet")
+    got = rows_of(stream_request_counts(spark, folder))
+    exports = spark.read.parquet(f"{sf001}/service_requests.parquet")
+    batch = (
+        exports.select(F.trunc(request_day("created_date"), "month").alias("month"), "complaint_type", "unique_key")
+        .where("month is not null")
+        .groupBy("month", "complaint_type")
+        .agg(F.count_distinct("unique_key").alias("requests"))
+    )
+    assert got == rows_of(batch)

@@ -158,8 +158,20 @@ def upsert_service_requests(spark: SparkSession, folder: str) -> DataFrame:
     version.  The merge is order-free and idempotent, so rerunning it on the
     same exports gives the same table.
     """
-    table = VersionedTable(spark, job_folder(spark, "upsert_service_requests", folder) + "/current")
-    exports = _requests(spark, folder).select(*R.UPSERT_COLUMNS)
+    table_path = job_folder(spark, "upsert_service_requests", folder) + "/current"
+    return merge_exports(spark, table_path, _requests(spark, folder))
+
+
+def merge_exports(spark: SparkSession, table_path: str, exports: DataFrame) -> DataFrame:
+    """Merge a batch of exports into the versioned request table at ``table_path``.
+
+    The current version and the batch are unioned and reduced to the latest
+    export per request, then committed as the next version.  Because the
+    reduction is order-free and idempotent, batches may arrive in any order
+    or twice.
+    """
+    table = VersionedTable(spark, table_path)
+    batch = exports.select(*R.UPSERT_COLUMNS)
     previous = table.current()
-    merged_input = exports if previous is None else previous.select(*R.UPSERT_COLUMNS).unionByName(exports)
+    merged_input = batch if previous is None else previous.select(*R.UPSERT_COLUMNS).unionByName(batch)
     return table.commit(R.latest_versions(merged_input))

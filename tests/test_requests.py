@@ -75,3 +75,20 @@ def test_location_clusters_cover_dense_cells(spark, sf001):
     for ranks in per_type.values():
         ranks.sort()
         assert [p for _, p in ranks] == sorted((p for _, p in ranks), reverse=True)
+
+
+def test_merging_export_batches_in_any_order(spark, sf001):
+    import tempfile
+
+    from lakeprobe.plans.requests import merge_exports
+    from tests.conftest import rows_of
+
+    exports = spark.read.parquet(f"{sf001}/service_requests.parquet")
+    early = exports.where("exported_at < timestamp_ntz'2015-01-01 00:00:00'")
+    late = exports.where("exported_at >= timestamp_ntz'2015-01-01 00:00:00'")
+    at_once = rows_of(merge_exports(spark, tempfile.mkdtemp(prefix="merge-a-"), exports))
+    path = tempfile.mkdtemp(prefix="merge-b-")
+    merge_exports(spark, path, late)
+    merge_exports(spark, path, early)
+    reversed_order = rows_of(merge_exports(spark, path, early))
+    assert reversed_order == at_once

@@ -6,6 +6,8 @@ import json
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from lakeprobe.sources.lake import list_lake_files, read_delimited
 from lakeprobe.sources.lexicons import lexicon_from_geojson
 from lakeprobe.sources.manifest import read_column_manifest
@@ -117,3 +119,22 @@ def test_profile_a_directory_of_raw_files(spark):
     assert status["aaaa-1111.tsv.gz"]["key_column_candidates"] == ["ID"]
     assert status["bbbb-2222.tsv.gz"]["row_count"] == 0 and status["bbbb-2222.tsv.gz"]["col_count"] == 3
     assert status["cccc-3333.tsv.gz"]["status"] == "unreadable"
+
+
+def test_split_files_are_numbered_in_line_order(spark):
+    from lakeprobe.sources.lake import lake_tables_from_files
+
+    folder = Path(tempfile.mkdtemp(prefix="split-lake-"))
+    lines = ["n\tpadding"] + [f"{i}\t{'x' * 40}" for i in range(1, 60001)]
+    (folder / "big.tsv").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        datasets, rows = lake_tables_from_files(spark, str(folder), "*.tsv")
+        assert rows.rdd.getNumPartitions() > 1
+        got = rows.select("row_no", F.get("cells", 0).alias("n")).collect()
+        header = datasets.collect()[0]["header"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert header == ["n", "padding"]
+    assert len(got) == 60000 and all(int(r["n"]) == r["row_no"] for r in got)

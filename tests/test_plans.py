@@ -47,3 +47,14 @@ def test_lake_scan_reads_only_needed_columns(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan_text(lake_profiling.frequent_values(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_lexicon_side_is_broadcast_after_its_size_check(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lakeprobe.operators import detectors as D
+    from lakeprobe.sources.lexicons import Lexicons
+
+    strings = spark.read.parquet(f"{sf001}/service_requests.parquet").select(F.col("city").alias("value")).distinct()
+    text = plan_text(D.matched_strings(strings, D.detector("city"), Lexicons.from_folder(spark, sf001)))
+    assert "BroadcastExchange" in text

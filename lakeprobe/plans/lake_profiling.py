@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeprobe.functions.celltypes import REPORT_TYPE_ORDER
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
 from lakeprobe.session import materialize
@@ -136,34 +137,40 @@ def profile_dataset(spark: SparkSession, folder: str, dataset_name: str | None =
         rows = rows.where(F.col("dataset_name") == dataset_name)
     values = materialize(P.typed_values(lake_values(datasets, rows)))
     catalogue = lake_catalogue(datasets, rows)
-    completeness = P.completeness_from(values, catalogue)
-    distinct = P.distinct_counts_from(values, catalogue)
-    keys = P.key_candidates_from(distinct, completeness, lake_row_counts(datasets, rows)).select(
-        *COLUMN_KEY, F.lit(True).alias("is_key")
-    )
+    summary = P.column_summary(values)
+    parsed = P.distinct_parsed_from(values)
     top = (
         P.top_values_from(values)
         .groupBy(*COLUMN_KEY)
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "value"))), lambda s: s["value"]).alias("frequent_values"))
     )
-    types = P.type_counts_array(P.cell_type_counts_from(values))
-    return (
-        completeness.join(distinct, COLUMN_KEY)
+    per = (
+        catalogue.join(summary, COLUMN_KEY, "left")
+        .join(parsed, COLUMN_KEY, "left")
         .join(top, COLUMN_KEY, "left")
-        .join(types, COLUMN_KEY, "left")
-        .join(keys, COLUMN_KEY, "left")
-        .select(
-            "column_index",
-            "column_name",
-            "non_empty_cells",
-            "empty_cells",
-            F.col("distinct_parsed").alias("distinct_values"),
-            F.coalesce("frequent_values", F.array().cast("array<string>")).alias("frequent_values"),
-            F.coalesce("type_counts", F.array().cast("array<struct<cell_type:string,cells:bigint>>")).alias("type_counts"),
-            F.coalesce("is_key", F.lit(False)).alias("is_key_candidate"),
+        .withColumn("non_empty", F.coalesce("non_empty", F.lit(0)).cast("bigint"))
+        .withColumn("distinct_parsed", F.coalesce("distinct_parsed", F.lit(0)).cast("bigint"))
+    )
+    counts = {"Integer": "int_count", "Real": "real_count", "Text": "text_count", "Date/Time": "time_count"}
+    type_counts = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(counts[t]) > 0, F.struct(F.lit(t).alias("cell_type"), F.col(counts[t]).cast("bigint").alias("cells")))
+                for t in REPORT_TYPE_ORDER
+            ]
         )
-        .orderBy("column_index")
     )
+    gap = F.col("row_count") - F.col("distinct_parsed")
+    return per.select(
+        "column_index",
+        "column_name",
+        F.col("non_empty").alias("non_empty_cells"),
+        (F.col("row_count") - F.col("non_empty")).cast("bigint").alias("empty_cells"),
+        F.col("distinct_parsed").alias("distinct_values"),
+        F.coalesce("frequent_values", F.array().cast("array<string>")).alias("frequent_values"),
+        type_counts.alias("type_counts"),
+        (gap == F.min(gap).over(Window.partitionBy("dataset_name"))).alias("is_key_candidate"),
+    ).orderBy("column_index")
 
 
 def profile_orders_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,18 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/lakeprobe-{__version__}/{job}/{digest}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the session's checkpoint folder (shared storage on a cluster), so a
+    lost executor does not force recomputation from the scan.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
@@ -84,16 +96,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """A checkpointed frame that feeds CPU-heavy steps.
 
-    Used for intermediate frames that several outputs of one job read, or
-    that feed CPU-heavy steps.  The
-    checkpoint goes to the session's checkpoint folder (shared storage on a
-    cluster), so a lost executor does not force recomputation from the scan.
+    Adaptive execution packs a small shuffle output into very few partitions; the frames
+    materialised here feed typing, fuzzy and substring matching, so they are spread back over
+    the cores.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
-    # Adaptive execution packs a small shuffle output into very few
-    # partitions; the frames materialised here feed CPU-heavy steps (typing,
-    # fuzzy and substring matching), so they are spread back over the cores.
-    return spread(df.checkpoint(eager=True))
+    return spread(checkpointed(df))

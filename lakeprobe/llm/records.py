@@ -1,7 +1,8 @@
 """Token sequences in length-delimited binary files, with an index for shuffled reads.
 
 A record is the length of its data in bytes (64 bits), the masked checksum of that length (32 bits), the data, and the
-masked checksum of the data (32 bits); all numbers are little-endian.  The data are token ids of 32 bits each.  Checksums are
+masked checksum of the data (32 bits); all numbers are little-endian.  The data are token ids of 16 bits each, or of 32
+bits where the vocabulary has more than 65,536 entries; the file name ends in the number of bytes.  Checksums are
 CRC-32, rotated and shifted, so that checksums of data that hold checksums stay apart.  Files hold documents in ascending order
 of id; the index, a Parquet table, names each document's file, place and number of tokens.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 #: Pieces of text whose token ids a Python worker remembers, and the longest piece that it does.
-CACHED_PIECES, CACHED_LENGTH = 500_000, 40
+CACHED_PIECES, CACHED_LENGTH = 600_000, 40
 
 _HEAD, _CHECK = struct.Struct("<QI"), struct.Struct("<I")
 _ODD_SPACE = re.compile(r" (?=\s|$)")
@@ -52,49 +54,42 @@ def read_frame(file) -> bytes:
     return data
 
 
-class Encoder:
+class Encoder(dict):
     """Token ids of whole texts as bytes, from a byte-level BPE tokenizer file of the tokenizers library.
 
     Such a tokenizer never joins a word with the space after it, so a text is encoded as pieces cut before the spaces
-    between words, and pieces met before are looked up.
+    between words.  The mapping holds the pieces met before.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self._known) + len(pieces) > CACHED_PIECES:
-            self._known.clear()
-        # a comma or full stop after a letter or digit is a token of its own
-        stems = {p[:-1] if p[-1:] in (",", ".") and p[-2:-1].isalnum() else p for p in pieces} | {",", "."}
-        new = [s for s in stems if s not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        for p in pieces - self._known.keys():
-            self._known[p] = self._known[p[:-1]] + self._known[p[-1]]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        for text in texts:
-            if _ODD_SPACE.search(text):
-                cut.append(_BEFORE_WORD.split(text))
+        super().__init__()
+        self._encode = Tokenizer.from_file(path).encode
+        self._older: dict[str, bytes] = {}
+        self.id_bytes = 2 if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else 4
+        self._code = "H" if self.id_bytes == 2 else "I"
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            if piece[-1:] in (",", ".") and piece[-2:-1].isalnum():  # a token of its own after a letter or digit
+                ids = self[piece[:-1]] + self[piece[-1]]
             else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + p for p in rest]])
-        pieces = {p for c in cut for p in c}
-        long = [p for p in pieces if len(p) > CACHED_LENGTH]
-        short = pieces.difference(long)
-        if not short <= self._known.keys():
-            self._learn(short if len(self._known) + len(short) > CACHED_PIECES else short - self._known.keys())
-        if long:
-            known = self._known | dict(zip(long, self._encode(long)))
-            return [b"".join(map(known.__getitem__, c)) for c in cut]
-        return [b"".join(map(self._known.__getitem__, c)) for c in cut]
+                ids = array(self._code, self._encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= CACHED_LENGTH:
+            self[piece] = ids
+        return ids
+
+    def __call__(self, text: str) -> bytes:
+        if len(self) > CACHED_PIECES:  # forget what no text has used since the last time
+            self._older = dict(self)
+            self.clear()
+        if "\0" in text or _ODD_SPACE.search(text):
+            pieces = _BEFORE_WORD.split(text)
+        else:
+            pieces = text.replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.__getitem__, pieces))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -108,10 +103,12 @@ def _encoder(path: str) -> Encoder:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, end = _encoder(tokenizer), _CHECK.pack(end_id)
+    encode = _encoder(tokenizer)
+    width = encode.id_bytes
+    end = end_id.to_bytes(width, "little")
     store, path = fs.FileSystem.from_uri(folder)
     # every attempt writes a file of its own; the index names only those of tasks that ended well
-    part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.records"
+    part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.records{width}"
     file, place, before = None, 0, 0
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
@@ -119,11 +116,12 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             texts = rows.column(1).fill_null("").to_pylist()
             file = file or store.open_output_stream(f"{path}/{name}", compression=None)
             offsets, lengths, earlier = [], [], []
-            for ids in encode(texts):
-                record = frame(ids + end)
+            for text in texts:
+                ids = encode(text) + end
+                record = frame(ids)
                 file.write(record)
                 offsets.append(place)
-                lengths.append(len(ids) // 4 + 1)
+                lengths.append(len(ids) // width)
                 earlier.append(before)
                 place += len(record)
                 before += lengths[-1]
@@ -137,7 +135,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = END_ID) -> DataFrame:
-    """Encode every text, append ``end_id``, and write ``<folder>/*.records`` and ``<folder>/index``; returns the index.
+    """Encode every text, append ``end_id``, and write ``<folder>/*.records2`` (or 4) and ``<folder>/index``; returns the index.
 
     ``folder`` must be new, and in a store that all executors share.  The index has a row per document: (id, file, offset,
     n_tokens, start), where ``start`` counts the tokens of all documents before it.  Documents stand in ascending order of
@@ -182,9 +180,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     name, file = wanted, store.open_input_file(f"{path}/{wanted}")
                 if file.tell() != offset:
                     file.seek(offset)
-                data = read_frame(file)
-                counts.append(len(data) // 4)
-                sums.append(crc32(data))
+                ids = np.frombuffer(read_frame(file), f"<u{name[-1]}").astype("<u4")
+                counts.append(len(ids))
+                sums.append(crc32(ids))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"]
             )

@@ -23,9 +23,8 @@ def test_encoder_equals_whole_text_encoding(monkeypatch):
     texts = ODD + ["".join(rng.choice(parts) for _ in range(60)) for _ in range(800)]
     whole = Tokenizer.from_file(PATH)
     encode = records.Encoder(PATH)
-    for start in range(0, len(texts), 50):
-        some = texts[start : start + 50]
-        assert [np.frombuffer(b, "<u4").tolist() for b in encode(some)] == [e.ids for e in whole.encode_batch(some, add_special_tokens=False)]
+    for text, want in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encode(text), "<u2").tolist() == want.ids
 
 
 def test_round_trip(spark, tmp_path):

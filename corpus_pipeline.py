@@ -7,8 +7,9 @@ the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeprobe.llm import mixing, records, simhash
+from lakeprobe.llm import decontamination, mixing, records, simhash, toxicity
 from lakeprobe.llm.common import written
 from lakeprobe.llm.jobs import tokenizer_file
 from lakeprobe.session import checkpoint_root
@@ -16,11 +17,22 @@ from lakeprobe.sources.store import new_run_folder
 from lakeprobe.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that the toxicity classifier rejects."""
+    model = toxicity.train(docs, read_table(spark, folder, "labels"), F.lit(True))
+    return toxicity.drop_toxic(docs, model)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that repeat a benchmark item."""
+    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and sample documents so that the sources meet their target weights."""
     return mixing.mix(docs)
@@ -33,7 +45,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("source mixing", mix_sources),
     ("token records", write_tokens),
 ]

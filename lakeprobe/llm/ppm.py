@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching over the bytes of words.
 
-A text is a sequence of words and one end mark.  The model predicts each byte of a word, and the space after it, from up to four
+A text is a sequence of words and one end mark.  The model predicts each byte of a word, and the space after it, from up to five
 bytes before it in the same word.  It is a trie of byte contexts with counts from all training texts.  Where a context has
 never been followed by the byte, the model pays for an escape, as likely as the context has different successors, and tries the
 next shorter context without the bytes that the longer one has ruled out.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.llm.common import written
 
-ORDER = 4
+ORDER = 5
 #: The most frequent words and context successors that are broadcast, at most; rarer successors only lose their place in the trie.
 COMMON_WORDS, SUCCESSORS = 200_000, 2_000_000
 END = b"\n"  # no word holds white space, so this can stand for the end of a text

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 #: Pieces of text whose token ids a Python worker remembers, and the longest piece that it does.
-CACHED_PIECES, CACHED_LENGTH = 600_000, 40
+CACHED_PIECES, CACHED_LENGTH = 350_000, 40
 
 _HEAD, _CHECK = struct.Struct("<QI"), struct.Struct("<I")
 _ODD_SPACE = re.compile(r" (?=\s|$)")
@@ -81,6 +81,10 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
+    def rest(self) -> None:
+        """Keep only recent pieces while the worker does something else."""
+        self._older = {}
+
     def __call__(self, text: str) -> bytes:
         if len(self) > CACHED_PIECES:  # forget what no text has used since the last time
             self._older = dict(self)
@@ -132,6 +136,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             )
     if file:
         file.close()
+    encode.rest()
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = END_ID) -> DataFrame:

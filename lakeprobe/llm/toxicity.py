@@ -22,12 +22,12 @@ from lakeprobe.llm.common import Words, text_chunks
 from lakeprobe.session import checkpointed
 
 #: Texts that the classifier is fitted on, at most.
-MAX_TOXIC, MAX_UNLABELLED = 3000, 6000
+MAX_TOXIC, MAX_UNLABELLED = 2000, 4000
 #: Features with a weight, at most, and by how many standard errors toxic texts must hold them more often than others do.
 FEATURES, MIN_EXCESS = 2048, 3.0
 PREFIXES = (4, 5)
 THRESHOLD = 0.3
-_SLOTS = np.uint64((1 << 22) - 1)
+_SLOTS = np.uint64((1 << 21) - 1)
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +42,8 @@ def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in text_chunks(batch.column(1)):
             row, slot = _features(data, offsets)
-            pairs = np.unique(row << 22 | slot)
-            ends = np.searchsorted(pairs, np.arange(end - start + 1) << 22)
+            pairs = np.unique(row << 21 | slot)
+            ends = np.searchsorted(pairs, np.arange(end - start + 1) << 21)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((pairs & int(_SLOTS)).astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), lists], ["toxic", "features"])
 

@@ -31,21 +31,14 @@ MAX_BROADCAST_TERMS = 200_000
 _LONG = 1 << 30
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows (default ``MAX_BROADCAST_TERMS``).
 
-    The row count is checked once per distinct plan and remembered, so the
-    same lexicon used by several detectors is counted once.
+    The rows are counted each time, so a lexicon that has grown is noticed.
     """
     if max_rows is None:
         max_rows = MAX_BROADCAST_TERMS
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.count() <= max_rows
-    if _SIZE_CHECKS[key]:
+    if df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 
@@ -135,16 +128,10 @@ def _deletion_variants(c: Column, k: int) -> Column:
     return every
 
 
-_ALPHABETS: dict[int, str] = {}
-
-
 def lexicon_alphabet(lexicon: DataFrame, term_col: str = "term") -> str:
     """The distinct characters used by a lexicon's terms (a few dozen at most)."""
-    key = lexicon.semanticHash()
-    if key not in _ALPHABETS:
-        chars = lexicon.select(F.explode(F.split(F.col(term_col), "")).alias("c")).distinct().collect()
-        _ALPHABETS[key] = "".join(sorted(r["c"] for r in chars if r["c"]))
-    return _ALPHABETS[key]
+    chars = lexicon.select(F.explode(F.split(F.col(term_col), "")).alias("c")).distinct().collect()
+    return "".join(sorted(r["c"] for r in chars if r["c"]))
 
 
 def edit_pairs(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int, term_col: str = "term") -> DataFrame:

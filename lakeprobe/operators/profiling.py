@@ -10,7 +10,7 @@ top-k uses ranking windows that Spark turns into a partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, with_cell_type
@@ -378,17 +378,22 @@ def validate_lake_rows(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _unique_names(names: Column) -> Column:
+    """The names in order; one that an earlier column has taken gets the first free of '_2', '_3', ..."""
+
+    def add(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(taken, n))
+        return F.concat(taken, F.array(F.when(F.array_contains(taken, name), free[0]).otherwise(name)))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)
+
+
 def normalize_column_names(datasets: DataFrame) -> DataFrame:
-    """Safe column names; later repeats of a name get '_2', '_3', ... in order."""
-    cols = lake_columns(datasets).withColumn("base", safe_name("column_name"))
-    w = Window.partitionBy("dataset_name", "base").orderBy("column_index")
-    return (
-        cols.withColumn("k", F.row_number().over(w))
-        .select(
-            *COLUMN_KEY,
-            "column_name",
-            F.when(F.col("k") == 1, F.col("base")).otherwise(F.concat("base", F.lit("_"), F.col("k").cast("string"))).alias("safe_name"),
-        )
+    """Safe column names, each used once per file; later repeats of a name get '_2', '_3', ... in order."""
+    headers = readable_datasets(datasets).withColumn("safe", _unique_names(F.transform("header", safe_name)))
+    return headers.select("dataset_name", F.posexplode(F.arrays_zip("header", "safe")).alias("at", "c")).select(
+        "dataset_name", (F.col("at") + 1).cast("int").alias("column_index"), F.col("c.header").alias("column_name"), F.col("c.safe").alias("safe_name")
     )
 
 

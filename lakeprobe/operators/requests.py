@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprobe.functions.text import DECIMAL_PATTERN, col_of, strip_ws
 from lakeprobe.functions.celltypes import REAL_CELL
+from lakeprobe.functions.text import DECIMAL_PATTERN, col_of, strip_ws
+from lakeprobe.operators.graph import connected_components
+from lakeprobe.session import checkpointed
 
 PLACEHOLDER_BOROUGH = "Unspecified"
 SEASONS = (("winter", (12, 1, 2)), ("spring", (3, 4, 5)), ("summer", (6, 7, 8)), ("fall", (9, 10, 11)))
@@ -270,40 +272,24 @@ def location_clusters(
     cell_degrees: float = 0.01,
     min_points: int = 5,
     category: str = "complaint_type",
-    max_rounds: int = 50,
 ) -> DataFrame:
     """Spatial hot spots per category: connected regions of dense grid cells.
 
     Points snap to a grid of ``cell_degrees``; a cell with at least
     ``min_points`` requests of one category is dense.  Dense cells that touch
-    (the 8 neighbours) form one cluster: each round every cell takes the
-    smallest label among itself and its dense neighbours, a join on the grid
-    key, until no label changes (or ``max_rounds``).  Each round is
-    checkpointed, so the lineage stays one round deep.  Clusters report their
+    (the 8 neighbours) form one cluster, however far it reaches.  Clusters report their
     cells, points, centroid and bounding box, ranked by points within the
     category.  Points at (0, 0) are treated as missing coordinates.
     """
-    from lakeprobe.session import materialize
-
-    cells = materialize(_dense_cells(requests, cell_degrees, min_points, category))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
-    for _ in range(max_rounds):
-        # Each cell offers its label to its neighbours' positions; positions are
-        # matched back to cells by the grid key.
-        neighbour_labels = (
-            cells.select(category, "gx", "gy", "label")
-            .withColumn("o", F.explode(offsets))
-            .select(category, (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy"), F.col("label").alias("offer"))
-        )
-        best = neighbour_labels.groupBy(category, "gx", "gy").agg(F.min("offer").alias("offer"))
-        updated = cells.join(best, [category, "gx", "gy"], "left").withColumn(
-            "new_label", F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer")).otherwise(F.col("label"))
-        )
-        updated = materialize(updated)
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        cells = updated.drop("label", "offer").withColumnRenamed("new_label", "label")
-        if changed == 0:
-            break
+    cells = checkpointed(_dense_cells(requests, cell_degrees, min_points, category).withColumn("node", F.struct(category, "gx", "gy")))
+    # half of the eight neighbours is enough, as every touching pair is then met once
+    ahead = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    beside = cells.select(F.col("node").alias("a"), F.explode(ahead).alias("o")).select(
+        "a", F.struct(F.col(f"a.{category}"), (F.col("a.gx") + F.col("o.dx")).alias("gx"), (F.col("a.gy") + F.col("o.dy")).alias("gy")).alias("node")
+    )
+    regions = connected_components(beside.join(cells.select("node"), "node").select("a", F.col("node").alias("b")))
+    first = F.coalesce("component", "node")
+    cells = cells.join(regions, "node", "left").withColumn("label", F.struct(first["gx"].alias("gx"), first["gy"].alias("gy")))
     clusters = cells.groupBy(category, "label").agg(
         F.count(F.lit(1)).cast("bigint").alias("cells"),
         F.sum("points").cast("bigint").alias("points"),

@@ -6,15 +6,19 @@ stages rather than a job per file.  Reports are written as JSON partitioned
 by file name (``reports/file=<name>/``), one report per file, in the same
 layout as archived profile reports, so the report analytics read them too.
 
-A rerun first reads which reports exist and only profiles the rest, so a
-stopped run resumes without profiling a file twice.  If the shared job
-fails, the files are split in two by a hash of their name and each half is
-retried, recursively, so the others carry on and a file that still fails on
-its own gets the status 'failed'.
+Reports keep the size and modification time of their file.  A rerun only
+profiles files without a report for their present state, so a stopped run
+resumes without profiling a file twice, and a changed file is profiled
+again.  If the shared job fails, the files are split in two by a hash of their
+name and each half is retried, recursively, so the others carry on and a file
+that still fails on its own gets the status 'failed'.  If no file of several
+can be profiled, the fault is not theirs, and the error is raised.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,23 +28,32 @@ from lakeprobe.session import job_folder
 from lakeprobe.sources.lake import read_lake, readable_datasets
 from lakeprobe.sources.store import path_exists
 
+log = logging.getLogger(__name__)
+
 _DONE_SCHEMA = T.StructType(
     [
         T.StructField("dataset_name", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("col_count", T.IntegerType()),
         T.StructField("key_column_candidates", T.ArrayType(T.StringType())),
+        T.StructField("file_state", T.StringType()),
     ]
 )
 
 
+def _with_state(datasets: DataFrame) -> DataFrame:
+    """``file_state`` changes whenever a file's size or modification time does."""
+    return datasets.withColumn("file_state", F.concat_ws(" ", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string")))
+
+
 def _written(spark: SparkSession, reports: str) -> DataFrame:
     if not path_exists(spark, reports):
         return spark.createDataFrame([], _DONE_SCHEMA)
     return (
         spark.read.schema(_DONE_SCHEMA)
         .json(reports)
-        .select("dataset_name", "row_count", F.col("col_count").cast("int"), "key_column_candidates")
+        .select("dataset_name", "row_count", F.col("col_count").cast("int"), "key_column_candidates", "file_state")
+        .dropDuplicates(["dataset_name", "file_state"])
     )
 
 
@@ -55,40 +68,45 @@ def _write_reports(frame: DataFrame, reports: str) -> None:
     )
 
 
-MAX_SPLIT_DEPTH = 48
-
-
-def _profile_group(todo: DataFrame, rows: DataFrame, reports: str, depth: int = 0) -> None:
+def _profile_group(todo: DataFrame, rows: DataFrame, reports: str, depth: int = 0) -> list[tuple[str, Exception]]:
     """Profile a group of files in one job; on failure, split it in two by hash and retry.
 
     A bad file is isolated after about log2(files) rounds; the other files of
-    its group are written as usual.  A file still failing alone gets no report.
+    its group are written as usual.  Returns the name and error of every file that failed alone.
     """
     try:
-        _write_reports(profile_reports_frame(todo, rows.join(todo.select("dataset_name"), "dataset_name", "left_semi")), reports)
-        return
-    except Exception:
-        if depth >= MAX_SPLIT_DEPTH or todo.limit(2).count() <= 1:
-            return
+        frame = profile_reports_frame(todo, rows.join(todo.select("dataset_name"), "dataset_name", "left_semi"))
+        _write_reports(frame.join(todo.select("dataset_name", "file_state"), "dataset_name"), reports)
+        return []
+    except Exception as error:
+        names = [r["dataset_name"] for r in todo.select("dataset_name").distinct().limit(2).collect()]
+        if len(names) <= 1:
+            return [(name, error) for name in names]
+    failed = []
     for half in (0, 1):
         part = todo.where(F.pmod(F.xxhash64("dataset_name", F.lit(depth)), F.lit(2)) == half)
         if part.limit(1).count():
-            _profile_group(part, rows, reports, depth + 1)
+            failed += _profile_group(part, rows, reports, depth + 1)
+    return failed
 
 
 def profile_lake_to(spark: SparkSession, datasets: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    """Profile every readable file not yet reported under ``out`` and return one status row per file."""
-    reports = f"{out}/reports"
-    done = _written(spark, reports).select("dataset_name")
-    todo = readable_datasets(datasets).join(done, "dataset_name", "left_anti")
-    _profile_group(todo, rows, reports)
+    """Profile every readable file without a report for its present state under ``out``; one status row per file."""
+    reports, datasets = f"{out}/reports", _with_state(datasets)
+    done = _written(spark, reports).select("dataset_name", "file_state")
+    todo = readable_datasets(datasets).join(done, ["dataset_name", "file_state"], "left_anti")
+    failed = _profile_group(todo, rows, reports)
+    for name, error in failed:
+        log.warning("%s could not be profiled: %s", name, str(error).splitlines()[0] if str(error) else type(error).__name__)
+    if len(failed) > 1 and len(failed) == todo.select("dataset_name").distinct().count():
+        raise failed[0][1]
     written = _written(spark, reports)
     status = (
         F.when(F.col("header").isNull(), F.lit("unreadable"))
         .when(F.col("row_count").isNotNull(), F.lit("ok"))
         .otherwise(F.lit("failed"))
     )
-    return datasets.select("dataset_name", "header").join(written, "dataset_name", "left").select(
+    return datasets.select("dataset_name", "file_state", "header").join(written, ["dataset_name", "file_state"], "left").select(
         "dataset_name",
         status.alias("status"),
         "row_count",

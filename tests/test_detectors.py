@@ -103,10 +103,8 @@ def test_large_lexicon_paths_agree_with_broadcast_paths(spark, lexicons):
     broadcast = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
     original = M.MAX_BROADCAST_TERMS
     M.MAX_BROADCAST_TERMS = 0
-    M._SIZE_CHECKS.clear()
     try:
         shuffled = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
     finally:
         M.MAX_BROADCAST_TERMS = original
-        M._SIZE_CHECKS.clear()
     assert shuffled == broadcast

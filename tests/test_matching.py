@@ -53,12 +53,10 @@ def test_deletion_variant_fallback_equals_broadcast_path(spark):
     original = M.MAX_BROADCAST_TERMS
     M.MAX_BROADCAST_TERMS = 0
     try:
-        M._SIZE_CHECKS.clear()
         assert M.bounded_broadcast(terms)[1] is False
         fallback = {tuple(r) for r in M.edit_pairs(probes, "probe", terms, 2).collect()}
     finally:
         M.MAX_BROADCAST_TERMS = original
-        M._SIZE_CHECKS.clear()
     assert small == fallback
 
 
@@ -103,3 +101,12 @@ def test_partial_ratio_matches_brute_force(spark):
     got = [r[0] for r in df.select(partial_ratio(F.col("a"), F.col("b"))).collect()]
     for (a, b), g in zip(pairs, got):
         assert abs(g - brute_partial_ratio(a, b)) < 1e-9, (a, b)
+
+
+def test_a_rewritten_lexicon_is_read_again(spark, tmp_path):
+    path = f"{tmp_path}/lexicon"
+    probes = spark.createDataFrame([("zebra",), ("cat",)], "probe string")
+    for term in ("cat", "zebra"):
+        spark.createDataFrame([(term,)], "term string").coalesce(1).write.mode("overwrite").parquet(path)
+        got = M.edit_pairs(probes, "probe", spark.read.parquet(path), 0).collect()
+        assert [(r.probe, r.distance) for r in got] == [(term, 0)]

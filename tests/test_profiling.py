@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import type_cell
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
+from lakeprobe.plans.profile_lake import profile_lake_to
 from tests.helpers import make_lake
 
 
@@ -137,3 +139,21 @@ def test_heavy_hitters_cover_every_one_percent_value(spark, sf001):
     assert len(got) == len(expected)
     merged = got.merge(expected, on=["dataset_name", "column_index", "value"])
     assert (merged["est_occurrences"] == merged["n"]).all()
+
+
+def test_safe_names_are_unique_per_file(spark):
+    datasets, _ = make_lake(spark, {"f": (["A B", "A.B", "A_B_2", "A B", "é"], []), "g": (["x"], []), "h": (None, [])})
+    got = {(r.dataset_name, r.column_index): r.safe_name for r in P.normalize_column_names(datasets).collect()}
+    assert got == {("f", 1): "A_B", ("f", 2): "A_B_2", ("f", 3): "A_B_2_2", ("f", 4): "A_B_3", ("f", 5): "é", ("g", 1): "x"}
+
+
+def test_a_changed_file_is_profiled_again(spark, tmp_path):
+    first = make_lake(spark, {"f": (["a"], [["1"], ["2"]]), "g": (["a"], [["1"]])})
+    later = make_lake(spark, {"f": (["a", "b"], [["1", "x"], ["2", "y"], ["3", "z"]]), "g": (["a"], [["1"]])})
+    later = later[0].withColumn("size_bytes", F.when(F.col("dataset_name") == "f", 200).otherwise(F.col("size_bytes")).cast("long")), later[1]
+    for (datasets, rows), shape in ((first, (2, 1)), (later, (3, 2))):
+        got = {r.dataset_name: (r.status, r.row_count, r.col_count) for r in profile_lake_to(spark, datasets, rows, f"{tmp_path}/out").collect()}
+        assert got == {"f": ("ok", *shape), "g": ("ok", 1, 1)}
+    (tmp_path / "file").write_text("no folder can be made below a file")
+    with pytest.raises(Exception):
+        profile_lake_to(spark, *first, f"{tmp_path}/file/out")

@@ -92,3 +92,10 @@ def test_merging_export_batches_in_any_order(spark, sf001):
     merge_exports(spark, path, early)
     reversed_order = rows_of(merge_exports(spark, path, early))
     assert reversed_order == at_once
+
+
+def test_location_clusters_follow_a_long_line_of_cells(spark):
+    # made up for the test: 60 touching dense cells in a row
+    points = [("Noise", "40.705", f"{-74.995 + i / 100:.3f}") for i in range(60) for _ in range(3)]
+    df = spark.createDataFrame(points, "complaint_type string, latitude string, longitude string")
+    assert [(r["cells"], r["points"]) for r in R.location_clusters(df, cell_degrees=0.01, min_points=3).collect()] == [(60, 180)]

@@ -15,7 +15,7 @@ Twenty-three detectors vote on a column's label; ``latitude`` and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -280,6 +280,15 @@ VOTING = tuple(d for d in DETECTORS if d.votes)
 VOTING_TYPES = tuple(sorted(d.name for d in VOTING))
 
 
+def with_edits(detectors: tuple[Detector, ...], **edits: int) -> tuple[Detector, ...]:
+    """The same detectors, but the named ones accept a probe within so many edits of a term."""
+    return tuple(replace(d, rule=replace(d.rule, kind=EDITS, k=edits[d.name])) if d.name in edits else d for d in detectors)
+
+
+#: A second preset: looser words for parks and subjects, stricter names of persons.
+VOTING_BY_EDITS = with_edits(VOTING, park_playground=1, subject_in_school=1, person_name=2)
+
+
 def detector(name: str) -> Detector:
     """Look a detector up by its type name or by its ``detect_<type>`` job name."""
     key = name[len("detect_"):] if name.startswith("detect_") else name

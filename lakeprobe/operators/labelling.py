@@ -8,6 +8,8 @@ types is an array sort inside its row, so no window is needed.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,22 +51,22 @@ def detect(datasets: DataFrame, rows: DataFrame, det: D.Detector, lex: Lexicons)
     )
 
 
-def tagged_values(values: DataFrame, lex: Lexicons) -> DataFrame:
+def tagged_values(values: DataFrame, lex: Lexicons, detectors=D.VOTING) -> DataFrame:
     """Values frame with the voting tags of each value."""
-    return values.join(D.tag_strings(_strings(values), lex), "value")
+    return values.join(D.tag_strings(_strings(values), lex, detectors), "value")
 
 
-def type_count_columns(tagged: DataFrame, catalogue: DataFrame) -> DataFrame:
+def type_count_columns(tagged: DataFrame, catalogue: DataFrame, types=D.VOTING_TYPES) -> DataFrame:
     """One wide row per lake column: a count per voting type plus ``matched_any``."""
     aggs = [
-        F.sum(F.when(F.array_contains("tags", t), F.col("n")).otherwise(0)).alias(t) for t in D.VOTING_TYPES
+        F.sum(F.when(F.array_contains("tags", t), F.col("n")).otherwise(0)).alias(t) for t in types
     ] + [F.sum(F.when(F.size("tags") > 0, F.col("n")).otherwise(0)).alias("matched_any")]
     per = tagged.groupBy(*COLUMN_KEY).agg(*aggs)
     return catalogue.join(per, COLUMN_KEY, "left").select(
         *COLUMN_KEY,
         "column_name",
         "row_count",
-        *[F.coalesce(t, F.lit(0)).cast("bigint").alias(t) for t in D.VOTING_TYPES],
+        *[F.coalesce(t, F.lit(0)).cast("bigint").alias(t) for t in types],
         F.coalesce("matched_any", F.lit(0)).cast("bigint").alias("matched_any"),
     )
 
@@ -149,6 +151,34 @@ def predict_column_labels(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -
     return wide.select(*COLUMN_KEY, "column_name", "label", F.col("label_matched").cast("bigint").alias("matched"))
 
 
+def _winner(columns: dict[str, str]) -> Column:
+    """(matched, label) of the type with most cells, given the count column of each type; ties to the smaller name."""
+    top = F.array_min(F.array(*[F.struct((-F.col(c)).alias("less"), F.lit(t).alias("label")) for t, c in columns.items()]))
+    return F.struct((-top["less"]).alias("matched"), F.when(top["less"] < 0, top["label"]).otherwise(OTHER).alias("label"))
+
+
+def compare_label_rules(datasets: DataFrame, rows: DataFrame, lex: Lexicons, detectors=D.VOTING, others=D.VOTING_BY_EDITS) -> DataFrame:
+    """Every lake column's label under two sets of detectors, and whether it changes.
+
+    Either set may hold detectors of the caller's own.  Detectors that both sets share are evaluated once.
+    """
+    shared = {d.name for d in others if d in detectors}
+    renamed = [replace(d, name=f"other_{d.name}") for d in others if d.name not in shared]
+    both = (*detectors, *renamed)
+    values = materialize(lake_values(datasets, rows))
+    wide = type_count_columns(tagged_values(values, lex, both), lake_catalogue(datasets, rows), [d.name for d in both])
+    one = _winner({d.name: d.name for d in detectors})
+    two = _winner({d.name: d.name if d.name in shared else f"other_{d.name}" for d in others})
+    return wide.select(*COLUMN_KEY, one.alias("one"), two.alias("two")).select(
+        *COLUMN_KEY,
+        "one.label",
+        "one.matched",
+        F.col("two.label").alias("other_label"),
+        F.col("two.matched").alias("other_matched"),
+        (F.col("one.label") != F.col("two.label")).alias("changed"),
+    )
+
+
 def semantic_reports(wide: DataFrame) -> DataFrame:
     """Rows of the semantic report: ranks 1-23 by count, then 'other' with the unmatched count."""
     ranked = F.transform(

@@ -7,7 +7,7 @@ the archive of a whole lake is one grouped job rather than a loop over files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprobe.sources.reports import parse_reports, report_columns
@@ -137,3 +137,45 @@ def report_archive_summary(reports: DataFrame) -> DataFrame:
         F.count_distinct("report_path", "column_pos").cast("bigint").alias("columns"),
         F.sum("type_count").cast("bigint").alias("cells"),
     )
+
+
+def type_itemsets_by_report(reports: DataFrame, min_support: float = 0.1) -> DataFrame:
+    """Sets of 2 or 3 cell types held together by at least ``min_support`` of a report's own columns."""
+    baskets = type_baskets(reports)
+    totals = baskets.groupBy("report_path").agg(F.count(F.lit(1)).alias("total"))
+    sets = baskets.select("report_path", F.explode(F.concat(_subsets(F.col("items"), 2), _subsets(F.col("items"), 3))).alias("items"))
+    return (
+        sets.groupBy("report_path", "items")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .join(totals, "report_path")
+        .select("report_path", "items", "baskets", (F.col("baskets") / F.col("total")).alias("support"))
+        .where(F.col("support") >= F.lit(min_support))
+    )
+
+
+def report_run_changes(reports: DataFrame) -> DataFrame:
+    """Each report beside the previous one of its dataset: rows gained or lost, column names added and removed.
+
+    Runs are ordered by start time, then path; reports without a dataset name or a readable start time are left out.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact(F.transform("r.columns", lambda c: c["column_name"]))))
+    runs = (
+        parse_reports(reports)
+        .where("parsed")
+        .select(
+            "report_path",
+            F.col("r.dataset_name").alias("dataset_name"),
+            _report_time(F.col("r.`start time`")).alias("started"),
+            F.struct("report_path", F.col("r.row_count").alias("row_count"), F.coalesce(names, F.array().cast("array<string>")).alias("names")).alias("run"),
+        )
+        .where(F.col("dataset_name").isNotNull() & F.col("started").isNotNull())
+    )
+    before = F.lag("run").over(Window.partitionBy("dataset_name").orderBy("started", "report_path"))
+    return runs.withColumn("previous", before).where(F.col("previous").isNotNull()).select(
+        "report_path",
+        "dataset_name",
+        F.col("previous.report_path").alias("previous_path"),
+        (F.col("run.row_count") - F.col("previous.row_count")).alias("row_change"),
+        F.array_except("run.names", "previous.names").alias("added_columns"),
+        F.array_except("previous.names", "run.names").alias("removed_columns"),
+    )

@@ -350,3 +350,89 @@ def latest_versions(exports: DataFrame, key: str = "unique_key", version: str =
         .select(key, "latest.*")
         .select(*columns)
     )
+
+
+def open_by_month(requests: DataFrame, by: str = "agency") -> DataFrame:
+    """Requests opened, closed and still open at the month's end, per group and month with a change.
+
+    Needs one row per request.  Left out are requests without an opening day, and those whose closing date cannot be
+    read or precedes the opening; without a closing date a request stays open.
+    """
+    valid = with_request_days(requests).where(
+        F.col("created_day").isNotNull() & (F.col("closed_date").isNull() | (F.col("closed_day") >= F.col("created_day")))
+    )
+    changes = F.array(
+        F.struct(F.col("created_day").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closed_day").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )
+    months = (
+        valid.select(by, F.explode(changes).alias("c"))
+        .where(F.col("c.day").isNotNull())
+        .groupBy(by, F.trunc("c.day", "month").alias("month"))
+        .agg(F.sum("c.opened").alias("opened"), F.sum("c.closed").alias("closed"))
+    )
+    so_far = Window.partitionBy(by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("still_open", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+#: Areas compared with a place at once, and the number of such blocks up to which they are broadcast.
+AREA_BLOCK, BROADCAST_BLOCKS = 10_000, 100
+
+
+def _on_sphere(lat: str, lon: str) -> list[Column]:
+    """The point of the unit sphere at a latitude and longitude, as x, y and z."""
+    up, along = F.radians(lat), F.radians(lon)
+    return [(F.cos(up) * F.cos(along)).alias("x"), (F.cos(up) * F.sin(along)).alias("y"), F.sin(up).alias("z")]
+
+
+def nearest_areas(places: DataFrame, areas: DataFrame) -> DataFrame:
+    """(lat, lon, feature_id): the area whose centre is nearest to each distinct place, ties to the smaller id.
+
+    The chord between two points of the sphere orders them as the great circle does.  Areas are compared block by block,
+    so no row holds more than about AREA_BLOCK of them; a few blocks are broadcast, many are joined by block.
+    """
+    blocks = areas.count() // AREA_BLOCK + 1
+    centres = (
+        areas.where(F.col("center_lat").isNotNull() & F.col("center_lon").isNotNull())
+        .select(F.pmod(F.xxhash64("feature_id"), F.lit(blocks)).cast("int").alias("block"), F.struct("feature_id", *_on_sphere("center_lat", "center_lon")).alias("centre"))
+        .groupBy("block")
+        .agg(F.collect_list("centre").alias("centres"))
+    )
+    if blocks <= BROADCAST_BLOCKS:
+        centres = F.broadcast(centres)
+    asked = places.select("lat", "lon").distinct().select("lat", "lon", *_on_sphere("lat", "lon"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def gap(c: Column) -> Column:
+        chord = sum(((c[axis] - F.col(axis)) * (c[axis] - F.col(axis)) for axis in "xyz"), F.lit(0.0))
+        return F.struct(chord.alias("chord"), c["feature_id"].alias("feature_id"))
+
+    best = asked.join(centres, "block").select("lat", "lon", F.array_min(F.transform("centres", gap)).alias("best"))
+    return best.groupBy("lat", "lon").agg(F.min("best").alias("best")).select("lat", "lon", "best.feature_id")
+
+
+def requests_by_nearest_area(requests: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area: its requests, their mean days to close and their most frequent complaint type.
+
+    Needs one row per request.  A request counts with plain decimal coordinates on the globe other than (0, 0).  Requests
+    are summed per place before they meet an area, so a busy address is one row.
+    """
+    days = F.datediff("closed_day", "created_day")
+    valid_days = F.when(days >= 0, days)
+    by_place = (
+        with_request_days(_mappable(requests))
+        .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+        .groupBy("lat", "lon", "complaint_type")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(valid_days).alias("days"), F.count(valid_days).alias("closed"))
+    )
+    by_type = (
+        by_place.join(nearest_areas(by_place, areas), ["lat", "lon"])
+        .groupBy("feature_id", "complaint_type")
+        .agg(F.sum("n").alias("n"), F.sum("days").alias("days"), F.sum("closed").alias("closed"))
+    )
+    named = F.when(F.col("complaint_type").isNotNull(), F.struct((-F.col("n")).alias("less"), "complaint_type"))
+    by_area = by_type.groupBy("feature_id").agg(
+        F.sum("n").alias("requests"), (F.sum("days") / F.sum("closed")).alias("mean_days"), F.min(named)["complaint_type"].alias("top_complaint")
+    )
+    return areas.select("feature_id", "neighborhood", "borough").join(by_area, "feature_id", "left").select(
+        "feature_id", "neighborhood", "borough", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"), "mean_days", "top_complaint"
+    )

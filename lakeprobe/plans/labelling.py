@@ -183,6 +183,11 @@ def predict_column_labels(spark: SparkSession, folder: str) -> DataFrame:
     return L.predict_column_labels(*_lake_and_lexicons(spark, folder))
 
 
+def compare_label_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lake column's label under both presets of the detectors, and whether it changes."""
+    return L.compare_label_rules(*_lake_and_lexicons(spark, folder))
+
+
 def label_lake_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Label every lake column and write one JSON semantic report per (file, column).
 

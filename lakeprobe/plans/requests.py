@@ -175,3 +175,18 @@ def merge_exports(spark: SparkSession, table_path: str, exports: DataFrame) -> D
     previous = table.current()
     merged_input = batch if previous is None else previous.select(*R.UPSERT_COLUMNS).unionByName(batch)
     return table.commit(R.latest_versions(merged_input))
+
+
+def _current_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request: that of its latest export."""
+    return R.latest_versions(_requests(spark, folder))
+
+
+def open_requests_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog per agency and month: requests opened, closed and still open at the month's end."""
+    return R.open_by_month(_current_requests(spark, folder))
+
+
+def neighborhood_request_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, mean days to close and top complaint of every neighbourhood, by the nearest centre."""
+    return R.requests_by_nearest_area(_current_requests(spark, folder), read_table(spark, folder, "neighborhoods"))

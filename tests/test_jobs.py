@@ -236,3 +236,13 @@ def test_request_stream_counts_each_request_once_across_late_batches(spark, sf00
         .agg(F.count_distinct("unique_key").alias("requests"))
     )
     assert got == rows_of(batch)
+
+
+def test_both_detector_presets_agree_with_the_label_job(spark, sf001):
+    from lakeprobe.plans import labelling
+
+    first = {tuple(r[:2]): (r["label"], r["matched"]) for r in labelling.predict_column_labels(spark, sf001).collect()}
+    rows = labelling.compare_label_rules(spark, sf001).collect()
+    assert {tuple(r[:2]): (r["label"], r["matched"]) for r in rows} == first
+    assert all(r["changed"] == (r["label"] != r["other_label"]) for r in rows)
+    assert any(r["matched"] != r["other_matched"] for r in rows)

@@ -68,3 +68,23 @@ def test_run_summary(reports):
     got = {r["report_path"]: r for r in RA.profile_run_summary(reports).collect()}
     assert got["r/1.json"]["elapsed_seconds"] == 1.5 and got["r/1.json"]["columns"] == 4
     assert got["r/2.json"]["columns"] == 0 and "r/3.json" not in got
+
+
+def test_run_changes_and_type_sets_of_each_report(spark):
+    def report(start, rows, columns):
+        entries = [{"column_name": n, "dataTypes": [{"type": t, "count": 1} for t in types]} for n, types in columns]
+        return json.dumps({"dataset_name": "trees", "start time": start, "row_count": rows, "columns": entries})
+
+    # made up for the test: three runs of one dataset, and bodies that must be left out
+    bodies = [
+        ("b", report("2019-02-01 10:00:00.5", 12, [("id", ["Integer"]), ("Kind", ["Text", "Integer"]), (None, [])])),
+        ("a", report("2019-02-01 10:00:00", 10, [("id", ["Integer"]), ("kind", ["Text"])])),
+        ("c", json.dumps({"dataset_name": "trees", "start time": "2019-03-01 10:00:00", "columns": "none"})),
+        ("d", report("yesterday", 10, [])),
+        ("e", "{broken"),
+    ]
+    df = spark.createDataFrame(bodies, "report_path string, body string")
+    changes = {r["report_path"]: tuple(r)[2:] for r in RA.report_run_changes(df).collect()}
+    assert changes == {"b": ("a", 2, ["Kind"], ["kind"]), "c": ("b", None, [], ["Kind", "id"])}
+    sets = [tuple(r) for r in RA.type_itemsets_by_report(df).collect()]
+    assert sets == [("b", ["Integer", "Text"], 1, 1 / 3)]

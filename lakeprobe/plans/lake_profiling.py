@@ -22,8 +22,7 @@ from lakeprobe.sources.tables import read_table
 
 def discover_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """List the lake: one entry per file with its name and size."""
-    datasets, _ = read_lake(spark, folder)
-    return _discover(datasets)
+    return _discover(read_table(spark, folder, "lake_datasets"))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,16 @@ SAFE_NAME_REPLACED = " .,()/*-–’'#"
 def safe_name(c: Column | str) -> Column:
     """Replace each character of ``SAFE_NAME_REPLACED`` by '_', one for one."""
     return F.translate(col_of(c), SAFE_NAME_REPLACED, "_" * len(SAFE_NAME_REPLACED))
+
+
+def split_fields(line: Column | str, sep: str) -> Column:
+    r"""The fields of a delimited line; in a field in double quotes, separators are text and \" is a quote."""
+    mark = rf"\Q{sep}\E"
+    plain = f"[^{mark}]*+" if len(sep) == 1 else f"(?:(?!{mark}).)*+"
+    field = rf'(?s){mark}("(?:[^"\\]++|\\.)*+"(?={mark}|\z)|{plain})'
+    return F.transform(
+        F.regexp_extract_all(F.concat(F.lit(sep), col_of(line)), F.lit(field), F.lit(1)),
+        lambda f: F.when(
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('\\"'), F.lit('"'))
+        ).otherwise(f),
+    )

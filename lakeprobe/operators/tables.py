@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeprobe.functions.celltypes import DATETIME, INTEGER, ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT
+from lakeprobe.functions.celltypes import DATETIME, INTEGER, ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, type_cell
 from lakeprobe.operators import profiling as P
 from lakeprobe.session import materialize, spread
 from lakeprobe.sources.lake import COLUMN_KEY
@@ -70,3 +73,100 @@ def profile_table(df: DataFrame, name: str = "table", shapes=LAKE_DATE_SHAPES +
         types.alias("types"),
         (gap == best).alias("is_key_candidate"),
     )
+
+
+def _native_cell(df: DataFrame, field: T.StructField) -> Column:
+    """A cell with its type taken from the column's; ``cell_type`` is NULL for strings, whose text decides."""
+    value, kind = df[f"`{field.name}`"], field.dataType
+    text, cell_type = value.cast("string"), F.lit(None).cast("string")
+    integer, real, time = F.lit(None).cast("decimal(38,0)"), F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
+    if isinstance(kind, T.IntegralType):
+        cell_type, integer = F.lit(INTEGER), value.cast("decimal(38,0)")
+    elif isinstance(kind, T.NumericType):
+        number = value.cast("double")
+        finite = ~F.isnan(number) & (F.abs(number) != float("inf"))
+        cell_type, real = F.when(finite, REAL).otherwise(TEXT), F.when(finite, number)
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        cell_type, time = F.lit(DATETIME), value.cast("timestamp_ntz")
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        text.alias("value"),
+        cell_type.alias("native_type"),
+        integer.alias("native_int"),
+        real.alias("native_real"),
+        time.alias("native_time"),
+    )
+
+
+def profile_typed_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, column and cell type present, with the type's statistics and the column's own counts.
+
+    NULL is an empty cell.  Numbers and timestamps keep their type, NaN and infinities are Text, and strings are typed by
+    their text.  A column with only empty cells has one row of type 'Empty'.
+    """
+    cells, catalogue = [], []
+    for name, df in tables.items():
+        packed = F.array(*[_native_cell(df, f) for f in df.schema.fields])
+        cells.append(spread(df).select(F.lit(name).alias("dataset_name"), F.explode(packed).alias("c")).select("dataset_name", "c.*"))
+        columns = F.array(*[F.struct(F.lit(i + 1).alias("column_index"), F.lit(c).alias("column_name")) for i, c in enumerate(df.columns)])
+        counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+        catalogue.append(counted.select(F.lit(name).alias("dataset_name"), F.inline(columns), "row_count"))
+    names = reduce(DataFrame.unionByName, catalogue)
+    distinct = (
+        reduce(DataFrame.unionByName, cells)
+        .where(F.col("value").isNotNull())
+        .groupBy("dataset_name", "column_name", "value", "native_type", "native_int", "native_real", "native_time")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_text = type_cell("value", LAKE_DATE_SHAPES + (ISO_TIMESTAMP_SHAPE,))
+    native = F.col("native_type").isNotNull()
+    typed = materialize(
+        distinct.join(names.select("dataset_name", "column_name", "column_index"), ["dataset_name", "column_name"]).select(
+            *COLUMN_KEY,
+            "value",
+            "n",
+            F.coalesce("native_type", by_text.cell_type).alias("cell_type"),
+            F.when(native, F.col("native_int")).otherwise(by_text.int_value).alias("int_value"),
+            F.when(native, F.col("native_real")).otherwise(by_text.real_value).alias("real_value"),
+            F.when(native, F.col("native_time")).otherwise(by_text.time_value).alias("time_value"),
+        )
+    )
+    per = names.join(P.column_summary(typed), COLUMN_KEY, "left").join(P.distinct_parsed_from(typed), COLUMN_KEY, "left")
+    per = per.fillna(0, ["non_empty", "distinct_parsed"])
+
+    def entry(cell_type: str, cells: str | None = None, low=None, high=None, mean=None, deviation=None, length=None, first=None, last=None) -> Column:
+        def of(name: str | None, kind: str) -> Column:
+            return (F.col(name) if name else F.lit(None)).cast(kind)
+
+        return F.struct(
+            F.lit(cell_type).alias("cell_type"),
+            (F.col(cells) if cells else F.col("row_count")).cast("bigint").alias("cells"),
+            of(low, "double").alias("min_number"),
+            of(high, "double").alias("max_number"),
+            of(mean, "double").alias("mean"),
+            of(deviation, "double").alias("std_dev"),
+            of(length, "double").alias("average_length"),
+            of(first, "timestamp_ntz").alias("min_time"),
+            of(last, "timestamp_ntz").alias("max_time"),
+        )
+
+    entries = F.array(
+        F.when(F.col("int_count") > 0, entry(INTEGER, "int_count", "int_min", "int_max", "int_mean", "int_std_dev")),
+        F.when(F.col("real_count") > 0, entry(REAL, "real_count", "real_min", "real_max", "real_mean", "real_std_dev")),
+        F.when(F.col("text_count") > 0, entry(TEXT, "text_count", length="text_average_length")),
+        F.when(F.col("time_count") > 0, entry(DATETIME, "time_count", first="time_min", last="time_max")),
+        F.when(F.col("non_empty") == 0, entry("Empty")),
+    )
+    most = F.max("distinct_parsed").over(Window.partitionBy("dataset_name"))
+    return per.select(
+        F.col("dataset_name").alias("table_name"),
+        "column_name",
+        F.col("non_empty").cast("bigint").alias("non_empty_cells"),
+        (F.col("row_count") - F.col("non_empty")).cast("bigint").alias("empty_cells"),
+        F.col("distinct_parsed").cast("bigint").alias("distinct_values"),
+        (F.col("distinct_parsed") == most).alias("is_key_candidate"),
+        F.explode(F.array_compact(entries)).alias("e"),
+    ).select(
+        "table_name", "column_name", "e.cell_type", "e.cells", "non_empty_cells", "empty_cells", "distinct_values", "is_key_candidate",
+        "e.min_number", "e.max_number", "e.mean", "e.std_dev", "e.average_length", "e.min_time", "e.max_time",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import REPORT_TYPE_ORDER
 from lakeprobe.operators import profiling as P
-from lakeprobe.operators.tables import profile_table
+from lakeprobe.operators.tables import profile_table, profile_typed_tables
 from lakeprobe.session import materialize
 from lakeprobe.sources.lake import (
     COLUMN_KEY,
@@ -180,3 +180,11 @@ def profile_orders_columns(spark: SparkSession, folder: str) -> DataFrame:
 def lake_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell type across the whole lake: files, columns and cells holding it."""
     return P.lake_type_summary(*read_lake(spark, folder))
+
+
+TYPED_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events", "nation", "region")
+
+
+def profile_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TYPED_TABLES) -> DataFrame:
+    """Profile typed tables of a folder: completeness, distinct values, cell types, statistics and key candidates."""
+    return profile_typed_tables({name: read_table(spark, folder, name) for name in names})

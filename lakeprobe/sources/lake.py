@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeprobe.functions.text import split_fields
 from lakeprobe.session import spread
 from lakeprobe.sources.tables import read_table
 
@@ -150,7 +151,7 @@ def lake_tables_from_files(
     """Build ``(lake_datasets, lake_rows)`` from a directory of delimited text files.
 
     Each file's first line is its header; the other lines are its rows, split
-    on ``sep`` with empty fields as NULL (fields are not unquoted).  Line
+    on ``sep`` outside double quotes, with empty fields as NULL.  Line
     numbers come from per-split line counts and offsets, so a large file is
     numbered by many tasks, never read whole into one.  Files that cannot be
     decompressed are skipped by the reader and listed with a NULL header.
@@ -178,7 +179,7 @@ def lake_tables_from_files(
     numbered = lines.join(offsets.select("path", "block_start", "first_seq", "offset"), ["path", "block_start"]).select(
         "path", "value", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no")
     )
-    split_line = F.split(F.col("value"), sep, -1)
+    split_line = split_fields("value", sep)
     headers = numbered.where(F.col("line_no") == 1).select("path", split_line.alias("header"))
     name = F.substring_index(F.col("path"), "/", -1)
     datasets = listing.join(headers, "path", "left").select(

@@ -7,8 +7,9 @@ pairs, so callers can take the semi form (matched values), the anti form
 * ``exact_pairs``      - a normalised value equals a term (equi-join).
 * ``token_pairs``      - some token of the value equals a term (explode, equi-join).
 * ``containing_pairs`` - a term occurs inside the value.  Blocked on q-grams:
-  each term is keyed by its first q characters and each value emits its
-  q-grams, so the join is an equi-join and a candidate is verified in place.
+  each term is keyed by its first q characters and each value emits the
+  places that start with a key, so the join is an equi-join and a candidate is
+  verified in place.
 * ``token_in_term_pairs`` - a token is a substring of some term.  Terms are
   expanded into all their substrings (terms are short), then equi-joined.
 * ``edit_pairs``       - the value is within k edits of a term.  With a small
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 # The largest lexicon broadcast to every task.
 MAX_BROADCAST_TERMS = 200_000
 _LONG = 1 << 30
+# Characters of a long text searched at once.
+PIECE = 1_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
@@ -89,23 +92,31 @@ def containing_pairs(probes: DataFrame, text: Column, lexicon: DataFrame, term_c
         F.length("term").alias("_tlen"),
         F.least(F.length("term"), F.lit(q)).alias("_klen"),
     ).withColumn("_key", F.col("term").substr(F.lit(1), F.col("_klen")))
-    keyed_b, _ = bounded_broadcast(keyed)
-    key_lengths = sorted(r[0] for r in keyed.select("_klen").distinct().collect())
-    base = probes.withColumn("_text", text)
-    def grams_of_length(kl: int) -> Column:
-        def gram(i: Column) -> Column:
-            return F.struct(i.alias("pos"), F.lit(kl).alias("klen"), F.col("_text").substr(i, F.lit(kl)).alias("gram"))
-
-        return F.when(
-            F.length("_text") >= kl, F.transform(F.sequence(F.lit(1), F.length("_text") - kl + 1), gram)
-        ).otherwise(F.array().cast("array<struct<pos:int,klen:int,gram:string>>"))
-
-    grams = F.flatten(F.array(*[grams_of_length(kl) for kl in key_lengths]))
-    exploded = base.select("*", F.explode(F.array_distinct(grams)).alias("_g"))
-    cand = exploded.join(
-        keyed_b, (F.col("_g.klen") == F.col("_klen")) & (F.col("_g.gram") == F.col("_key"))
-    ).where(F.col("_text").substr(F.col("_g.pos"), F.col("_tlen")) == F.col("term"))
-    return cand.drop("_text", "_g", "_tlen", "_klen", "_key").distinct()
+    keyed_b, small = bounded_broadcast(keyed)
+    lengths = keyed.groupBy("_klen").agg(F.max("_tlen").alias("longest"), *([F.collect_set("_key").alias("keys")] if small else [])).collect()
+    if not lengths:
+        return probes.withColumn("term", F.lit(None).cast("string")).where(F.lit(False))
+    longest = max(r["longest"] for r in lengths)
+
+    def starts(piece: Column) -> Column:
+        """What follows each place of a piece where a term may start, with the length of its key."""
+        found = []
+        for r in lengths:
+            kl = r["_klen"]
+            places = F.sequence(F.lit(1), F.least(F.length(piece) - kl + 1, F.lit(PIECE)))
+            if small:
+                places = F.filter(places, lambda i: piece.substr(i, F.lit(kl)).isin(r["keys"]))
+            rest = F.transform(places, lambda i: F.struct(F.lit(kl).alias("klen"), piece.substr(i, F.lit(longest)).alias("rest")))
+            found.append(F.when(F.length(piece) >= kl, rest).otherwise(F.array().cast("array<struct<klen:int,rest:string>>")))
+        return F.flatten(F.array(*found))
+
+    # Pieces overlap by the longest term, so that the work grows in proportion to the text.
+    offsets = F.sequence(F.lit(0), F.length(text), F.lit(PIECE))
+    pieces = F.transform(offsets, lambda o: text.substr(o + 1, F.lit(PIECE + longest)))
+    exploded = probes.select("*", F.explode(F.flatten(F.transform(pieces, starts))).alias("_g"))
+    is_key = (F.col("_g.klen") == F.col("_klen")) & (F.substring("_g.rest", F.lit(1), F.col("_g.klen")) == F.col("_key"))
+    cand = exploded.join(keyed_b, is_key).where(F.startswith("_g.rest", F.col("term")))
+    return cand.drop("_g", "_tlen", "_klen", "_key").distinct()
 
 
 def _deletion_variants(c: Column, k: int) -> Column:

@@ -110,3 +110,14 @@ def test_a_rewritten_lexicon_is_read_again(spark, tmp_path):
         spark.createDataFrame([(term,)], "term string").coalesce(1).write.mode("overwrite").parquet(path)
         got = M.edit_pairs(probes, "probe", spark.read.parquet(path), 0).collect()
         assert [(r.probe, r.distance) for r in got] == [(term, 0)]
+
+
+def test_terms_are_found_anywhere_in_long_texts(spark):
+    from lakeprobe.operators.matching import PIECE, containing_pairs
+
+    terms = ["needle in hay", "ab", "\u00e9t\u00e9", ""]
+    texts = ["x" * (PIECE - shift) + term + "y" * PIECE for shift in range(15) for term in terms] + ["", "needle in ha", "a", None]
+    lexicon, df = spark.createDataFrame([(t,) for t in terms], "term string"), spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = {(text, term) for text in texts for term in terms if term and text and term in text}
+    assert {tuple(r) for r in containing_pairs(df, F.col("text"), lexicon).collect()} == expected
+    assert containing_pairs(df, F.col("text"), lexicon.limit(0)).columns == ["text", "term"]

@@ -54,7 +54,12 @@ def completeness_from(values: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def column_completeness(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """Empty (NULL) and non-empty cell counts of every lake column."""
-    return completeness_from(lake_values(datasets, rows), lake_catalogue(datasets, rows))
+    filled = (
+        rows.select("dataset_name", F.posexplode("cells").alias("pos", "value"))
+        .groupBy("dataset_name", (F.col("pos") + 1).alias("column_index"))
+        .agg(F.count("value").alias("n"))
+    )
+    return completeness_from(filled, lake_catalogue(datasets, rows))
 
 
 def cell_type_counts_from(typed: DataFrame) -> DataFrame:

@@ -58,3 +58,8 @@ def test_lexicon_side_is_broadcast_after_its_size_check(spark, sf001):
     strings = spark.read.parquet(f"{sf001}/service_requests.parquet").select(F.col("city").alias("value")).distinct()
     text = plan_text(D.matched_strings(strings, D.detector("city"), Lexicons.from_folder(spark, sf001)))
     assert "BroadcastExchange" in text
+
+
+def test_completeness_shuffles_no_values(spark, sf001):
+    text = plan_text(lake_profiling.column_completeness(spark, sf001))
+    assert "hashpartitioning" in text and not any("value#" in line for line in text.splitlines() if "hashpartitioning" in line)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming state or write result tables put
-    them under this folder, which on a cluster must be shared storage.  The
-    setting is required: the library never falls back to a machine-local
-    temporary folder.
+    them under this folder, which on a cluster must be shared storage and has
+    to be set.  A local session without the setting gets a temporary folder,
+    so its jobs do not resume in the next session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeprobe-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs that write state or reports"

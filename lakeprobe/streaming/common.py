@@ -20,13 +20,13 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     """Stream the parquet files of one table in ``folder``.
 
     The table is ``<name>.parquet`` plus any later arrivals named
-    ``<name>*.parquet`` (for example ``<name>-0001.parquet``); each file is
-    read once, in order of arrival.
+    ``<name>-*.parquet`` (for example ``<name>-0001.parquet``), each one file
+    or a folder of part files; every file is read once, in order of arrival.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def run_to_table(spark: SparkSession, aggregated: DataFrame, out: str, query_name: str, schema: T.StructType) -> DataFrame:

@@ -1,9 +1,9 @@
 """Profile lake files as their rows arrive.
 
-``lake_rows`` is a stream; ``lake_datasets`` is a static lookup joined to it
-(a stream-static join), so each arriving row is split into its header's
-cells, typed, and counted into per-column, per-type state.  NULL cells count
-as type 'Empty'.
+``lake_rows`` is a stream: each arriving row is counted, and its cells are
+typed and counted by position.  ``lake_datasets`` is only looked up when the
+counts are read, so rows may arrive before their file's header.  A column's
+'Empty' cells are the rows of its file less its other cells.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lakeprobe.functions.celltypes import type_cell
 from lakeprobe.session import job_folder
-from lakeprobe.sources.lake import readable_datasets
+from lakeprobe.sources.lake import COLUMN_KEY, lake_columns
 from lakeprobe.sources.tables import read_table
 from lakeprobe.streaming.common import run_to_table, table_stream
 
@@ -38,19 +38,28 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def column_type_counts_stream(rows: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Streaming counts of cells per lake column and cell type, 'Empty' included."""
-    widths = readable_datasets(datasets).select("dataset_name", F.size("header").alias("width")).where(F.col("width") > 0)
-    cells = rows.join(widths, "dataset_name").select(
-        "dataset_name",
-        F.posexplode(F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.get(F.col("cells"), i - 1))).alias("pos", "value"),
+def column_type_counts_stream(rows: DataFrame) -> DataFrame:
+    """Streaming counts of non-empty cells per file, position and cell type; position 0 counts the file's rows."""
+    cells = F.concat(F.array(F.lit("")), F.coalesce("cells", F.array().cast("array<string>")))
+    return (
+        rows.select("dataset_name", F.posexplode(cells).alias("column_index", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("dataset_name", "column_index", F.when(F.col("column_index") > 0, type_cell("value").cell_type).alias("cell_type"))
+        .agg(F.count(F.lit(1)).alias("cells"))
     )
-    typed = cells.select(
-        "dataset_name",
-        (F.col("pos") + 1).cast("int").alias("column_index"),
-        F.coalesce(type_cell(F.col("value")).cell_type, F.lit(EMPTY)).alias("cell_type"),
+
+
+def under_headers(counts: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Counts of the columns that the headers name, 'Empty' cells included."""
+    columns = lake_columns(datasets).select(*COLUMN_KEY)
+    filled = counts.where(F.col("column_index") > 0).join(columns, COLUMN_KEY).select(*COLUMN_KEY, "cell_type", "cells")
+    row_counts = counts.where(F.col("column_index") == 0).select("dataset_name", F.col("cells").alias("row_count"))
+    empty = (
+        columns.join(row_counts, "dataset_name")
+        .join(filled.groupBy(*COLUMN_KEY).agg(F.sum("cells").alias("filled")), COLUMN_KEY, "left")
+        .select(*COLUMN_KEY, F.lit(EMPTY).alias("cell_type"), (F.col("row_count") - F.coalesce("filled", F.lit(0))).alias("cells"))
     )
-    return typed.groupBy("dataset_name", "column_index", "cell_type").agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
+    return filled.unionByName(empty.where(F.col("cells") > 0))
 
 
 def stream_profile_new_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,4 +71,5 @@ def stream_profile_new_files(spark: SparkSession, folder: str) -> DataFrame:
     rows = table_stream(spark, folder, "lake_rows", LAKE_ROWS_SCHEMA, files_per_trigger=1000)
     datasets = read_table(spark, folder, "lake_datasets")
     out = job_folder(spark, "stream_profile_new_files", folder)
-    return run_to_table(spark, column_type_counts_stream(rows, datasets), out, "lake_profile_stream", RESULT_SCHEMA)
+    counts = run_to_table(spark, column_type_counts_stream(rows), out, "lake_profile_stream", RESULT_SCHEMA)
+    return under_headers(counts, datasets)

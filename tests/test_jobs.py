@@ -246,3 +246,19 @@ def test_both_detector_presets_agree_with_the_label_job(spark, sf001):
     assert {tuple(r[:2]): (r["label"], r["matched"]) for r in rows} == first
     assert all(r["changed"] == (r["label"] != r["other_label"]) for r in rows)
     assert any(r["matched"] != r["other_matched"] for r in rows)
+
+
+def test_stream_reads_folders_of_part_files_and_late_headers(spark):
+    import tempfile
+
+    from tests.helpers import make_lake
+
+    folder = tempfile.mkdtemp(prefix="late-headers-")
+    datasets, rows = make_lake(spark, {"a": (["x", "y"], [["1", None, "beyond"], [], ["b", "2"]]), "b": (["z"], [[None]]), "c": (None, [])})
+    rows.repartition(3).write.parquet(f"{folder}/lake_rows.parquet")
+    datasets.where("dataset_name = 'c'").write.parquet(f"{folder}/lake_datasets.parquet")
+    assert stream_profile_new_files(spark, folder).count() == 0
+    datasets.where("dataset_name != 'c'").write.mode("append").parquet(f"{folder}/lake_datasets.parquet")
+    assert {tuple(r) for r in stream_profile_new_files(spark, folder).collect()} == {
+        ("a", 1, "Integer", 1), ("a", 1, "Text", 1), ("a", 1, "Empty", 1), ("a", 2, "Integer", 1), ("a", 2, "Empty", 2), ("b", 1, "Empty", 1),
+    }

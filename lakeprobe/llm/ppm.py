@@ -1,19 +1,20 @@
-"""Language-model scores by prediction by partial matching over the bytes of words.
+"""Language-model scores by prediction by partial matching over the bytes of texts.
 
-A text is a sequence of words and one end mark.  The model predicts each byte of a word, and the space after it, from up to five
-bytes before it in the same word.  It is a trie of byte contexts with counts from all training texts.  Where a context has
+A text is its words, each followed by a space, and one end mark.  The model predicts each byte from the five bytes before it, across
+words; end marks stand before the first one.  It is a trie of byte contexts with counts from all training texts.  Where a context has
 never been followed by the byte, the model pays for an escape, as likely as the context has different successors, and tries the
 next shorter context without the bytes that the longer one has ruled out.
 
-A corpus has too many different words for one machine.  They are counted by a shuffle, and the trie is built from those
-counts.  The most frequent words, a bounded number that makes up most of any text, are broadcast with their counts and code
-lengths; the other words of each text are joined to their counts.
+A corpus has too many different words and contexts for one machine.  They are counted by a shuffle.  What the model pays for a byte
+depends only on contexts that end alike, so successors are dealt by the last bytes of their context, and each task builds its part of the
+trie.  The most frequent words and successors, a bounded number that makes up most of any text, are broadcast with their counts and
+costs; the others are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -21,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprobe.llm.common import written
+from lakeprobe.llm.common import CHUNK_BYTES, written
 
 ORDER = 5
-#: The most frequent words and context successors that are broadcast, at most; rarer successors only lose their place in the trie.
+#: Contexts up to this length are known to every task that builds a part of the trie: at most 2**24 successors.
+SHARED_ORDER = 2
+#: The most frequent words and context successors that are broadcast, at most; rarer ones are joined.
 COMMON_WORDS, SUCCESSORS = 200_000, 2_000_000
 END = b"\n"  # no word holds white space, so this can stand for the end of a text
-_COUNTED_WORDS = 300_000
+_COUNTED_WORDS, _COUNTED_GRAMS, _TRIE_GRAMS = 300_000, 3_000_000, 500_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -61,43 +64,86 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.log2("count") >= float(power))
 
 
-def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte to predict: (word, context, length of the context, byte); a context starts with the space before its word."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    spaces = np.flatnonzero(data == 32)
-    at = np.arange(1, len(data))
-    word = np.searchsorted(spaces, at) - 1
-    keep = data[:-1] != END[0]  # nothing follows the end mark
-    at, word = at[keep], word[keep]
-    length = np.minimum(at - spaces[word], ORDER)
-    context = np.ones(len(at), np.int64)
-    for back in range(ORDER, 0, -1):
-        context = np.where(length >= back, context << 8 | data[at - np.minimum(back, at)], context)
-    return word, context, length, data[at]
+def grams_of(texts: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte to predict, as arrays of (place of the text, gram): a gram is a 1 bit, the ORDER bytes before, and the byte."""
+    pieces, rows, size = [], [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        gram = np.ones(len(data) - ORDER, np.int64)
+        for at in range(ORDER + 1):
+            gram <<= 8
+            gram |= data[at : len(gram) + at]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        keep = np.ones(len(gram), bool)
+        keep[(np.cumsum(lengths)[:-1, None] + np.arange(-ORDER, 0)).ravel()] = False  # the first bytes of a piece are context only
+        return np.repeat(rows, lengths - ORDER), gram[keep]
+
+    for row, words in enumerate(texts):
+        text = END * ORDER + b" ".join(words)
+        for start in range(0, len(text) - ORDER, CHUNK_BYTES):
+            pieces.append(text[start : start + CHUNK_BYTES + ORDER])
+            rows.append(row)
+            size += len(pieces[-1])
+            if size >= CHUNK_BYTES:
+                yield joined()
+                pieces, rows, size = [], [], 0
+    if pieces:
+        yield joined()
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys, sorted, and the sums of their counts, or how often they occur."""
+    if counts is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys))) if counts is None else np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, learned, count): how often training texts and all texts hold each gram, summed up within the task."""
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        return _summed(*(np.concatenate(x) for x in zip(*parts)))
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(counts * (keys & 1)), pa.array(counts)], ["gram", "learned", "count"])
+
+    parts, size = [], 0
     for batch in batches:
-        for start in range(0, batch.num_rows, 100_000):
-            rows = batch.slice(start, 100_000)
-            word, context, _, byte = _symbols(rows.column(0).to_pylist())
-            grams, where = np.unique(context << 8 | byte, return_inverse=True)
-            counts = np.bincount(where, np.asarray(rows.column(1))[word]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "count"])
+        learned = np.asarray(batch.column(0).cast(pa.int8())).astype(np.int64)
+        for row, gram in grams_of(words_of(t.as_py() or "") for t in batch.column(1)):
+            parts.append(_summed(gram << 1 | learned[row]))
+            size += len(parts[-1][0])
+            if size > _COUNTED_GRAMS:
+                parts = [summed()]
+                size = len(parts[0][0])
+                if size > _COUNTED_GRAMS // 2:
+                    yield rows(*parts[0])
+                    parts, size = [], 0
+    if parts:
+        yield rows(*summed())
 
 
 class Trie:
     """Context successors and what the model pays for them and for escapes, in sorted arrays; logarithms to base 10."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` are longest contexts, each with a leading 1 bit, followed by the byte after them."""
-        levels, carried, carried_counts = [], np.empty(0, np.int64), np.empty(0)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray] | None = None):
+        """``grams`` are contexts of ORDER bytes, each with a leading 1 bit, followed by the byte after them.
+
+        With ``shared``, the grams and counts of all contexts of SHARED_ORDER bytes, ``grams`` can be a part of the model: all those whose
+        contexts end in the same SHARED_ORDER + 1 bytes, for any number of such endings.
+        """
+        levels = []
         for length in range(ORDER, -1, -1):
-            own = grams >> 8 * (length + 1) == 1
-            level, where = np.unique(np.concatenate([grams[own], carried]), return_inverse=True)
-            level_counts = np.bincount(where, np.concatenate([counts[own], carried_counts]), len(level))
+            if shared and length == SHARED_ORDER:
+                grams, counts = shared
+            level, level_counts = _summed(grams, counts)
             levels.append((level, level_counts))
-            carried, carried_counts = level & (1 << 8 * length) - 1 | 1 << 8 * length, level_counts
+            grams, counts = level & (1 << 8 * length) - 1 | 1 << 8 * length, level_counts
         self.grams = np.concatenate([g for g, _ in reversed(levels)])  # shorter contexts have smaller numbers
         count = np.concatenate([c for _, c in reversed(levels)])
         self.contexts, of = np.unique(self.grams >> 8, return_inverse=True)
@@ -129,25 +175,79 @@ class Trie:
         at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
         return np.where(table[at] == keys, at, -1)
 
-    def scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word, its space or the end mark included."""
-        if not words:
-            return np.empty(0)
-        word, context, length, byte = _symbols(words)
-        out = np.zeros(len(word))
-        todo, last = np.arange(len(word)), np.full(len(word), -1)
-        while len(todo):
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each gram's last byte after the others."""
+        context, byte = grams >> 8, grams & 255
+        out = np.zeros(len(grams))
+        todo, last = np.arange(len(grams)), np.full(len(grams), -1)
+        for length in range(ORDER, -1, -1):
             here, node = self._find(self.grams, context << 8 | byte), self._find(self.contexts, context)
             hit, fresh = here >= 0, last < 0
             out[todo[hit]] += self.log_count[here[hit]] - np.where(fresh, self.first[node] if len(self.first) else 0, self.then[last] if len(self.then) else 0)[hit]
             miss = ~hit & (node >= 0)
             out[todo[miss]] += np.where(fresh[miss], self.first_escape[node[miss]], self.then_escape[last[miss]])
             last = np.where(miss, node, last)
-            out[todo[~hit & (length == 0)]] += self.unseen
-            go = ~hit & (length > 0)
-            context = self._shorten(context, length)[go]
-            todo, last, byte, length = todo[go], last[go], byte[go], length[go] - 1
-        return np.bincount(word, out, len(words))
+            if length == 0:
+                out[todo[~hit]] += self.unseen
+            context = self._shorten(context, np.int64(length))[~hit]
+            todo, last, byte = todo[~hit], last[~hit], byte[~hit]
+        return out
+
+
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """(gram, count, cost) for rows of (gram, learned, count): what the model learned from all of them pays for each."""
+    short = (1 << 8 * (SHARED_ORDER + 1)) - 1
+    shared = grams.where("learned > 0").groupBy((F.col("gram").bitwiseAND(short) + (short + 1)).alias("gram")).agg(F.sum("learned").alias("learned")).toArrow()
+    shared = grams.sparkSession.sparkContext.broadcast(tuple(np.asarray(shared[c].combine_chunks()) for c in ("gram", "learned")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def priced(ending: np.ndarray, gram: np.ndarray, learned: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+            known = learned > 0
+            costs = Trie(gram[known], learned[known], shared.value).costs(gram)
+            return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(count), pa.array(costs)], ["gram", "count", "cost"])
+
+        parts, size = [], 0
+        for batch in batches:
+            parts.append([np.asarray(c) for c in batch.columns])
+            size += batch.num_rows
+            if size > _TRIE_GRAMS:
+                rows = [np.concatenate(c) for c in zip(*parts)]
+                cut = int(np.searchsorted(rows[0], rows[0][-1]))  # the last ending may go on in the next batch
+                if cut:
+                    yield priced(*(r[:cut] for r in rows))
+                parts, size = [[r[cut:] for r in rows]], len(rows[0]) - cut
+        if size:
+            yield priced(*(np.concatenate(c) for c in zip(*parts)))
+
+    ending = F.shiftright("gram", 8).bitwiseAND(short).alias("ending")
+    dealt = grams.select(ending, "gram", "learned", "count").repartition("ending").sortWithinPartitions("ending")
+    return dealt.mapInArrow(run, "gram long, count long, cost double")
+
+
+class _Costs:
+    """Costs by gram in a hash table, for many grams at once."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self.shift = np.uint64(63 - max(len(grams), 1).bit_length())
+        slot = self._slot(grams)
+        order = np.argsort(slot)
+        place = np.maximum.accumulate(slot[order] - np.arange(len(order))) + np.arange(len(order))  # the next free one
+        self.grams = np.zeros(max(1 << 64 - int(self.shift), place[-1] + 1 if len(place) else 0) + 1, np.int64)
+        self.costs = np.zeros(len(self.grams))
+        self.grams[place], self.costs[place] = grams[order], costs[order]
+
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(cost of each gram or 0, places of the grams that are not in the table)."""
+        at = self._slot(grams)
+        todo = np.flatnonzero(self.grams[at] != grams)
+        while len(todo):
+            todo = todo[self.grams[at[todo]] != 0]
+            at[todo] += 1
+            todo = todo[self.grams[at[todo]] != grams[todo]]
+        return self.costs[at], np.flatnonzero(self.grams[at] == 0)
 
 
 def score(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -162,49 +262,66 @@ def score(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_co
     counts = docs.where(learned).select(text_column).mapInArrow(_count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = written(counts, "word-counts")
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    grams = written(counts.mapInArrow(_successors, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count")), "successors")
-    grams = most_frequent(grams, SUCCESSORS).toArrow()
-    trie = Trie(*(np.asarray(grams[c].combine_chunks()) for c in ("gram", "count")))
+    texts = docs.select(learned.alias("learned"), F.col(text_column).alias("text"))
+    grams = texts.mapInArrow(_successors, "gram long, learned long, count long").groupBy("gram").agg(F.sum("learned").alias("learned"), F.sum("count").alias("count"))
+    grams = written(gram_costs(written(grams, "successors")), "successor-costs")
+    common_grams = most_frequent(grams, SUCCESSORS).select("gram", "cost").toArrow()
     common = most_frequent(counts, COMMON_WORDS).toArrow()
-    common_words = common["word"].to_pylist()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (common_words, np.log10(np.append(np.asarray(common["count"].combine_chunks()), 0) + 1), np.append(trie.scores(common_words), 0), trie)
+        (
+            common["word"].to_pylist(),
+            np.log10(np.append(np.asarray(common["count"].combine_chunks()), 0) + 1),
+            _Costs(*(np.asarray(common_grams[c].combine_chunks()) for c in ("gram", "cost"))),
+        )
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log_count, code, trie = shared.value
+        known, log_count, costs = shared.value
         place = dict(zip(known, range(len(known))))
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 rows = batch.slice(start, 512)
                 out, rare, ends = [], [], [0]
-                for text in rows.column(2):
-                    words = words_of(text.as_py() or "")
-                    at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                    unknown = np.flatnonzero(at < 0)
-                    rare += [words[i] for i in unknown.tolist()]
-                    ends.append(len(rare))
-                    out.append((len(words), len(words) - len(unknown), log_count[at].sum(), code[at].sum()))
-                tokens, met, logs, codes = (np.array(c) for c in zip(*out))
-                different = list(set(rare))
-                costs = dict(zip(different, trie.scores(different).tolist()))
-                sums = np.concatenate([[0], np.cumsum(np.fromiter(map(costs.__getitem__, rare), float, len(rare)))])
+
+                def texts() -> Iterator[list[bytes]]:
+                    for text in rows.column(2):
+                        words = words_of(text.as_py() or "")
+                        at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                        unknown = np.flatnonzero(at < 0)
+                        rare.extend(words[i] for i in unknown.tolist())
+                        ends.append(len(rare))
+                        out.append((len(words), len(words) - len(unknown), log_count[at].sum()))
+                        yield words
+
+                score, rare_grams, gram_rows = np.zeros(rows.num_rows), [], []
+                for row, gram in grams_of(texts()):
+                    cost, missing = costs.find(gram)
+                    score += np.bincount(row, cost, rows.num_rows)
+                    rare_grams.append(gram[missing])
+                    gram_rows.append(row[missing])
+                gram_ends = np.searchsorted(np.concatenate(gram_rows), np.arange(rows.num_rows + 1))
+                tokens, met, logs = (np.array(c) for c in zip(*out))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(tokens), pa.array(met), pa.array(logs), pa.array(codes + np.diff(sums[ends])), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary()))],
-                    ["id", "learned", "n_tokens", "met", "logs", "score", "rare"],
+                    [
+                        *(rows.column(0), rows.column(1), pa.array(tokens), pa.array(met), pa.array(logs), pa.array(score)),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary())),
+                        pa.ListArray.from_arrays(pa.array(gram_ends, pa.int32()), pa.array(np.concatenate(rare_grams))),
+                    ],
+                    ["id", "learned", "n_tokens", "met", "logs", "score", "rare", "rare_grams"],
                 )
 
     rows = docs.select(F.col(id_column).alias("id"), learned.alias("learned"), F.col(text_column).alias("text"))
-    rows = rows.mapInArrow(run, f"id {id_type}, learned boolean, n_tokens long, met long, logs double, score double, rare array<binary>")
+    rows = rows.mapInArrow(run, f"id {id_type}, learned boolean, n_tokens long, met long, logs double, score double, rare array<binary>, rare_grams array<long>")
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("rare_met"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    rare_costs = rows.select("row", F.explode("rare_grams").alias("gram")).join(grams, "gram").groupBy("row").agg(F.sum("cost").alias("rare_score"))
     divisor = float(np.log10(totals["tokens"] + totals["words"] + 1))
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.drop("rare", "rare_grams").join(rare, "row", "left").join(rare_costs, "row", "left").select(
         "id",
         "learned",
         "n_tokens",
         (F.col("met") + F.coalesce("rare_met", F.lit(0))).alias("n_known"),
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * divisor).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -13,51 +13,72 @@ from pyspark.sql import functions as F
 from lakeprobe.llm import ppm
 
 
-def _trie(words):
-    counts = Counter()
-    _, context, _, byte = ppm._symbols(words)
-    counts.update((context << 8 | byte).tolist())
-    return ppm.Trie(np.array(list(counts)), np.array(list(counts.values())))
+def _grams(texts):
+    return np.concatenate([gram for _, gram in ppm.grams_of(texts)])
 
 
-def test_probabilities_of_all_successors_add_up_to_one():
-    trie = _trie([b"the", b"then", b"that", b"hat", ppm.END, b"\xc3\xa9t\xc3\xa9"])
-    for start in (b"", b"t", b"th", b"xth", b"zz", b"hath"):
-        _, context, length, byte = (a.copy() for a in ppm._symbols([start + b"a"]))
-        total = 0.0
-        for byte[len(start)] in range(256):
-            total += 10 ** _one(trie, context, length, byte, len(start))
-        assert total == pytest.approx(1), start
+def _trie(texts):
+    return ppm.Trie(*np.unique(_grams(texts), return_counts=True))
 
 
-def _one(trie, context, length, symbol, at):
-    """The cost of one byte, by the rules of the method, step by step."""
-    c, n, s = int(context[at]), int(length[at]), int(symbol[at])
+def _table(texts):
+    """What follows each context of up to ORDER bytes, counted one by one."""
     table = {}
-    for gram, log in zip(trie.grams.tolist(), trie.log_count.tolist()):
-        table.setdefault(gram >> 8, {})[gram & 255] = round(10**log)
+    for words in texts:
+        text = ppm.END * ppm.ORDER + b" ".join(words)
+        for at in range(ppm.ORDER, len(text)):
+            for n in range(ppm.ORDER + 1):
+                table.setdefault(text[at - n : at], Counter())[text[at]] += 1
+    return table
+
+
+def _one(table, context, symbol):
+    """The cost of one byte, by the rules of the method, step by step."""
     cost, excluded = 0.0, set()
     while True:
-        seen = {b: k for b, k in table.get(c, {}).items() if b not in excluded}
+        seen = {b: k for b, k in table.get(context, {}).items() if b not in excluded}
         whole = sum(seen.values()) + len(seen)
-        if s in seen:
-            return cost + math.log10(seen[s] / whole)
+        if symbol in seen:
+            return cost + math.log10(seen[symbol] / whole)
         if seen:
             cost += math.log10(len(seen) / whole)
-        excluded |= set(table.get(c, {}))
-        if n == 0:
+        excluded |= set(table.get(context, {}))
+        if not context:
             return cost - math.log10(256 - len(excluded))
-        n -= 1
-        c = c & (1 << 8 * n) - 1 | 1 << 8 * n
+        context = context[1:]
+
+
+def _slow(table, words):
+    text = ppm.END * ppm.ORDER + b" ".join(words)
+    return sum(_one(table, text[at - ppm.ORDER : at], text[at]) for at in range(ppm.ORDER, len(text)))
+
+
+def test_probabilities_of_all_successors_add_up_to_one():
+    trie = _trie([ppm.words_of(t) for t in ("the then that", "hat", "", "été the")])
+    for context in (b"\n\n\n\n\n", b"\n\n\n\nt", b" then", b"e tha", b"xxxth", b"zzzzz"):
+        grams = (1 << 40 | int.from_bytes(context, "big")) << 8 | np.arange(256)
+        assert (10 ** trie.costs(grams)).sum() == pytest.approx(1), context
 
 
 def test_trie_scores_follow_the_method():
     rng = random.Random(4)
-    words = ["".join(rng.choice("abcdé") for _ in range(rng.randrange(1, 9))).encode() for _ in range(300)] + [ppm.END] * 9
-    trie = _trie(words)
-    for w in [*words[:60], b"zebra", b"abz", b"\xff", ppm.END]:
-        _, context, length, symbol = ppm._symbols([w])
-        assert trie.scores([w])[0] == pytest.approx(sum(_one(trie, context, length, symbol, i) for i in range(len(symbol))))
+    texts = [[*("".join(rng.choice("abcdé") for _ in range(rng.randrange(1, 9))).encode() for _ in range(30)), ppm.END] for _ in range(12)]
+    trie, table = _trie(texts), _table(texts)
+    for words in [*texts[:4], [b"zebra", b"abz", b"\xff", ppm.END], [ppm.END]]:
+        assert trie.costs(_grams([words])).sum() == pytest.approx(_slow(table, words))
+
+
+def test_long_texts_are_cut_without_loss(monkeypatch):
+    texts = [ppm.words_of(t) for t in ("one two three four", "", "five")]
+    whole = _grams(texts).tolist()
+    monkeypatch.setattr(ppm, "CHUNK_BYTES", 4)
+    assert _grams(texts).tolist() == whole and len(whole) == 20 + 1 + 6
+
+
+def test_order_of_words_matters(spark):
+    docs = spark.createDataFrame([(i, "red cat sat down") for i in range(20)] + [(20, "down sat cat red")], "doc_id long, text string")
+    scores = {r.id: r.score for r in ppm.score(docs, F.col("doc_id") < 19).collect()}
+    assert scores[19] > scores[20] + 1
 
 
 @pytest.mark.parametrize("common", [3, 10_000])
@@ -77,14 +98,9 @@ def test_scores(spark, monkeypatch, common):
         r = got[i]
         assert (r.learned, r.n_tokens, r.n_known, r.train_tokens) == (i % 7 != 2, len(ws), sum(w in counts for w in ws), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + different + 1)) for w in ws))
-    grams = Counter()
-    for w, n in counts.items():
-        _, context, _, byte = ppm._symbols([w])
-        for g in (context << 8 | byte).tolist():
-            grams[g] += n
-    trie = ppm.Trie(np.array(list(grams)), np.array(list(grams.values())))
+    table = _table([ws for i, ws in tokens.items() if i % 7 != 2])
     for i, ws in tokens.items():
-        assert got[i].score == pytest.approx(trie.scores(ws).sum())
+        assert got[i].score == pytest.approx(_slow(table, ws))
 
 
 def test_nothing_to_learn_from(spark):

@@ -83,7 +83,10 @@ def test_order_of_words_matters(spark):
 
 @pytest.mark.parametrize("common", [3, 10_000])
 def test_scores(spark, monkeypatch, common):
+    """Scores do not depend on how many words and successors are broadcast."""
     monkeypatch.setattr(ppm, "COMMON_WORDS", common)
+    monkeypatch.setattr(ppm, "SUCCESSORS", common)
+    monkeypatch.setattr(ppm, "_TRIE_GRAMS", common)
     rng = random.Random(6)
     vocabulary = ["".join(rng.choice("aeinorst") for _ in range(rng.randrange(2, 8))) for _ in range(200)]
     texts = [" ".join(rng.choices(vocabulary, range(200, 0, -1), k=rng.randrange(80))) for _ in range(120)]

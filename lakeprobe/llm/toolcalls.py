@@ -70,45 +70,54 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     ``calls`` has (conv_id, call_id, turn, name, arguments), ``results`` (conv_id, call_id, turn, content), and ``schemas`` (name,
     parameters); other columns do not matter.  ``turn`` is that of the call, ``part`` is 0 for a call and 1 for a result.
     ``status`` is ``linked``, ``no result``, ``no call`` (such a result keeps its own turn), or ``circle`` for calls that need each other, which have
-    a NULL level.  Of repeated calls, results or schemas with one identifier, the one with the lowest turn (then the lowest text) counts.
-    Rows without an identifier link to nothing and are kept.
+    a NULL level.  Of several calls or results with one identifier, the one with the lowest turn (then the lowest text) is linked; the others
+    are ``repeated``, with their own turn and a NULL level.  Of schemas with one name, the lowest text counts.  Rows without an identifier
+    link to nothing and are kept.
     """
     first = lambda df, key, *rest: df.groupBy(*key).agg(F.min(F.struct(*rest)).alias("one")).select(*key, "one.*")
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    loose_calls = calls.where(~named).select(*KEY, "turn", "name", "arguments")
-    loose_results = results.where(~named).select(*KEY, "turn", "content")
-    calls = checkpointed(first(calls.where(named), KEY, "turn", "name", "arguments"))
-    results = checkpointed(first(results.where(named), KEY, F.col("turn").alias("result_turn"), "content"))
+    every_call = checkpointed(calls.select(*KEY, "turn", "name", "arguments", F.monotonically_increasing_id().alias("row")))
+    every_result = checkpointed(results.select(*KEY, F.col("turn").alias("result_turn"), "content", F.monotonically_increasing_id().alias("row")))
+    calls = checkpointed(first(every_call.where(named), KEY, F.col("turn").isNull().alias("late"), "turn", "name", "arguments", "row").drop("late"))
+    results = checkpointed(first(every_result.where(named), KEY, F.col("result_turn").isNull().alias("late"), "result_turn", "content", "row").drop("late"))
+    # these link to nothing, so however many share an identifier, they are never gathered by it
+    other_calls = every_call.join(calls.select("row"), "row", "left_anti").withColumn("repeated", named)
+    other_results = every_result.join(results.select("row"), "row", "left_anti").withColumn("repeated", named)
     placed, circles = _levels(calls)
     schemas = first(schemas.where("name is not null"), ["name"], "parameters")
     linked = (
         calls.join(results.select(*KEY, F.lit(True).alias("answered")), KEY, "left")
-        .unionByName(loose_calls.withColumn("answered", F.lit(None).cast("boolean")))
         .join(placed, KEY, "left")
         .join(circles.withColumn("circle", F.lit(True)), KEY, "left")
+        .unionByName(other_calls, allowMissingColumns=True)
         .join(schemas, "name", "left")
     )
     call = F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("call").alias("type"))
-    level = F.when(F.col("circle").isNull(), F.coalesce("level", F.lit(0)))
+    level = F.when(F.col("circle").isNull() & ~F.coalesce("repeated", F.lit(False)), F.coalesce("level", F.lit(0)))
     call_rows = linked.select(
         "conv_id",
         level.alias("level"),
         "turn",
         "call_id",
         F.lit(0).alias("part"),
-        F.when(F.col("circle"), "circle").when(F.col("answered"), "linked").otherwise("no result").alias("status"),
+        F.when(F.col("repeated"), "repeated").when(F.col("circle"), "circle").when(F.col("answered"), "linked").otherwise("no result").alias("status"),
         argument_errors(F.col("arguments"), F.col("parameters")).alias("errors"),
         F.to_json(call).alias("json"),
     )
     result = F.struct("content", F.col("call_id").alias("id"), F.lit("result").alias("type"))
-    answered = results.join(calls.select(*KEY, "turn"), KEY, "left").unionByName(loose_results.withColumnRenamed("turn", "result_turn").withColumn("turn", F.lit(None).cast("long")))
-    result_rows = answered.join(placed, KEY, "left").join(circles.withColumn("circle", F.lit(True)), KEY, "left").select(
+    answered = (
+        results.join(calls.select(*KEY, "turn", F.lit(True).alias("called")), KEY, "left")
+        .join(placed, KEY, "left")
+        .join(circles.withColumn("circle", F.lit(True)), KEY, "left")
+        .unionByName(other_results, allowMissingColumns=True)
+    )
+    result_rows = answered.select(
         "conv_id",
         level.alias("level"),
         F.coalesce("turn", "result_turn").alias("turn"),
         "call_id",
         F.lit(1).alias("part"),
-        F.when(F.col("circle"), "circle").when(F.col("turn").isNotNull(), "linked").otherwise("no call").alias("status"),
+        F.when(F.col("repeated"), "repeated").when(F.col("circle"), "circle").when(F.col("called"), "linked").otherwise("no call").alias("status"),
         F.array().cast("array<string>").alias("errors"),
         F.to_json(result).alias("json"),
     )

@@ -27,8 +27,8 @@ def test_links_levels_errors_and_json(spark):
     ]
     results = [(1, "a", 0, "found"), (1, "c", 9, None), (1, "x", 7, "lost"), (3, "a", 1, "late"), (3, "a", 1, "late"), (None, "a", 1, "?")]
     got = toolcalls.link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), spark.createDataFrame([("search", SEARCH), (None, None)], "name string, parameters string")).collect()
-    rows = {(r.conv_id, r.call_id, r.part): r for r in got}
-    assert len(got) == len(rows) == 15
+    rows = {(r.conv_id, r.call_id, r.part): r for r in got if r.status != "repeated"}
+    assert len(got) == len(calls) + len(results) and len(rows) == 15
     assert {k[1]: r.level for k, r in rows.items() if k[0] == 1 and k[2] == 0} == {"a": 0, "b": 1, "c": 2, "d": 0, "e": 0, "f": 0}
     assert {k[1]: r.errors for k, r in rows.items() if k[0] == 1 and k[2] == 0} == {
         "a": [], "b": [], "c": [], "d": ["missing q", "type of n"], "e": ["unknown tool"], "f": ["arguments are no JSON object"],
@@ -41,6 +41,19 @@ def test_links_levels_errors_and_json(spark):
     }
 
 
+def test_repeated_identifiers_keep_their_rows(spark):
+    calls = [(1, "a", 5, "search", '{"q": "again"}', ""), (1, "a", 2, "search", '{"q": "first"}', ""), (1, "a", None, "search", "{}", ""), (1, "b", None, "search", '{"q": "x"}', "")]
+    results = [(1, "a", 3, "part one"), (1, "a", 4, "part two"), (1, "b", None, "found")]
+    got = toolcalls.link_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), spark.createDataFrame([("search", SEARCH)], "name string, parameters string")).collect()
+    assert sorted(((r.call_id, r.part, r.turn, r.level, r.status, r.errors) for r in got), key=str) == sorted(
+        [
+            ("a", 0, 2, 0, "linked", []), ("a", 0, 5, None, "repeated", []), ("a", 0, None, None, "repeated", ["missing q"]), ("b", 0, None, 0, "linked", []),
+            ("a", 1, 2, 0, "linked", []), ("a", 1, 4, None, "repeated", []), ("b", 1, None, 0, "linked", []),
+        ],
+        key=str,
+    )
+
+
 def test_empty(spark):
     calls, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert toolcalls.link_calls(calls, results, spark.createDataFrame([], "name string, parameters string")).count() == 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprobe.llm import decontamination, mixing, pii, ppm, quality, records, simhash, topk, toxicity
+from lakeprobe.llm import decontamination, filter_audit, manifest, mixing, pii, ppm, quality, records, simhash, topk, toxicity
 from lakeprobe.session import checkpoint_root
 from lakeprobe.sources.store import new_run_folder
 from lakeprobe.sources.tables import read_table
@@ -88,3 +88,17 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_folder(f"{checkpoint_root(spark)}/llm/records")
     index = records.write_records(read_table(spark, folder, "documents"), target, tokenizer_file())
     return records.read_records(index, target).withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    flags = filter_audit.failed_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_orders(flags, ["A", "B", "C", "D", "E"])
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which every fifth one has lost its capitals."""
+    text = F.when(_in_fold(5, 0), manifest.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, altered = (manifest.leaf_text([*others, t]) for t in (F.col("text"), text))
+    return manifest.manifest(read_table(spark, folder, "documents"), leaf, altered).withColumnRenamed("id", "doc_id")

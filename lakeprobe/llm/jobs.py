@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprobe.llm import decontamination, filter_audit, manifest, mixing, pii, ppm, quality, records, simhash, topk, toxicity
+from lakeprobe.llm import decontamination, filter_audit, manifest, mixing, pages, pii, ppm, quality, records, simhash, topk, toxicity
 from lakeprobe.session import checkpoint_root
 from lakeprobe.sources.store import new_run_folder
 from lakeprobe.sources.tables import read_table
@@ -102,3 +102,9 @@ def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
     others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
     leaf, altered = (manifest.leaf_text([*others, t]) for t in (F.col("text"), text))
     return manifest.manifest(read_table(spark, folder, "documents"), leaf, altered).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = read_table(spark, folder, "pages").select("page_id", "url", pages.extract_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -57,14 +57,18 @@ ISO_TIMESTAMP_SHAPE = DateShape("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[
 
 
 def parse_datetime(c: Column | str, shapes=LAKE_DATE_SHAPES) -> Column:
-    """Timestamp without zone for text of one of ``shapes``, else NULL."""
+    """Timestamp without zone for text of one of ``shapes``, else NULL.
+
+    The text is read as a time in UTC and kept as the time since 1970, so the session's zone, in which some
+    hours are missing or occur twice, has no part in it.
+    """
     c = col_of(c)
-    parsed = None
+    seconds = None
     for shape in shapes:
         part = c if shape.group == 0 else F.regexp_extract(c, shape.guard, shape.group)
-        value = F.when(c.rlike(shape.guard), F.try_to_timestamp(part, F.lit(shape.fmt)))
-        parsed = value if parsed is None else F.coalesce(parsed, value)
-    return parsed.cast("timestamp_ntz")
+        value = F.when(c.rlike(shape.guard), F.unix_seconds(F.try_to_timestamp(F.concat(part, F.lit(" Z")), F.lit(f"{shape.fmt} X"))))
+        seconds = value if seconds is None else F.coalesce(seconds, value)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 @dataclass(frozen=True)

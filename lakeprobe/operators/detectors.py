@@ -6,7 +6,7 @@ into probe keys, which lexicon to meet, under which guard, and how probes
 meet terms: equal to a term, a substring of a term, within k edits of a
 term, or containing a term.  All detectors of one shape are evaluated
 together in a single join, so tagging runs one exact-key join, one
-length-blocked edit-distance join and one q-gram join however many detectors
+edit-distance join on pieces of terms and one q-gram join however many detectors
 there are.  Every rule runs once per distinct string of the lake.
 
 Twenty-three detectors vote on a column's label; ``latitude`` and
@@ -21,6 +21,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeprobe.functions.celltypes import REAL_CELL
 from lakeprobe.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, delete_chars, fold, scrub, strip_ws, tokens
 from lakeprobe.operators import matching as M
 from lakeprobe.session import materialize
@@ -115,10 +116,15 @@ def _decimal(t: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def _number(t: Column) -> Column:
+    return F.when(t.rlike(REAL_CELL), t.try_cast("double"))
+
+
 def lat_lon_cord(v: Column) -> Column:
+    """A pair of coordinates or a single one; unlike plain latitudes, they may have an exponent."""
     parts = F.split(delete_chars(v, "()"), ",", -1)
-    first = _decimal(strip_ws(F.get(parts, 0)))
-    second = _decimal(strip_ws(F.get(parts, 1)))
+    first = _number(strip_ws(F.get(parts, 0)))
+    second = _number(strip_ws(F.get(parts, 1)))
     pair = (F.size(parts) >= 2) & first.isNotNull() & second.isNotNull() & (first.between(-90, 90) | second.between(-180, 180))
     single = (F.size(parts) == 1) & first.between(-180, 180)
     return _false_if_null(pair | single)
@@ -329,34 +335,18 @@ def _key_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFr
 
 
 def _edit_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:
-    """Within-k-edits rules: one join blocked on (type, term length) against all lexicons."""
-    lexicons = [(d, d.rule.terms(lex).select("term").where(F.col("term").isNotNull()).distinct()) for d in dets]
-    lookup = _union([terms.select(F.lit(d.name).alias("t"), "term", F.length("term").alias("tlen")) for d, terms in lexicons])
-    lookup_b, small = M.bounded_broadcast(lookup)
-    if not small:
-        parts = []
-        for d, terms in lexicons:
-            probes = _probes(base, d)
-            hits = M.edit_pairs(probes, "probe", terms, d.rule.k).select("probe").distinct()
-            parts.append(probes.join(hits, "probe", "left_semi").select("value", "t"))
-        return _union(parts)
-    probes = []
-    for d, terms in lexicons:
-        alphabet = M.lexicon_alphabet(terms)
-        probes.append(
-            _probes(base, d)
-            .where(F.length(F.translate("probe", alphabet, "")) <= d.rule.k)
-            .withColumn("k", F.lit(d.rule.k))
-        )
-    blocked = _union(probes).withColumn(
-        "tlen", F.explode(F.sequence(F.greatest(F.length("probe") - F.col("k"), F.lit(0)), F.length("probe") + F.col("k")))
-    )
-    joined = blocked.join(lookup_b, ["t", "tlen"])
-    bounds = sorted({d.rule.k for d in dets})
-    within = None
-    for k in bounds:
-        test = F.levenshtein("probe", "term", k) >= 0
-        within = F.when(F.col("k") == k, test) if within is None else within.when(F.col("k") == k, test)
+    """Within-k-edits rules: one join on (type, piece of a term) against all lexicons."""
+    keys, probes = [], []
+    for d in dets:
+        terms = d.rule.terms(lex).select("term").where(F.col("term").isNotNull()).distinct()
+        keys.append(M.edit_keys_of_terms(terms, d.rule.k).withColumn("t", F.lit(d.name)))
+        possible = _probes(base, d).where(F.length(F.translate("probe", M.lexicon_alphabet(terms), "")) <= d.rule.k)
+        probes.append(M.edit_keys_of_probes(possible, "probe", d.rule.k).withColumn("k", F.lit(d.rule.k)))
+    lookup, _ = M.bounded_broadcast(_union(keys))
+    joined = _union(probes).join(lookup, ["t", *M.EDIT_KEY])
+    within = F.lit(False)
+    for k in sorted({d.rule.k for d in dets}):
+        within = F.when(F.col("k") == k, F.levenshtein("probe", "term", k) >= 0).otherwise(within)
     return joined.where(within).select("value", "t")
 
 

@@ -12,10 +12,9 @@ pairs, so callers can take the semi form (matched values), the anti form
   verified in place.
 * ``token_in_term_pairs`` - a token is a substring of some term.  Terms are
   expanded into all their substrings (terms are short), then equi-joined.
-* ``edit_pairs``       - the value is within k edits of a term.  With a small
-  lexicon the value side is blocked on term length (|len| differs by at most
-  k) against a broadcast of the lexicon; a larger lexicon falls back to the
-  symmetric deletion neighbourhood, an exact equi-join on shared variants.
+* ``edit_pairs``       - the value is within k edits of a term.  Each term is cut
+  into k + 1 pieces, of which k edits leave one unchanged and near its place,
+  so the join is an equi-join on pieces; what meets there is verified.
 * ``soundex_pairs``    - some token's Soundex code equals a term's code.
 
 Lexicon sides are broadcast only after counting them against
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 # The largest lexicon broadcast to every task.
 MAX_BROADCAST_TERMS = 200_000
-_LONG = 1 << 30
 # Characters of a long text searched at once.
 PIECE = 1_000
 
@@ -119,24 +117,50 @@ def containing_pairs(probes: DataFrame, text: Column, lexicon: DataFrame, term_c
     return cand.drop("_g", "_tlen", "_klen", "_key").distinct()
 
 
-def _deletion_variants(c: Column, k: int) -> Column:
-    """All strings reachable from ``c`` by deleting up to ``k`` characters."""
-    level = F.array(c)
-    every = level
-    for _ in range(k):
-        level = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    level,
-                    lambda s: F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
-                        lambda i: F.concat(s.substr(F.lit(1), i - 1), s.substr(i + 1, F.lit(_LONG))),
-                    ),
-                )
-            )
-        )
-        every = F.array_distinct(F.concat(every, level))
-    return every
+def _cut(term_length: Column, piece: Column, k: int) -> tuple[Column, Column]:
+    """(start from 0, length) of a term's numbered piece out of k + 1; the last pieces take what does not divide."""
+    count = k + 1
+    short = F.floor(term_length / count).cast("int")
+    longer = F.pmod(term_length, F.lit(count))
+    first_longer = F.lit(count) - longer
+    return (piece - 1) * short + F.greatest(piece - 1 - first_longer, F.lit(0)), short + (piece > first_longer).cast("int")
+
+
+def edit_keys_of_terms(terms: DataFrame, k: int) -> DataFrame:
+    """``terms`` with a key (tlen, piece, text) for each of the k + 1 pieces of ``term``.
+
+    Terms of k characters or fewer would have empty pieces; they get one key with piece 0, by which they meet every probe of a
+    fitting length.
+    """
+    pieces = F.when(F.length("term") <= k, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.lit(k + 1)))
+    keyed = terms.select("*", F.length("term").alias("tlen"), F.explode(pieces).alias("piece"))
+    start, length = _cut(F.col("tlen"), F.col("piece"), k)
+    return keyed.withColumn("text", F.when(F.col("piece") == 0, "").otherwise(F.substring("term", start + 1, length)))
+
+
+def edit_keys_of_probes(probes: DataFrame, probe_col: str, k: int) -> DataFrame:
+    """``probes`` with the keys (tlen, piece, text) under which every term within k edits is found.
+
+    Where a term is ``longer`` than the probe by so many characters (or shorter), its piece number i can only have moved by as many places as edits can lie
+    before it and after it.  The number of keys depends on k alone: 9 for one edit, 51 for three.
+    """
+    places = [(longer, 0, 0) for longer in range(-k, k + 1)]
+    for longer in range(-k, k + 1):
+        for i in range(1, k + 2):
+            left, right = i - 1, k + 1 - i
+            places += [(longer, i, moved) for moved in range(max(-left, -longer - right), min(left, -longer + right) + 1)]
+    options = F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(p, ("longer", "piece", "moved"))]) for p in places])
+    keyed = probes.select("*", F.explode(options).alias("_at")).withColumn("tlen", F.length(probe_col) + F.col("_at.longer"))
+    start, length = _cut(F.col("tlen"), F.col("_at.piece"), k)
+    start = start + F.col("_at.moved")
+    whole = F.col("_at.piece") == 0
+    inside = (F.col("tlen") > k) & (start >= 0) & (start + length <= F.length(probe_col))
+    keyed = keyed.where(F.when(whole, F.col("tlen").between(0, k)).otherwise(inside))
+    text = F.when(whole, "").otherwise(F.substring(probe_col, start + 1, length))
+    return keyed.withColumns({"piece": F.col("_at.piece"), "text": text}).drop("_at")
+
+
+EDIT_KEY = ["tlen", "piece", "text"]
 
 
 def lexicon_alphabet(lexicon: DataFrame, term_col: str = "term") -> str:
@@ -145,33 +169,29 @@ def lexicon_alphabet(lexicon: DataFrame, term_col: str = "term") -> str:
     return "".join(sorted(r["c"] for r in chars if r["c"]))
 
 
+def edit_candidates(probes: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
+    """(probe, term) pairs that share a piece near its place; a pair occurs once for each such piece.
+
+    ``probes`` has a column ``probe`` and ``lexicon`` a column ``term``.
+    """
+    terms, _ = bounded_broadcast(edit_keys_of_terms(lexicon.select("term"), k))
+    return edit_keys_of_probes(probes.select("probe"), "probe", k).join(terms, EDIT_KEY).select("probe", "term")
+
+
 def edit_pairs(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int, term_col: str = "term") -> DataFrame:
     """(probe, term, distance) for every distinct probe within ``k`` edits of a term.
 
     Distances are Levenshtein distances over characters, computed by the
     bounded native ``levenshtein`` which stops early past ``k``.
     """
-    lex = _terms(lexicon, term_col).withColumn("_tlen", F.length("term"))
+    lex = _terms(lexicon, term_col)
     p = probes.select(F.col(probe_col).alias("probe")).where(F.col("probe").isNotNull()).distinct()
     # Every character of the probe that occurs in no term costs at least one
     # edit, so probes with more than k such characters cannot match.
     alphabet = lexicon_alphabet(lex)
     p = p.where(F.length(F.translate("probe", alphabet, "")) <= k)
-    lex_b, small = bounded_broadcast(lex)
-    if small:
-        blocked = p.withColumn(
-            "_tlen", F.explode(F.sequence(F.greatest(F.length("probe") - k, F.lit(0)), F.length("probe") + k))
-        ).join(lex_b, "_tlen")
-    else:
-        longest = lex.agg(F.max("_tlen")).first()[0] or 0
-        pv = p.where(F.length("probe") <= longest + k).select("probe", F.explode(_deletion_variants(F.col("probe"), k)).alias("_v"))
-        tv = lex.select("term", F.explode(_deletion_variants(F.col("term"), k)).alias("_v"))
-        blocked = pv.join(tv, "_v").select("probe", "term").distinct()
-    return (
-        blocked.withColumn("distance", F.levenshtein("probe", "term", k))
-        .where(F.col("distance") >= 0)
-        .select("probe", "term", "distance")
-    )
+    met = edit_candidates(p, lex, k).withColumn("distance", F.levenshtein("probe", "term", k))
+    return met.where(F.col("distance") >= 0).distinct()
 
 
 def soundex_code(c: Column) -> Column:

@@ -12,9 +12,26 @@ cells AS (
   SELECT c.dataset_name, c.column_index, r.cells[c.column_index] AS value
   FROM cols c JOIN lake_rows r USING (dataset_name)
 ),
-vals AS (SELECT dataset_name, column_index, value AS v FROM cells WHERE value IS NOT NULL),
-flags AS (SELECT dataset_name, column_index, coalesce((len(string_split(replace(replace(v, '(', ''), ')', ''), ',')) >= 2 AND (CASE WHEN regexp_matches(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END) IS NOT NULL AND (CASE WHEN regexp_matches(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[2], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[2], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END) IS NOT NULL AND ((CASE WHEN regexp_matches(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END) BETWEEN -90 AND 90 OR (CASE WHEN regexp_matches(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[2], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[2], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END) BETWEEN -180 AND 180)) OR (len(string_split(replace(replace(v, '(', ''), ')', ''), ',')) = 1 AND (CASE WHEN regexp_matches(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(regexp_replace(string_split(replace(replace(v, '(', ''), ')', ''), ',')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END) BETWEEN -180 AND 180), false) AS ok FROM vals),
-
+parts AS (
+  SELECT dataset_name, column_index, string_split(replace(replace(value, '(', ''), ')', ''), ',') AS p FROM cells WHERE value IS NOT NULL
+),
+texts AS (
+  SELECT dataset_name, column_index, len(p) AS n,
+         regexp_replace(p[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS a, regexp_replace(p[2], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS b
+  FROM parts
+),
+numbers AS (
+  SELECT dataset_name, column_index, n,
+         CASE WHEN regexp_matches(a, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(a AS DOUBLE) END AS a,
+         CASE WHEN regexp_matches(b, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(b AS DOUBLE) END AS b
+  FROM texts
+),
+flags AS (
+  SELECT dataset_name, column_index,
+         coalesce(CASE WHEN n = 1 THEN a BETWEEN -180 AND 180
+                       ELSE a IS NOT NULL AND b IS NOT NULL AND (a BETWEEN -90 AND 90 OR b BETWEEN -180 AND 180) END, false) AS ok
+  FROM numbers
+),
 per AS (SELECT dataset_name, column_index, count(*) FILTER (WHERE ok) AS matched FROM flags GROUP BY ALL)
 SELECT c.dataset_name, CAST(c.column_index AS INTEGER) AS column_index,
        CAST(coalesce(p.matched, 0) AS BIGINT) AS matched, CAST(n.row_count - coalesce(p.matched, 0) AS BIGINT) AS unmatched

@@ -41,7 +41,7 @@ CASES = {
     "city_agency": (["NYPD", "311", " law "], ["N.Y.P.D.", "FBI", None]),
     "park_playground": (["Central Park", "a"], ["Library", None]),
     "zip_code": (["11209", "11209-1234", " 10001 "], ["90210", "11209.0", "1120", None]),
-    "lat_lon_cord": (["(40.7, -73.9)", "(999, 10)", "7"], ["181", "(95, 200)", "(40.7, x)", None]),
+    "lat_lon_cord": (["(40.7, -73.9)", "(999, 10)", "7", "1e1", "(4e1, -7.39E1)", " 7 "], ["181", "(95, 200)", "(40.7, x)", "nan", "2e2", None]),
     "business_name": (["Acme LLC", "Joe's", "Sandy", "The Shop", "Made by Hand", "Burger Place"], ["Acme", "by Hand", None]),
     "neighborhood": (["Astoria", "Harlem-Central", "north astoria, queens"], ["Central-Harlem", "Co-op City", None]),
     "car_make": (["TOYOT", "Honda", "Hnda"], ["-", "Lamborghini", None]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def test_edit_pairs_match_brute_force(spark):
         assert got == expected, k
 
 
-def test_deletion_variant_fallback_equals_broadcast_path(spark):
+def test_edit_pairs_by_shuffle_equal_broadcast(spark):
     probes = spark.createDataFrame([(p,) for p in PROBES], "probe string")
     terms = spark.createDataFrame([(t,) for t in TERMS], "term string")
     small = {tuple(r) for r in M.edit_pairs(probes, "probe", terms, 2).collect()}
@@ -54,10 +55,32 @@ def test_deletion_variant_fallback_equals_broadcast_path(spark):
     M.MAX_BROADCAST_TERMS = 0
     try:
         assert M.bounded_broadcast(terms)[1] is False
-        fallback = {tuple(r) for r in M.edit_pairs(probes, "probe", terms, 2).collect()}
+        shuffled = {tuple(r) for r in M.edit_pairs(probes, "probe", terms, 2).collect()}
     finally:
         M.MAX_BROADCAST_TERMS = original
-    assert small == fallback
+    assert small == shuffled
+
+
+def test_pieces_find_every_near_term(spark):
+    """Random strings of a small alphabet, so that pieces repeat and move, against all pairs."""
+    rng = random.Random(8)
+    words = lambda n, longest: sorted({"".join(rng.choices("abé😀", k=rng.randrange(longest + 1))) for _ in range(n)})
+    probes, terms = words(150, 12), words(120, 9)
+    near = {(p, t): levenshtein(p, t) for p in probes for t in terms}
+    p, t = spark.createDataFrame([(x,) for x in probes], "probe string"), spark.createDataFrame([(x,) for x in terms], "term string")
+    for k in (0, 1, 2, 3):
+        got = [tuple(r) for r in M.edit_pairs(p, "probe", t, k).collect()]
+        assert len(got) == len(set(got)) and set(got) == {(*pair, d) for pair, d in near.items() if d <= k}, k
+
+
+def test_pieces_spare_comparisons(spark):
+    """At two edits, names meet far fewer terms than those of a near length."""
+    rng = random.Random(9)
+    names = sorted({"".join(rng.choices("aeinorstlmdk", k=rng.randrange(5, 9))) for _ in range(800)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    met = M.edit_candidates(df.select(F.col("name").alias("probe")), df.select(F.col("name").alias("term")), 2).distinct().count()
+    by_length = sum(abs(len(a) - len(b)) <= 2 for a in names for b in names)
+    assert len(names) <= met < by_length / 8
 
 
 def test_containing_pairs_match_brute_force(spark):

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprobe.functions.celltypes import type_cell
+from lakeprobe.functions.celltypes import parse_datetime, type_cell
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
 from lakeprobe.plans.profile_lake import profile_lake_to
@@ -157,3 +157,19 @@ def test_a_changed_file_is_profiled_again(spark, tmp_path):
     (tmp_path / "file").write_text("no folder can be made below a file")
     with pytest.raises(Exception):
         profile_lake_to(spark, *first, f"{tmp_path}/file/out")
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    """Neither the hour that a zone skips in spring nor the one it repeats in autumn changes a parsed time."""
+    texts = ["3/10/2019 2:30:00 AM", "3/10/2019 3:30:00 AM", "11/3/2019 1:30:00 AM", "2019-03-10", "March-2019", "2/30/2019", "12/31/9999", "1/1/0001"]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append([r[0] for r in df.select(parse_datetime("value").cast("string")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    times = ["2019-03-10 02:30:00", "2019-03-10 03:30:00", "2019-11-03 01:30:00", "2019-03-10 00:00:00", "2019-03-01 00:00:00"]
+    assert found == [[*times, None, "9999-12-31 00:00:00", "0001-01-01 00:00:00"]] * 3

@@ -19,7 +19,7 @@ from lakeprobe.functions.text import strip_ws
 from lakeprobe.operators import detectors as D
 from lakeprobe.operators.profiling import normalize_column_names, select_by_size
 from lakeprobe.session import materialize
-from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_cells, lake_values
+from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_cells, lake_values, weighted_cells
 from lakeprobe.sources.lexicons import Lexicons
 
 OTHER = "other"
@@ -42,7 +42,8 @@ def detector_flags(values: DataFrame, det: D.Detector, lex: Lexicons) -> DataFra
 
 def detect(datasets: DataFrame, rows: DataFrame, det: D.Detector, lex: Lexicons) -> DataFrame:
     """Matched and unmatched cells per lake column for one detector; empty cells are unmatched."""
-    flags = detector_flags(lake_values(datasets, rows), det, lex)
+    # A detector without a lexicon only looks at single cells, so unrepeated values need no grouping.
+    flags = detector_flags((weighted_cells if det.rule is None else lake_values)(datasets, rows), det, lex)
     per = flags.groupBy(*COLUMN_KEY).agg(F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("m"))
     return lake_catalogue(datasets, rows).join(per, COLUMN_KEY, "left").select(
         *COLUMN_KEY,

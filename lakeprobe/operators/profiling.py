@@ -2,7 +2,8 @@
 
 Everything here starts from ``lake_values`` (distinct non-empty values with
 their counts) so typing, parsing and measuring run once per distinct value
-and every statistic is a weighted aggregate.  Aggregates are partial
+and every statistic is a weighted aggregate.  Statistics that only add cells up
+leave columns whose values hardly repeat ungrouped (``weighted_cells``).  Aggregates are partial
 (map-side) first, which keeps hot values and hot columns cheap; per-column
 top-k uses ranking windows that Spark turns into a partial
 ``WindowGroupLimit`` before the shuffle.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, with_cell_type
 from lakeprobe.functions.text import WHITE_SPACE_CLASS, safe_name
-from lakeprobe.session import materialize
+from lakeprobe.session import checkpointed, materialize
 from lakeprobe.sources.lake import (
     COLUMN_KEY,
     lake_catalogue,
@@ -23,6 +24,8 @@ from lakeprobe.sources.lake import (
     lake_row_counts,
     lake_values,
     readable_datasets,
+    split_by_repetition,
+    weighted_cells,
 )
 
 
@@ -68,7 +71,7 @@ def cell_type_counts_from(typed: DataFrame) -> DataFrame:
 
 def infer_cell_types(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """Non-empty cells per column and cell type."""
-    return cell_type_counts_from(typed_values(lake_values(datasets, rows)))
+    return cell_type_counts_from(typed_values(weighted_cells(datasets, rows)))
 
 
 def _parsed_key() -> F.Column:
@@ -113,7 +116,6 @@ def approx_distinct_counts(datasets: DataFrame, rows: DataFrame, rsd: float = 0.
     Runs straight on the exploded cells: each task keeps one sketch per
     column, so no value-level shuffle happens at all.
     """
-    widths = readable_datasets(datasets).select("dataset_name", F.size("header").alias("width"))
     sketches = (
         rows.select("dataset_name", F.posexplode("cells").alias("pos", "value"))
         .groupBy("dataset_name", (F.col("pos") + 1).cast("int").alias("column_index"))
@@ -189,22 +191,33 @@ def _weighted_moments(typed: DataFrame, cell_type: str, x: str, weight: str = "n
     )
 
 
-def integer_stats_from(typed: DataFrame) -> DataFrame:
-    return _weighted_moments(typed, INTEGER, "int_value")
+def _cell_moments(typed: DataFrame, cell_type: str, x: str) -> DataFrame:
+    """The same for a frame with one row per cell: one pass, as Spark's own deviation is accurate but takes no weights."""
+    part = typed.where(F.col("cell_type") == cell_type).select(*COLUMN_KEY, F.col(x).alias("x"), F.col(x).cast("double").alias("d"))
+    return part.groupBy(*COLUMN_KEY).agg(
+        F.count("*").alias("count"), F.min("x").alias("min_val"), F.max("x").alias("max_val"), F.avg("d").alias("mean"), F.stddev_samp("d").alias("std_dev")
+    )
 
 
-def real_stats_from(typed: DataFrame) -> DataFrame:
-    return _weighted_moments(typed, REAL, "real_value")
+def _number_stats(datasets: DataFrame, rows: DataFrame, cell_type: str, x: str) -> DataFrame:
+    grouped, single = split_by_repetition(datasets, rows)
+    found = []
+    if grouped is not None:
+        numbers = typed_values(grouped).where(F.col("cell_type") == cell_type).select(*COLUMN_KEY, "cell_type", x, "n")
+        found.append(_weighted_moments(checkpointed(numbers), cell_type, x))
+    if single is not None:
+        found.append(_cell_moments(typed_values(single), cell_type, x))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 def integer_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """count, min, max, mean and sample deviation of Integer cells per column."""
-    return integer_stats_from(typed_values(lake_values(datasets, rows)))
+    return _number_stats(datasets, rows, INTEGER, "int_value")
 
 
 def real_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """The same for Real cells; Integer cells are not included."""
-    return real_stats_from(typed_values(lake_values(datasets, rows)))
+    return _number_stats(datasets, rows, REAL, "real_value")
 
 
 def datetime_stats_from(typed: DataFrame) -> DataFrame:
@@ -221,7 +234,7 @@ def datetime_stats_from(typed: DataFrame) -> DataFrame:
 
 def datetime_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """Count, earliest and latest Date/Time cell per column."""
-    return datetime_stats_from(typed_values(lake_values(datasets, rows)))
+    return datetime_stats_from(typed_values(weighted_cells(datasets, rows)))
 
 
 def text_stats_from(typed: DataFrame) -> DataFrame:
@@ -237,7 +250,7 @@ def text_stats_from(typed: DataFrame) -> DataFrame:
 
 def text_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """Count and mean character length of Text cells per column."""
-    return text_stats_from(typed_values(lake_values(datasets, rows)))
+    return text_stats_from(typed_values(weighted_cells(datasets, rows)))
 
 
 def text_extremes_from(typed: DataFrame, k: int = 5) -> DataFrame:
@@ -319,7 +332,7 @@ def distinct_domain_stats_from(typed: DataFrame) -> DataFrame:
 
 
 def distinct_domain_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
-    return distinct_domain_stats_from(typed_values(lake_values(datasets, rows)))
+    return distinct_domain_stats_from(materialize(typed_values(lake_values(datasets, rows))))
 
 
 # Row-count bounds (lo, hi) of the usual size classes: tables profiled in one

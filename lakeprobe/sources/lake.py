@@ -14,6 +14,10 @@ column with their counts, so ``lake_values`` builds that frame straight from
 ``posexplode(cells)`` with a map-side partial aggregate: one pass over the
 rows, no per-cell join, and a hot value costs one row per task.  The header
 width is applied after the aggregate, on the much smaller frame.
+
+Where values hardly repeat, that aggregate shuffles nearly every cell and saves
+nothing.  Jobs that only add cells up (by type, say) therefore use ``weighted_cells``: it measures
+how often values repeat and groups the columns where they do.
 """
 
 from __future__ import annotations
@@ -22,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprobe.functions.text import split_fields
-from lakeprobe.session import spread
+from lakeprobe.session import checkpointed, spread
 from lakeprobe.sources.tables import read_table
 
 COLUMN_KEY = ["dataset_name", "column_index"]
+#: Cells per distinct value from which a column's values are grouped before they are worked on.
+MIN_REPEATS = 3.0
 
 
 def read_lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -126,6 +132,55 @@ def lake_values(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def column_repetition(rows: DataFrame) -> DataFrame:
+    """(dataset_name, column_index, cells, distinct_values): non-empty cells and a sketch of their distinct values.
+
+    Each task keeps one small sketch per column, so no value is shuffled.  Estimates are within about a tenth.
+    """
+    return (
+        rows.select("dataset_name", F.posexplode("cells").alias("pos", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("dataset_name", (F.col("pos") + 1).cast("int").alias("column_index"))
+        .agg(F.count("*").alias("cells"), F.approx_count_distinct("value", 0.1).alias("distinct_values"))
+    )
+
+
+def split_by_repetition(datasets: DataFrame, rows: DataFrame, min_repeats: float = MIN_REPEATS) -> tuple[DataFrame | None, DataFrame | None]:
+    """The non-empty cells of readable files as (values with their counts, single cells); a side without columns is None.
+
+    Both have the columns dataset_name, column_index, value, n.  Columns whose values occur ``min_repeats`` times or more on average are
+    on the left, with one row per distinct value; those of the others are on the right, with one row per cell and n = 1.
+    """
+    once = F.col("cells") < min_repeats * F.col("distinct_values")
+    columns = checkpointed(
+        column_repetition(rows).groupBy("dataset_name").agg(F.collect_list(F.when(once, F.col("column_index") - 1)).alias("once"), F.count("*").alias("columns"))
+    )
+    kinds = columns.agg(F.sum(F.size("once")).alias("once"), F.sum("columns").alias("columns")).first()
+    if not kinds["once"]:
+        return lake_values(datasets, rows), None
+    widths = readable_datasets(datasets).select("dataset_name", F.size("header").alias("width")).join(columns.drop("columns"), "dataset_name")
+    at = F.posexplode("cells").alias("pos", "value")
+    column = (F.col("pos") + 1).cast("int").alias("column_index")
+    inside = F.col("value").isNotNull() & (F.col("pos") < F.col("width"))
+    cells = rows.join(widths, "dataset_name").select("dataset_name", "width", "once", at).where(inside)
+    single = cells.where(F.array_contains("once", F.col("pos"))).select("dataset_name", column, "value", F.lit(1).cast("bigint").alias("n"))
+    if kinds["once"] == kinds["columns"]:
+        return None, single
+    grouped = cells.where(~F.array_contains("once", F.col("pos"))).groupBy("dataset_name", column, "value").agg(F.count("*").alias("n"))
+    return grouped, single
+
+
+def weighted_cells(datasets: DataFrame, rows: DataFrame, min_repeats: float = MIN_REPEATS) -> DataFrame:
+    """(dataset_name, column_index, value, n) rows whose n add up to the cells holding each value.
+
+    A value of a column can have several rows, unlike in ``lake_values``: enough for sums, not for distinct counts.
+    """
+    grouped, single = split_by_repetition(datasets, rows, min_repeats)
+    if grouped is None or single is None:
+        return single if grouped is None else grouped
+    return grouped.unionByName(single)
+
+
 def lake_cells(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per cell: every row of a readable file times every header position.
 

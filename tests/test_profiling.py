@@ -11,6 +11,7 @@ from lakeprobe.functions.celltypes import parse_datetime, type_cell
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
 from lakeprobe.plans.profile_lake import profile_lake_to
+from lakeprobe.sources.lake import MIN_REPEATS, lake_values, split_by_repetition, weighted_cells
 from tests.helpers import make_lake
 
 
@@ -173,3 +174,25 @@ def test_dates_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     times = ["2019-03-10 02:30:00", "2019-03-10 03:30:00", "2019-11-03 01:30:00", "2019-03-10 00:00:00", "2019-03-01 00:00:00"]
     assert found == [[*times, None, "9999-12-31 00:00:00", "0001-01-01 00:00:00"]] * 3
+
+
+def test_repetition_decides_the_plan_and_not_the_result(spark):
+    """Columns of repeated, unique and mixed values give the same statistics however they are grouped."""
+    cells = [[str(i % 3), f"{i}.5", str(10**12 + i) if i % 4 else "7", f"text {i}", "1/2/2019" if i % 2 else None, "beyond the header"] for i in range(400)]
+    header = ["repeated", "unique", "mixed", "texts", "dates"]
+    datasets, rows = make_lake(spark, {"a.tsv.gz": (header, cells), "b.tsv.gz": (["short"], [[], ["x"], [None]]), "broken.tsv.gz": (None, [["1"]])})
+    found = {}
+    for repeats in (0.0, MIN_REPEATS, 1e9):  # all values grouped, as measured, all cells single
+        grouped, single = split_by_repetition(datasets, rows, repeats)
+        assert (grouped is None, single is None) == (repeats == 1e9, repeats == 0.0)
+        typed = P.typed_values(weighted_cells(datasets, rows, repeats))
+        found[repeats] = [sorted(map(tuple, f(typed).collect())) for f in (P.cell_type_counts_from, P.text_stats_from, P.datetime_stats_from)]
+    assert found[0.0] == found[MIN_REPEATS] == found[1e9]
+    assert single.count() == 400 * 4 + 200 + 1
+    for stats, kind, x in ((P.integer_stats, "Integer", "int_value"), (P.real_stats, "Real", "real_value")):
+        got = {(r.dataset_name, r.column_index): r for r in stats(datasets, rows).collect()}
+        want = {(r.dataset_name, r.column_index): r for r in P._weighted_moments(P.typed_values(lake_values(datasets, rows)), kind, x).collect()}
+        assert got.keys() == want.keys() and got
+        for key, r in got.items():
+            assert (r["count"], r.min_val, r.max_val) == (want[key]["count"], want[key].min_val, want[key].max_val)
+            assert math.isclose(r.mean, want[key].mean) and math.isclose(r.std_dev, want[key].std_dev)

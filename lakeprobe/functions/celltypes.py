@@ -55,6 +55,9 @@ LAKE_DATE_SHAPES = (
 # Timestamps as Spark renders them when a timestamp column is cast to text.
 ISO_TIMESTAMP_SHAPE = DateShape("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss")
 
+# Characters of the longest date text; longer texts are not searched.
+LONGEST_DATE = 40
+
 
 def parse_datetime(c: Column | str, shapes=LAKE_DATE_SHAPES) -> Column:
     """Timestamp without zone for text of one of ``shapes``, else NULL.
@@ -68,6 +71,7 @@ def parse_datetime(c: Column | str, shapes=LAKE_DATE_SHAPES) -> Column:
         part = c if shape.group == 0 else F.regexp_extract(c, shape.guard, shape.group)
         value = F.when(c.rlike(shape.guard), F.unix_seconds(F.try_to_timestamp(F.concat(part, F.lit(" Z")), F.lit(f"{shape.fmt} X"))))
         seconds = value if seconds is None else F.coalesce(seconds, value)
+    seconds = F.when(F.length(c) <= LONGEST_DATE, seconds)
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
@@ -103,11 +107,23 @@ def type_cell(value: Column | str, shapes=LAKE_DATE_SHAPES) -> TypedCell:
 
 
 def with_cell_type(df, value_col: str = "value", shapes=LAKE_DATE_SHAPES):
-    """Add ``cell_type``, ``int_value``, ``real_value`` and ``time_value``."""
-    typed = type_cell(F.col(value_col), shapes)
+    """Add ``cell_type``, ``int_value``, ``real_value`` and ``time_value``, as ``type_cell`` gives them.
+
+    Each step is a column of its own that later ones refer to, so that a text is stripped and matched once.
+    """
+    value, text, number, time = (F.col(c) for c in (value_col, "_text", "_number", "_time"))
+    is_number = F.when(text.rlike(INTEGER_CELL), INTEGER).when(text.rlike(REAL_CELL), REAL)
     return (
-        df.withColumn("cell_type", typed.cell_type)
-        .withColumn("int_value", typed.int_value)
-        .withColumn("real_value", typed.real_value)
-        .withColumn("time_value", typed.time_value)
+        df.withColumn("_text", strip_ws(value))
+        .withColumn("_number", is_number)
+        .withColumn("_time", F.when(number.isNull(), parse_datetime(text, shapes)))
+        .withColumns(
+            {
+                "cell_type": F.when(value.isNotNull(), F.coalesce(number, F.when(time.isNotNull(), DATETIME).otherwise(TEXT))),
+                "int_value": F.when(number == INTEGER, text.try_cast("decimal(38,0)")),
+                "real_value": F.when(number == REAL, text.try_cast("double")),
+                "time_value": time,
+            }
+        )
+        .drop("_text", "_number", "_time")
     )

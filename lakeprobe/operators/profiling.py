@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, with_cell_type
 from lakeprobe.functions.text import WHITE_SPACE_CLASS, safe_name
-from lakeprobe.session import checkpointed, materialize
+from lakeprobe.session import materialize
 from lakeprobe.sources.lake import (
     COLUMN_KEY,
     lake_catalogue,
@@ -24,7 +24,7 @@ from lakeprobe.sources.lake import (
     lake_row_counts,
     lake_values,
     readable_datasets,
-    split_by_repetition,
+    single_cells,
     weighted_cells,
 )
 
@@ -191,25 +191,18 @@ def _weighted_moments(typed: DataFrame, cell_type: str, x: str, weight: str = "n
     )
 
 
-def _cell_moments(typed: DataFrame, cell_type: str, x: str) -> DataFrame:
-    """The same for a frame with one row per cell: one pass, as Spark's own deviation is accurate but takes no weights."""
-    part = typed.where(F.col("cell_type") == cell_type).select(*COLUMN_KEY, F.col(x).alias("x"), F.col(x).cast("double").alias("d"))
+def _number_stats(datasets: DataFrame, rows: DataFrame, cell_type: str, x: str) -> DataFrame:
+    """The same from single cells, in one pass and without a shuffle of values.
+
+    Spark's own deviation is accurate but takes no weights, and the second pass over grouped values costs more than typing repeated cells.
+    """
+    part = typed_values(single_cells(datasets, rows)).where(F.col("cell_type") == cell_type).select(*COLUMN_KEY, F.col(x).alias("x"))
+    number = F.col("x").cast("double")
     return part.groupBy(*COLUMN_KEY).agg(
-        F.count("*").alias("count"), F.min("x").alias("min_val"), F.max("x").alias("max_val"), F.avg("d").alias("mean"), F.stddev_samp("d").alias("std_dev")
+        F.count("*").alias("count"), F.min("x").alias("min_val"), F.max("x").alias("max_val"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("std_dev")
     )
 
 
-def _number_stats(datasets: DataFrame, rows: DataFrame, cell_type: str, x: str) -> DataFrame:
-    grouped, single = split_by_repetition(datasets, rows)
-    found = []
-    if grouped is not None:
-        numbers = typed_values(grouped).where(F.col("cell_type") == cell_type).select(*COLUMN_KEY, "cell_type", x, "n")
-        found.append(_weighted_moments(checkpointed(numbers), cell_type, x))
-    if single is not None:
-        found.append(_cell_moments(typed_values(single), cell_type, x))
-    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
-
-
 def integer_stats(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     """count, min, max, mean and sample deviation of Integer cells per column."""
     return _number_stats(datasets, rows, INTEGER, "int_value")

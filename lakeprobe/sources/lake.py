@@ -32,6 +32,8 @@ from lakeprobe.sources.tables import read_table
 COLUMN_KEY = ["dataset_name", "column_index"]
 #: Cells per distinct value from which a column's values are grouped before they are worked on.
 MIN_REPEATS = 3.0
+#: Files or columns up to which their list is broadcast; a longer one is joined by a shuffle.
+BROADCAST_COLUMNS = 1_000_000
 
 
 def read_lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -132,6 +134,16 @@ def lake_values(datasets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def single_cells(datasets: DataFrame, rows: DataFrame) -> DataFrame:
+    """(dataset_name, column_index, value) per non-empty cell of a readable file; past the header there are none."""
+    widths = readable_datasets(datasets).select("dataset_name", F.size("header").alias("width"))
+    if widths.count() <= BROADCAST_COLUMNS:
+        widths = F.broadcast(widths)
+    cells = rows.join(widths, "dataset_name").select("dataset_name", "width", F.posexplode("cells").alias("pos", "value"))
+    inside = F.col("value").isNotNull() & (F.col("pos") < F.col("width"))
+    return cells.where(inside).select("dataset_name", (F.col("pos") + 1).cast("int").alias("column_index"), "value")
+
+
 def column_repetition(rows: DataFrame) -> DataFrame:
     """(dataset_name, column_index, cells, distinct_values): non-empty cells and a sketch of their distinct values.
 
@@ -159,6 +171,8 @@ def split_by_repetition(datasets: DataFrame, rows: DataFrame, min_repeats: float
     if not kinds["once"]:
         return lake_values(datasets, rows), None
     widths = readable_datasets(datasets).select("dataset_name", F.size("header").alias("width")).join(columns.drop("columns"), "dataset_name")
+    if kinds["columns"] <= BROADCAST_COLUMNS:
+        widths = F.broadcast(widths)
     at = F.posexplode("cells").alias("pos", "value")
     column = (F.col("pos") + 1).cast("int").alias("column_index")
     inside = F.col("value").isNotNull() & (F.col("pos") < F.col("width"))

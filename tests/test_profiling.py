@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprobe.functions.celltypes import parse_datetime, type_cell
+from lakeprobe.functions.celltypes import parse_datetime, type_cell, with_cell_type
 from lakeprobe.operators import profiling as P
 from lakeprobe.operators.tables import profile_table
 from lakeprobe.plans.profile_lake import profile_lake_to
@@ -17,7 +17,11 @@ from tests.helpers import make_lake
 
 def cell_types(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return {r["v"]: r["t"] for r in df.select("v", type_cell(F.col("v")).cell_type.alias("t")).collect()}
+    typed = type_cell(F.col("v"))
+    columns = ["cell_type", "int_value", "real_value", "time_value"]
+    found = df.select("v", *[getattr(typed, c).alias(c) for c in columns]).collect()
+    assert found == with_cell_type(df, "v").select("v", *columns).collect()
+    return {r["v"]: r["cell_type"] for r in found}
 
 
 def test_cell_typing(spark):

@@ -18,12 +18,14 @@ from lakeprobe.functions.similarity import partial_ratio
 from lakeprobe.functions.text import strip_ws
 from lakeprobe.operators import detectors as D
 from lakeprobe.operators.profiling import normalize_column_names, select_by_size
-from lakeprobe.session import materialize
+from lakeprobe.session import checkpointed, materialize
 from lakeprobe.sources.lake import COLUMN_KEY, lake_catalogue, lake_cells, lake_values, weighted_cells
 from lakeprobe.sources.lexicons import Lexicons
 
 OTHER = "other"
 HEADER_LABELS = D.VOTING_TYPES + (OTHER,)
+# Share of all non-empty cells from which a value counts as hot; so at most a thousand values do.
+HOT_SHARE = 0.001
 # Terms of the borough breakdown: names and one-letter or two-letter aliases.
 BOROUGH_TERMS = ("bronx", "brooklyn", "manhattan", "queens", "staten island", "b", "bx", "m", "q", "s")
 
@@ -211,21 +213,28 @@ def semantic_report_documents(report_rows: DataFrame) -> DataFrame:
     )
 
 
+def hot_values(values: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """The values that fill at least ``share`` of all non-empty cells of the lake, at most 1 / share of them."""
+    per_value = values.groupBy("value").agg(F.sum("n").alias("cells"))
+    total = values.agg(F.sum("n")).first()[0] or 0
+    return per_value.where(F.col("cells") >= max(1, share * total)).select("value")
+
+
 def tag_cells(datasets: DataFrame, rows: DataFrame, lex: Lexicons) -> DataFrame:
-    """Every cell with the sorted voting types that accept it (empty list for none)."""
-    tags = D.tag_strings(_strings(lake_values(datasets, rows)), lex)
-    cells = lake_cells(datasets, rows)
-    no_tags = F.array().cast("array<string>")
-    # Empty cells never match; keeping them out of the join stops every NULL
-    # key from landing in the same shuffle partition.
-    empty = cells.where(F.col("value").isNull()).select("dataset_name", "row_no", "column_index", no_tags.alias("tags"))
-    filled = cells.where(F.col("value").isNotNull()).join(tags, "value", "left").select(
-        "dataset_name",
-        "row_no",
-        "column_index",
-        F.coalesce("tags", no_tags).alias("tags"),
-    )
-    return filled.unionByName(empty)
+    """Every cell with the sorted voting types that accept it (empty list for none).
+
+    Cells find the tags of their value by a join.  A value can fill a large part of the lake, and all its cells would meet in one task; so the tags
+    of such values are broadcast, and only the cells of other values are shuffled.
+    """
+    values = materialize(lake_values(datasets, rows))
+    tags = checkpointed(D.tag_strings(_strings(values), lex))
+    hot = F.broadcast(tags.join(F.broadcast(hot_values(values)), "value").select("value", F.col("tags").alias("hot_tags")))
+    key, no_tags = ["dataset_name", "row_no", "column_index"], F.array().cast("array<string>")
+    cells = lake_cells(datasets, rows).join(hot, "value", "left")
+    spread = F.col("value").isNull() | F.col("hot_tags").isNotNull()
+    at_once = cells.where(spread).select(*key, F.coalesce("hot_tags", no_tags).alias("tags"))
+    shuffled = cells.where(~spread).drop("hot_tags").join(tags, "value", "left").select(*key, F.coalesce("tags", no_tags).alias("tags"))
+    return at_once.unionByName(shuffled)
 
 
 def matched_term_breakdown(datasets: DataFrame, rows: DataFrame, terms=BOROUGH_TERMS) -> DataFrame:

@@ -45,7 +45,7 @@ _DONE_SCHEMA = T.StructType(
 )
 
 
-def _with_state(datasets: DataFrame) -> DataFrame:
+def with_file_state(datasets: DataFrame) -> DataFrame:
     """``file_state`` changes whenever a file's size or modification time does."""
     return datasets.withColumn("file_state", F.concat_ws(" ", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string")))
 
@@ -104,7 +104,7 @@ def _profile_group(todo: DataFrame, rows: DataFrame, reports: str, depth: int =
 
 def profile_lake_to(spark: SparkSession, datasets: DataFrame, rows: DataFrame, out: str) -> DataFrame:
     """Profile every readable file without a report for its present state under ``out``; one status row per file."""
-    reports, datasets = f"{out}/reports", _with_state(datasets)
+    reports, datasets = f"{out}/reports", with_file_state(datasets)
     done = _written(spark, reports).select("dataset_name", "file_state")
     todo = readable_datasets(datasets).join(done, ["dataset_name", "file_state"], "left_anti")
     failed = _profile_group(todo, rows, reports)
@@ -162,7 +162,7 @@ def profile_gzip_files(spark: SparkSession, folder: str) -> DataFrame:
         if not path_exists(spark, f"{out}/reports")
         else spark.read.schema(_COLUMNS_SCHEMA).json(f"{out}/reports").dropDuplicates(["dataset_name", "file_state"])
     )
-    current = _with_state(files).select("path", "file_state")
+    current = with_file_state(files).select("path", "file_state")
     distinct = F.transform("columns", lambda c: c["number_distinct_values"])
     columns = (
         reports.withColumnRenamed("dataset_name", "path")

@@ -62,7 +62,7 @@ def numbered(rows: DataFrame, order: list[str], group: str, name: str) -> DataFr
 
 
 def with_siblings(nodes: DataFrame, fanout: int = FANOUT) -> DataFrame:
-    """Nodes (tree, i, n, digest) with the joined digests of their siblings to the left and to the right."""
+    """Nodes (tree, i, n, digest, ...) with the joined digests of their siblings to the left and to the right."""
     slot = F.pmod("i", F.lit(fanout))
     if fanout == 2:
         places = F.array(F.col("i").bitwiseXOR(F.lit(1)))
@@ -74,15 +74,15 @@ def with_siblings(nodes: DataFrame, fanout: int = FANOUT) -> DataFrame:
     side = lambda keep: F.aggregate(F.filter("siblings", keep), F.lit(b""), lambda all_, s: F.concat(all_, s["sibling"]))
     lists = lists.select("tree", "i", side(lambda s: s["j"] < F.col("i")).alias("left"), side(lambda s: s["j"] > F.col("i")).alias("right"))
     none = F.lit(b"")
-    return nodes.join(lists, ["tree", "i"], "left").select("tree", "i", "n", "digest", F.coalesce("left", none).alias("left"), F.coalesce("right", none).alias("right"))
+    return nodes.join(lists, ["tree", "i"], "left").withColumns({side: F.coalesce(side, none) for side in ("left", "right")})
 
 
 class Trees:
-    """Trees over numbered leaves (tree, i, n, digest), built level by level up to one root each."""
+    """Trees over numbered leaves (tree, i, n, digest, ...), built level by level up to one root each."""
 
     def __init__(self, leaves: DataFrame, name: str, fanout: int = FANOUT):
-        self.levels, self.fanout = [], fanout
-        nodes, roots = leaves.select("tree", "i", "n", "digest"), []
+        self.leaves, self.levels, self.fanout = leaves, [], fanout
+        nodes, roots = leaves, []
         largest = leaves.agg(F.max("n")).first()[0] or 0
         while True:
             height = len(self.levels)
@@ -100,18 +100,27 @@ class Trees:
             self.roots = self.roots.unionByName(more)
 
     def paths(self, above: DataFrame) -> DataFrame:
-        """(tree, i, path, ...) for every leaf: its siblings on each level, from the bottom up, then the path ``above`` its root.
+        """Every leaf with its ``path``: its siblings on each level, from the bottom up, then the path ``above`` its root.
 
-        ``above`` has tree, height and path per tree; its other columns are handed down to the leaves.
+        ``above`` has tree, height and path per tree; its other columns are handed down to the leaves, whose own columns stay.
         """
         handed = [c for c in above.columns if c not in ("tree", "height", "path")]
-        at_root = lambda height: above.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("i"), "path", *handed)
-        found = at_root(len(self.levels))
-        for height in reversed(range(len(self.levels))):
-            parents = found.withColumnRenamed("i", "parent").withColumnRenamed("path", "upper")
-            nodes = self.levels[height].withColumn("parent", F.floor(F.col("i") / self.fanout).cast("long"))
-            path = F.concat(F.array(F.struct("left", "right")), "upper")
-            found = nodes.join(parents, ["tree", "parent"]).select("tree", "i", path.alias("path"), *handed).unionByName(at_root(height))
+        place = ["tree", "i"]
+        found = None
+        for height in reversed(range(len(self.levels) + 1)):
+            columns = [c for c in self.leaves.columns if c not in place] if height == 0 else []
+            at_root = above.where(F.col("height") == height).drop("height")
+            if height:
+                at_root = at_root.withColumn("i", F.lit(0).cast("long"))
+            else:
+                at_root = self.leaves.where("n = 1").join(at_root, "tree")
+            level = at_root.select(*place, *columns, "path", *handed)
+            if found is not None:
+                parents = found.withColumnRenamed("i", "parent").withColumnRenamed("path", "upper")
+                nodes = self.levels[height].withColumn("parent", F.floor(F.col("i") / self.fanout).cast("long"))
+                path = F.concat(F.array(F.struct("left", "right")), "upper")
+                level = level.unionByName(nodes.join(parents, ["tree", "parent"]).select(*place, *columns, path.alias("path"), *handed))
+            found = level
         return found
 
 
@@ -142,7 +151,7 @@ def manifest(docs: DataFrame, leaf: Column, altered: Column, id_column: str = "d
     proofs = corpus.paths(above).select(F.col("i").alias("tree"), "path", "root")
     paths = sources.paths(subroots.withColumnRenamed("digest", "subroot").join(proofs, "tree"))
     siblings = F.aggregate("path", F.lit(""), lambda text, level: F.concat(text, _hex(level["left"]), _hex(level["right"])))
-    found = leaves.join(paths, ["tree", "i"]).select(
+    found = paths.select(
         "id",
         _hex("digest").alias("leaf"),
         _hex("subroot").alias("subroot"),

@@ -28,8 +28,11 @@ END_ID = 2
 CACHED_PIECES, CACHED_LENGTH = 350_000, 40
 
 _HEAD, _CHECK = struct.Struct("<QI"), struct.Struct("<I")
-_ODD_SPACE = re.compile(r" (?=\s|$)")
+_ODD_SPACE = re.compile(r" (?=\s|$)|\n(?=\s)|[^\S \n]\n")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
+#: The first character beyond the Latin letters; what counts as a letter there can differ between versions of Unicode.
+_BEYOND_LATIN = "\u0250"
 
 
 def masked_checksum(data: bytes) -> int:
@@ -57,24 +60,33 @@ def read_frame(file) -> bytes:
 class Encoder(dict):
     """Token ids of whole texts as bytes, from a byte-level BPE tokenizer file of the tokenizers library.
 
-    Such a tokenizer never joins a word with the space after it, so a text is encoded as pieces cut before the spaces
-    between words.  The mapping holds the pieces met before.
+    Such a tokenizer never joins a word with the space or line break after it, or with marks, so a text is encoded as pieces cut there.
+    The mapping holds the pieces met before.  Words of Latin letters are never cut any further; they go straight to the tokenizer's model, which takes half the time.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
-        self._encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self._encode, self._model = tokenizer.encode, tokenizer.model.tokenize
         self._older: dict[str, bytes] = {}
-        self.id_bytes = 2 if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else 4
+        # The model sees each byte as a character of its own.
+        as_seen = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._seen = {byte: seen for c in range(32, ord(_BEYOND_LATIN)) for byte, seen in zip(chr(c).encode(), as_seen(chr(c))[0][0])}
+        self.id_bytes = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._code = "H" if self.id_bytes == 2 else "I"
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece)
         if ids is None:
-            if piece[-1:] in (",", ".") and piece[-2:-1].isalnum():  # a token of its own after a letter or digit
-                ids = self[piece[:-1]] + self[piece[-1]]
+            word = piece[1:] if piece[:1] == " " else piece
+            if word.isalpha() and (word.isascii() or max(word) < _BEYOND_LATIN):
+                tokens = self._model(piece.encode().decode("latin-1").translate(self._seen))
+                ids = array(self._code, [t.id for t in tokens]).tobytes()
+            elif cut := _WORD_AND_MARKS.fullmatch(piece):
+                ids = self[cut[1]] + self[cut[2]]
             else:
                 ids = array(self._code, self._encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= CACHED_LENGTH:
@@ -92,7 +104,7 @@ class Encoder(dict):
         if "\0" in text or _ODD_SPACE.search(text):
             pieces = _BEFORE_WORD.split(text)
         else:
-            pieces = text.replace(" ", "\0 ").split("\0")
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return b"".join(map(self.__getitem__, pieces))
 
 

@@ -19,8 +19,10 @@ ODD = ["", " ", "  a  b ", "a,b, c., d.. e", "tab\t x\n\n y \n", "it's we'll, 12
 def test_encoder_equals_whole_text_encoding(monkeypatch):
     monkeypatch.setattr(records, "CACHED_PIECES", 500)
     rng = random.Random(2)
-    parts = ["a", "the", "Word", " ", "  ", ",", ".", "\n", "é", "9", "'s", "\t", " ", "!", "long" * 12]
-    texts = ODD + ["".join(rng.choice(parts) for _ in range(60)) for _ in range(800)]
+    parts = ["a", "the", "Word", " ", "  ", ",", ".", "\n", "é", "9", "'s", "\t", "\u00a0", "!", "long" * 12, "_%&", "\u01c5", "\x85", "\n"]
+    plain = ["one", "Élan", "ça,", "a'", "'t", "b\nc", "\n", "d.\nE", "x\n\ny", "f%%%", "g_", "1st", "ß!?"]
+    texts = ODD + [f"{chr(c)} a{chr(c)}b {chr(c)}!" for c in range(1, 0x260)] + [" ".join(rng.choices(plain, k=30)) for _ in range(300)]
+    texts += ["".join(rng.choice(parts) for _ in range(60)) for _ in range(800)]
     whole = Tokenizer.from_file(PATH)
     encode = records.Encoder(PATH)
     for text, want in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):

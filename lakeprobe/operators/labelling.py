@@ -29,6 +29,9 @@ HOT_SHARE = 0.001
 # Terms of the borough breakdown: names and one-letter or two-letter aliases.
 BOROUGH_TERMS = ("bronx", "brooklyn", "manhattan", "queens", "staten island", "b", "bx", "m", "q", "s")
 
+# Short forms of the boroughs' names.
+BOROUGH_ALIASES = {"bx": "BRONX", "b": "BROOKLYN", "m": "MANHATTAN", "q": "QUEENS", "s": "STATEN ISLAND"}
+
 
 def _strings(values: DataFrame) -> DataFrame:
     return values.select("value").distinct()
@@ -255,6 +258,28 @@ def matched_term_breakdown(datasets: DataFrame, rows: DataFrame, terms=BOROUGH_T
     )
 
 
+def rows_by_borough(datasets: DataFrame, rows: DataFrame, lex: Lexicons, aliases: dict[str, str] = BOROUGH_ALIASES) -> DataFrame:
+    """Rows per borough of every lake file with a borough column, whatever spelling or alias the file uses.
+
+    A file's borough column is the one labelled so with the most matched cells, ties to the first.  ``aliases`` maps further texts to a
+    borough's name; outer white space and case never matter.  Rows without a known borough are counted under NULL.
+    """
+    names = {text.strip().lower(): borough.upper() for text, borough in aliases.items()} | {b: b.upper() for b in D.BOROUGHS}
+    values = materialize(lake_values(datasets, rows))
+    labelled = with_label(type_count_columns(tagged_values(values, lex), lake_catalogue(datasets, rows)))
+    labelled = checkpointed(labelled.select(*COLUMN_KEY, "row_count", "label", "label_matched"))
+    best = F.max_by(F.struct("column_index", "row_count"), F.struct("label_matched", -F.col("column_index")))
+    chosen = checkpointed(labelled.where("label = 'borough'").groupBy("dataset_name").agg(best.alias("c")).select("dataset_name", "c.*"))
+    lookup = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    counted = values.join(chosen, COLUMN_KEY).select(*COLUMN_KEY, lookup[F.lower(strip_ws(F.col("value")))].alias("borough"), "n")
+    # Empty cells have no value; they are what is left of the file's rows.
+    empty = chosen.join(counted.groupBy("dataset_name").agg(F.sum("n").alias("filled")), "dataset_name", "left").select(
+        *COLUMN_KEY, F.lit(None).cast("string").alias("borough"), (F.col("row_count") - F.coalesce("filled", F.lit(0))).alias("n")
+    )
+    found = counted.unionByName(empty).groupBy("dataset_name", "borough", "column_index").agg(F.sum("n").cast("bigint").alias("rows"))
+    return found.where(F.col("rows") > 0)
+
+
 def inspect_matches(datasets: DataFrame, rows: DataFrame, det: D.Detector, lex: Lexicons) -> DataFrame:
     """Every distinct non-empty value per column with whether the detector accepts it."""
     flags = detector_flags(lake_values(datasets, rows), det, lex)

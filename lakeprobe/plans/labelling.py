@@ -208,9 +208,15 @@ def validate_column(spark: SparkSession, folder: str, detector: str = "detect_we
     return L.validate_column(*read_lake(spark, folder), D.detector(detector), Lexicons.from_folder(spark, folder))
 
 
-def matched_term_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells per borough name or alias in every lake column, with an 'other' bucket."""
-    return L.matched_term_breakdown(*read_lake(spark, folder))
+def matched_term_breakdown(spark: SparkSession, folder: str, terms: tuple[str, ...] = L.BOROUGH_TERMS) -> DataFrame:
+    """Cells per term (a borough name or alias) in every lake column, with an 'other' bucket."""
+    return L.matched_term_breakdown(*read_lake(spark, folder), terms)
+
+
+def lake_rows_by_borough(spark: SparkSession, folder: str, aliases: dict[str, str] = L.BOROUGH_ALIASES) -> DataFrame:
+    """Rows per borough of every lake file with a borough column, spellings and aliases brought together."""
+    datasets, rows = read_lake(spark, folder)
+    return L.rows_by_borough(datasets, rows, Lexicons.from_folder(spark, folder), aliases)
 
 
 def inspect_matches(spark: SparkSession, folder: str, detector: str = "detect_website") -> DataFrame:

@@ -73,6 +73,16 @@ def test_one_detector_beside_the_header(lake, lexicons):
     assert got["a.tsv.gz", 1, 1, 4] == "website" and got["a.tsv.gz", 2, 1, 4] == "borough"
 
 
+def test_rows_by_borough(spark, lexicons):
+    mixed = [["Bronx", "Queens"], [" BRONX ", "Queens"], ["bx", None], ["Bronx", None], ["Harlemish", "Queens"], [None, None], []]
+    lake = make_lake(spark, {"a": (["x", "y"], mixed), "tie": (["x", "y"], [["Queens", "Bronx"], ["K", "b"]]), "none": (["x"], [["www.example.org"]]), "empty": (["x"], [])})
+    # Only plain names vote for the column: two in "x" of the first file, three in "y".
+    want = {("a", "QUEENS", 2, 3), ("a", None, 2, 4), ("tie", "QUEENS", 1, 1), ("tie", None, 1, 1)}
+    assert rows(L.rows_by_borough(*lake, lexicons)) == want
+    renamed = rows(L.rows_by_borough(*lake, lexicons, {" k ": "Brooklyn"}))
+    assert renamed == want - {("tie", None, 1, 1)} | {("tie", "BROOKLYN", 1, 1)}
+
+
 def test_labels_of_headers(spark):
     keys = {"SCHOOL_NAME_2": "schoolname", " Car_Make ": "carmake", "boro": "boro", "1_2.5": "", "": "", "zip": "zip", "e": "e", "x1_y": "x1y"}
     got = {r.column_name: (r.label, r.score) for r in L.header_labels(spark.createDataFrame([(k,) for k in keys], "column_name string")).collect()}

@@ -340,7 +340,7 @@ def _edit_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataF
     for d in dets:
         terms = d.rule.terms(lex).select("term").where(F.col("term").isNotNull()).distinct()
         keys.append(M.edit_keys_of_terms(terms, d.rule.k).withColumn("t", F.lit(d.name)))
-        possible = _probes(base, d).where(F.length(F.translate("probe", M.lexicon_alphabet(terms), "")) <= d.rule.k)
+        possible = M.near_probes(_probes(base, d), "probe", terms, d.rule.k)
         probes.append(M.edit_keys_of_probes(possible, "probe", d.rule.k).withColumn("k", F.lit(d.rule.k)))
     lookup, _ = M.bounded_broadcast(_union(keys))
     joined = _union(probes).join(lookup, ["t", *M.EDIT_KEY])

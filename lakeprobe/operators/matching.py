@@ -163,10 +163,15 @@ def edit_keys_of_probes(probes: DataFrame, probe_col: str, k: int) -> DataFrame:
 EDIT_KEY = ["tlen", "piece", "text"]
 
 
-def lexicon_alphabet(lexicon: DataFrame, term_col: str = "term") -> str:
-    """The distinct characters used by a lexicon's terms (a few dozen at most)."""
-    chars = lexicon.select(F.explode(F.split(F.col(term_col), "")).alias("c")).distinct().collect()
-    return "".join(sorted(r["c"] for r in chars if r["c"]))
+def near_probes(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int) -> DataFrame:
+    """The probes that can lie within ``k`` edits of a term of ``lexicon``, by length and by characters.
+
+    Every character that occurs in no term costs at least one edit.
+    """
+    chars = lexicon.select(F.explode(F.split("term", "")).alias("c"), F.length("term").alias("n"))
+    known = chars.agg(F.collect_set("c").alias("alphabet"), F.max("n").alias("longest")).first()
+    short = probes.where(F.length(probe_col) <= (known["longest"] or 0) + k)
+    return short.where(F.length(F.translate(probe_col, "".join(sorted(known["alphabet"])), "")) <= k)
 
 
 def edit_candidates(probes: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
@@ -186,11 +191,7 @@ def edit_pairs(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int, te
     """
     lex = _terms(lexicon, term_col)
     p = probes.select(F.col(probe_col).alias("probe")).where(F.col("probe").isNotNull()).distinct()
-    # Every character of the probe that occurs in no term costs at least one
-    # edit, so probes with more than k such characters cannot match.
-    alphabet = lexicon_alphabet(lex)
-    p = p.where(F.length(F.translate("probe", alphabet, "")) <= k)
-    met = edit_candidates(p, lex, k).withColumn("distance", F.levenshtein("probe", "term", k))
+    met = edit_candidates(near_probes(p, "probe", lex, k), lex, k).withColumn("distance", F.levenshtein("probe", "term", k))
     return met.where(F.col("distance") >= 0).distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprobe.functions.celltypes import type_cell
+from lakeprobe.functions.celltypes import with_cell_type
 from lakeprobe.session import job_folder
 from lakeprobe.sources.lake import COLUMN_KEY, lake_columns
 from lakeprobe.sources.tables import read_table
@@ -41,10 +41,10 @@ RESULT_SCHEMA = T.StructType(
 def column_type_counts_stream(rows: DataFrame) -> DataFrame:
     """Streaming counts of non-empty cells per file, position and cell type; position 0 counts the file's rows."""
     cells = F.concat(F.array(F.lit("")), F.coalesce("cells", F.array().cast("array<string>")))
+    filled = rows.select("dataset_name", F.posexplode(cells).alias("column_index", "value")).where(F.col("value").isNotNull())
     return (
-        rows.select("dataset_name", F.posexplode(cells).alias("column_index", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("dataset_name", "column_index", F.when(F.col("column_index") > 0, type_cell("value").cell_type).alias("cell_type"))
+        with_cell_type(filled)
+        .groupBy("dataset_name", "column_index", F.when(F.col("column_index") > 0, F.col("cell_type")).alias("cell_type"))
         .agg(F.count(F.lit(1)).alias("cells"))
     )
 

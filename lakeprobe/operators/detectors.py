@@ -335,19 +335,25 @@ def _key_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFr
 
 
 def _edit_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:
-    """Within-k-edits rules: one join on (type, piece of a term) against all lexicons."""
-    keys, probes = [], []
+    """Within-k-edits rules: a filter for each small lexicon, and one join on (type, piece of a term) against all others."""
+    found, keys, probes = [], [], []
     for d in dets:
         terms = d.rule.terms(lex).select("term").where(F.col("term").isNotNull()).distinct()
+        few = M.few_terms(terms)
+        if few is not None:
+            found.append(_probes(base, d).where(M.near_any(F.col("probe"), few, d.rule.k)).select("value", "t"))
+            continue
         keys.append(M.edit_keys_of_terms(terms, d.rule.k).withColumn("t", F.lit(d.name)))
         possible = M.near_probes(_probes(base, d), "probe", terms, d.rule.k)
         probes.append(M.edit_keys_of_probes(possible, "probe", d.rule.k).withColumn("k", F.lit(d.rule.k)))
-    lookup, _ = M.bounded_broadcast(_union(keys))
-    joined = _union(probes).join(lookup, ["t", *M.EDIT_KEY])
-    within = F.lit(False)
-    for k in sorted({d.rule.k for d in dets}):
-        within = F.when(F.col("k") == k, F.levenshtein("probe", "term", k) >= 0).otherwise(within)
-    return joined.where(within).select("value", "t")
+    if keys:
+        lookup, _ = M.bounded_broadcast(_union(keys))
+        joined = _union(probes).join(lookup, ["t", *M.EDIT_KEY])
+        within = F.lit(False)
+        for k in sorted({d.rule.k for d in dets}):
+            within = F.when(F.col("k") == k, F.levenshtein("probe", "term", k) >= 0).otherwise(within)
+        found.append(joined.where(within).select("value", "t"))
+    return _union(found)
 
 
 def _contains_matches(base: DataFrame, dets: list[Detector], lex: Lexicons) -> DataFrame:

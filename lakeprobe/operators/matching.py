@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_TERMS = 200_000
 # Characters of a long text searched at once.
 PIECE = 1_000
+# Lexicons of at most so many terms are compared in place when edits are allowed, without a join.
+FEW_TERMS = 1_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
@@ -163,6 +165,25 @@ def edit_keys_of_probes(probes: DataFrame, probe_col: str, k: int) -> DataFrame:
 EDIT_KEY = ["tlen", "piece", "text"]
 
 
+def few_terms(terms: DataFrame) -> list[str] | None:
+    """The distinct terms of a small lexicon, or None if it holds more than ``FEW_TERMS``."""
+    found = [r["term"] for r in terms.select("term").limit(FEW_TERMS + 1).collect()]
+    return found if len(found) <= FEW_TERMS else None
+
+
+def near_any(probe: Column, terms: list[str], k: int) -> Column:
+    """Whether a string lies within ``k`` edits of any of a few terms; only terms of a fitting length are compared."""
+    fitting: dict[int, list[str]] = {}
+    for term in sorted(terms):
+        for length in range(max(0, len(term) - k), len(term) + k + 1):
+            fitting.setdefault(length, []).append(term)
+    if not fitting:
+        return F.lit(False)
+    by_length = F.array(*[F.array(*map(F.lit, fitting.get(n, []))).cast("array<string>") for n in range(max(fitting) + 1)])
+    near = F.exists(F.get(by_length, F.length(probe)), lambda term: F.levenshtein(probe, term, k) >= 0)
+    return F.coalesce(near, F.lit(False))
+
+
 def near_probes(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int) -> DataFrame:
     """The probes that can lie within ``k`` edits of a term of ``lexicon``, by length and by characters.
 

@@ -95,16 +95,14 @@ def test_tag_strings_agrees_with_single_detectors(spark, lexicons):
             assert (det.name in tags[v]) == (v in accepted), (det.name, v)
 
 
-def test_large_lexicon_paths_agree_with_broadcast_paths(spark, lexicons):
+def test_large_lexicon_paths_agree_with_small_ones(spark, lexicons, monkeypatch):
     from lakeprobe.operators import matching as M
 
     values = sorted({v for a, r in CASES.values() for v in a + r if v is not None})
     strings = spark.createDataFrame([(v,) for v in values], "value string")
-    broadcast = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
-    original = M.MAX_BROADCAST_TERMS
-    M.MAX_BROADCAST_TERMS = 0
-    try:
-        shuffled = {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
-    finally:
-        M.MAX_BROADCAST_TERMS = original
-    assert shuffled == broadcast
+    tags = lambda: {r["value"]: tuple(r["tags"]) for r in D.tag_strings(strings, lexicons).collect()}
+    compared_in_place = tags()
+    monkeypatch.setattr(M, "FEW_TERMS", 0)
+    assert tags() == compared_in_place
+    monkeypatch.setattr(M, "MAX_BROADCAST_TERMS", 0)
+    assert tags() == compared_in_place

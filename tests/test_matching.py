@@ -71,6 +71,8 @@ def test_pieces_find_every_near_term(spark):
     for k in (0, 1, 2, 3):
         got = [tuple(r) for r in M.edit_pairs(p, "probe", t, k).collect()]
         assert len(got) == len(set(got)) and set(got) == {(*pair, d) for pair, d in near.items() if d <= k}, k
+        in_place = {r.probe for r in p.where(M.near_any(F.col("probe"), terms, k)).collect()}
+        assert in_place == {x for (x, _), d in near.items() if d <= k}, k
 
 
 def test_pieces_spare_comparisons(spark):

@@ -2,7 +2,7 @@
 
 Four rules find e-mail addresses, IPv4 addresses, payment cards and phone numbers; what they find always counts.  Generators with
 high recall propose further spans, such as phone numbers without a plus sign or addresses that spell out the at sign.  Some candidates
-are decided by a check: a rule has found them, or they fail a checksum or lie inside a word.  Boosted trees learn from those,
+are decided by a check: a rule has found them, or they fail a checksum or lie inside a word.  Boosted trees learn from all of those,
 by format and context, and score the undecided ones.  The threshold is the lowest score above which nearly all decided
 candidates set aside for it are personal data.
 
@@ -34,8 +34,8 @@ SPELT_MARK = r"\x20?[(\[]{}[)\]]\x20?"
 NUMBER = r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Candidates that the trees are fitted on, at most, and the share of personal data asked for above the threshold.
-MAX_CANDIDATES, PRECISION = 20_000, 0.99
+#: The share of personal data asked for above the threshold.
+PRECISION = 0.99
 CONTEXT = 24
 FEATURES = ("digits", "length", "groups", "dots", "dashes", "brackets", "spaces", "letters", "labelled", "secret")
 #: Matches whose positions are added up together, and characters of a text in which spans are compared.
@@ -161,18 +161,28 @@ def _described(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({name: v.cast("double") for name, v in values.items()} | {"label": label})
 
 
+def _formats(described: DataFrame) -> DataFrame:
+    """All decided candidates, counted by features and label, with a quarter of them set aside.
+
+    Candidates with the same features are the same to the trees, so their number serves as a weight and each one counts.
+    """
+    aside = F.pmod(F.xxhash64("found", "before", "after"), F.lit(4)) == 0
+    counted = described.where("label is not null").groupBy(*FEATURES, "label", aside.alias("aside")).agg(F.count("*").cast("double").alias("weight"))
+    return counted.sortWithinPartitions(*FEATURES, "label", "aside")
+
+
 def _scored(candidates: DataFrame) -> DataFrame:
     """Undecided candidates that the trees take for personal data."""
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_described(candidates))
-    decided = vectors.where("label is not null").withColumn("place", F.xxhash64("found", "before", "after"))
-    sample = decided.orderBy("place", "row", "start").limit(MAX_CANDIDATES).select("features", "label", (F.pmod("place", F.lit(4)) == 0).alias("aside"))
-    sample = written(sample.coalesce(1), "pii-candidates")
-    both = {(r["aside"], r["label"]) for r in sample.select("aside", "label").distinct().collect()}
+    described = _described(candidates)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    formats = assembler.transform(written(_formats(described), "pii-formats"))
+    both = {(r["aside"], r["label"]) for r in formats.select("aside", "label").distinct().collect()}
     if len({label for aside, label in both if not aside}) < 2 or not any(aside for aside, _ in both):
-        return vectors.where("false")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=5, cacheNodeIds=False).fit(sample.where("not aside"))
+        return described.where("false")
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=5, cacheNodeIds=False, weightCol="weight").fit(formats.where("not aside"))
     chance = vector_to_array("probability")[1]
-    steps = model.transform(sample.where("aside")).groupBy(F.floor(chance * 100).alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("all"))
+    steps = model.transform(formats.where("aside")).groupBy(F.floor(chance * 100).alias("score"))
+    steps = steps.agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("all"))
     good = total = 0
     threshold = 2.0
     for r in sorted(steps.collect(), key=lambda r: -r["score"]):
@@ -180,7 +190,7 @@ def _scored(candidates: DataFrame) -> DataFrame:
         if good < PRECISION * total:
             break
         threshold = r["score"] / 100
-    return model.transform(vectors.where("label is null")).where(chance >= threshold)
+    return model.transform(assembler.transform(described.where("label is null"))).where(chance >= threshold)
 
 
 def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

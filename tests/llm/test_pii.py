@@ -62,6 +62,18 @@ def test_trees_add_undecided_spans(spark):
     assert got[705].clean == "write to <email>"
 
 
+def test_trees_learn_from_every_candidate(spark):
+    """A dozen phone numbers among 300,000 other numbers are enough to find one more."""
+    rng = random.Random(3)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rules = [f"please call me at +1 {number()} now" for _ in range(12)]
+    others = [" ".join(f"x{rng.randrange(10**7, 10**8)}" for _ in range(1000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate([f"please call me at 1 {number()} now"] + rules + others)), "doc_id long, text string")
+    got = {r.id: r for r in pii.find_spans(docs.repartition(8)).collect()}
+    assert [tuple(s) for s in got[0].spans] == [(18, 3, 34)] and got[0].rule_spans == []
+    assert all(got[i].spans == [] for i in range(13, 313))
+
+
 def test_time_grows_with_the_text(spark):
     """A text of very many numbers; an array copied for each of them would take hours."""
     texts = ["12,1234567,+12025550143;" * 20_000]

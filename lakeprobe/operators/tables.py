@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprobe.functions.celltypes import DATETIME, INTEGER, ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT, type_cell
+from lakeprobe.functions.celltypes import DATETIME, INTEGER, ISO_TIMESTAMP_SHAPE, LAKE_DATE_SHAPES, REAL, REPORT_TYPE_ORDER, TEXT
 from lakeprobe.operators import profiling as P
 from lakeprobe.session import materialize, spread
 from lakeprobe.sources.lake import COLUMN_KEY
@@ -75,27 +75,75 @@ def profile_table(df: DataFrame, name: str = "table", shapes=LAKE_DATE_SHAPES +
     )
 
 
-def _native_cell(df: DataFrame, field: T.StructField) -> Column:
-    """A cell with its type taken from the column's; ``cell_type`` is NULL for strings, whose text decides."""
-    value, kind = df[f"`{field.name}`"], field.dataType
-    text, cell_type = value.cast("string"), F.lit(None).cast("string")
-    integer, real, time = F.lit(None).cast("decimal(38,0)"), F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
-    if isinstance(kind, T.IntegralType):
-        cell_type, integer = F.lit(INTEGER), value.cast("decimal(38,0)")
-    elif isinstance(kind, T.NumericType):
-        number = value.cast("double")
-        finite = ~F.isnan(number) & (F.abs(number) != float("inf"))
-        cell_type, real = F.when(finite, REAL).otherwise(TEXT), F.when(finite, number)
-    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        cell_type, time = F.lit(DATETIME), value.cast("timestamp_ntz")
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        text.alias("value"),
-        cell_type.alias("native_type"),
-        integer.alias("native_int"),
-        real.alias("native_real"),
-        time.alias("native_time"),
-    )
+#: Types that cells of a typed column are read as; cells of other columns are typed by their text.
+NATIVE = {"bigint": T.IntegralType, "double": T.NumericType, "timestamp_ntz": (T.TimestampType, T.TimestampNTZType, T.DateType)}
+
+#: The columns of a summary; each kind of column fills some of them.
+SUMMARY = (
+    "dataset_name string, column_index int, non_empty bigint, distinct_parsed bigint, "
+    "int_count bigint, int_min double, int_max double, int_mean double, int_std_dev double, "
+    "real_count bigint, real_min double, real_max double, real_mean double, real_std_dev double, "
+    "text_count bigint, text_average_length double, time_count bigint, time_min timestamp_ntz, time_max timestamp_ntz"
+)
+
+
+def _read_as(field: T.StructField) -> str:
+    return next((kind for kind, types in NATIVE.items() if isinstance(field.dataType, types)), "string")
+
+
+def _cells(tables: dict[str, DataFrame], kind: str) -> tuple[DataFrame | None, Column]:
+    """Every non-empty cell of the columns read as ``kind``: (place, value), and the table and position that ``place`` stands for.
+
+    A place is a number, so that cells of numbers and times have a fixed width and are grouped without comparing names.
+    """
+    columns, parts = [], []
+    for name, df in tables.items():
+        chosen = [(i, f.name) for i, f in enumerate(df.schema.fields, 1) if _read_as(f) == kind]
+        if chosen:
+            packed = F.array(*[F.struct(F.lit(len(columns) + k).alias("place"), F.col(f"`{c}`").cast(kind).alias("value")) for k, (_, c) in enumerate(chosen)])
+            parts.append(spread(df.select(*[f"`{c}`" for _, c in chosen])).select(F.inline(packed)))
+            columns += [F.struct(F.lit(name).alias("dataset_name"), F.lit(i).alias("column_index")) for i, _ in chosen]
+    cells = reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull()) if parts else None
+    return cells, F.get(F.array(*columns), F.col("place")) if columns else F.lit(None)
+
+
+def _native_summary(tables: dict[str, DataFrame], kind: str) -> DataFrame | None:
+    """Statistics and distinct values of the columns read as ``kind``, one row per column.
+
+    Statistics are added up where the cells are read; only the distinct values themselves are shuffled.
+    """
+    cells, column = _cells(tables, kind)
+    if cells is None:
+        return None
+    value = F.col("value")
+    if kind == "timestamp_ntz":
+        found = [F.count("*").alias("time_count"), F.min(value).alias("time_min"), F.max(value).alias("time_max")]
+    else:
+        finite = F.lit(True) if kind == "bigint" else ~F.isnan(value) & (F.abs(value) != float("inf"))
+        number, name = F.when(finite, value), "int" if kind == "bigint" else "real"
+        constant = (F.count(number) > 1) & (F.min(number) == F.max(number))  # partial sums could leave a trace of a deviation
+        found = [
+            F.count(number).alias(f"{name}_count"),
+            F.min(number).alias(f"{name}_min"),
+            F.max(number).alias(f"{name}_max"),
+            F.avg(number.cast("double")).alias(f"{name}_mean"),
+            F.when(constant, 0.0).otherwise(F.stddev_samp(number.cast("double"))).alias(f"{name}_std_dev"),
+            F.count_if(~finite).alias("text_count"),
+            F.avg(F.when(~finite, F.length(value.cast("string")))).alias("text_average_length"),
+        ]
+    summary = cells.groupBy("place").agg(F.count("*").alias("non_empty"), *found)
+    distinct = cells.distinct().groupBy("place").agg(F.count("*").alias("distinct_parsed"))
+    return summary.join(distinct, "place").withColumn("column", column).select("column.*", "*").drop("column", "place")
+
+
+def _text_summary(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """The same for all other columns, whose distinct texts are typed."""
+    cells, column = _cells(tables, "string")
+    if cells is None:
+        return None
+    values = cells.groupBy("place", "value").agg(F.count("*").alias("n")).select(column.alias("column"), "value", "n").select("column.*", "value", "n")
+    typed = materialize(P.typed_values(values, LAKE_DATE_SHAPES + (ISO_TIMESTAMP_SHAPE,)))
+    return P.column_summary(typed).join(P.distinct_parsed_from(typed), COLUMN_KEY)
 
 
 def profile_typed_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -104,34 +152,15 @@ def profile_typed_tables(tables: dict[str, DataFrame]) -> DataFrame:
     NULL is an empty cell.  Numbers and timestamps keep their type, NaN and infinities are Text, and strings are typed by
     their text.  A column with only empty cells has one row of type 'Empty'.
     """
-    cells, catalogue = [], []
+    catalogue = []
     for name, df in tables.items():
-        packed = F.array(*[_native_cell(df, f) for f in df.schema.fields])
-        cells.append(spread(df).select(F.lit(name).alias("dataset_name"), F.explode(packed).alias("c")).select("dataset_name", "c.*"))
         columns = F.array(*[F.struct(F.lit(i + 1).alias("column_index"), F.lit(c).alias("column_name")) for i, c in enumerate(df.columns)])
         counted = df.agg(F.count(F.lit(1)).alias("row_count"))
         catalogue.append(counted.select(F.lit(name).alias("dataset_name"), F.inline(columns), "row_count"))
+    found = [s for s in (*(_native_summary(tables, kind) for kind in NATIVE), _text_summary(tables)) if s is not None]
     names = reduce(DataFrame.unionByName, catalogue)
-    distinct = (
-        reduce(DataFrame.unionByName, cells)
-        .where(F.col("value").isNotNull())
-        .groupBy("dataset_name", "column_name", "value", "native_type", "native_int", "native_real", "native_time")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    by_text = type_cell("value", LAKE_DATE_SHAPES + (ISO_TIMESTAMP_SHAPE,))
-    native = F.col("native_type").isNotNull()
-    typed = materialize(
-        distinct.join(names.select("dataset_name", "column_name", "column_index"), ["dataset_name", "column_name"]).select(
-            *COLUMN_KEY,
-            "value",
-            "n",
-            F.coalesce("native_type", by_text.cell_type).alias("cell_type"),
-            F.when(native, F.col("native_int")).otherwise(by_text.int_value).alias("int_value"),
-            F.when(native, F.col("native_real")).otherwise(by_text.real_value).alias("real_value"),
-            F.when(native, F.col("native_time")).otherwise(by_text.time_value).alias("time_value"),
-        )
-    )
-    per = names.join(P.column_summary(typed), COLUMN_KEY, "left").join(P.distinct_parsed_from(typed), COLUMN_KEY, "left")
+    summary = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found, names.sparkSession.createDataFrame([], SUMMARY))
+    per = names.join(summary, COLUMN_KEY, "left")
     per = per.fillna(0, ["non_empty", "distinct_parsed"])
 
     def entry(cell_type: str, cells: str | None = None, low=None, high=None, mean=None, deviation=None, length=None, first=None, last=None) -> Column:

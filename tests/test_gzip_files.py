@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lakeprobe.functions.text import split_fields
+from lakeprobe.operators import tables as typed_tables
 from lakeprobe.operators.tables import profile_typed_tables
 from lakeprobe.plans.profile_lake import compare_gzip_files, profile_gzip_files
 from lakeprobe.session import job_folder
@@ -96,3 +97,17 @@ def test_typed_tables_keep_the_types_of_their_columns(spark):
     assert got["a", "s", "Integer"][:5] == (2, 3, 0, 2, False) and got["a", "s", "Date/Time"][0] == 1
     assert got["a", "e", "Empty"] == (3, 0, 3, 0, False, *nothing)
     assert got["b", "x", "Empty"] == (0, 0, 0, 0, True, *nothing) and len(got) == 8
+
+
+def test_only_texts_of_typed_tables_are_kept_for_typing(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(typed_tables, "materialize", lambda df: kept.append(df.count()) or df)
+    df = spark.range(1000).selectExpr("id", "id / 7D as d", "if(id % 4 = 0, double('-Infinity'), 1.5D) as f", "cast(id % 50 as decimal(9, 2)) as m", "id % 3 = 0 as b", "timestamp_seconds(id div 2) as t", "concat('n', id % 5) as s")
+    got = {(r["column_name"], r["cell_type"]): r for r in profile_typed_tables({"a": df}).collect()}
+    assert kept == [2 + 5]
+    assert {k: (r["cells"], r["distinct_values"]) for k, r in got.items()} == {
+        ("id", "Integer"): (1000, 1000), ("d", "Real"): (1000, 1000), ("f", "Real"): (750, 2), ("f", "Text"): (250, 2),
+        ("m", "Real"): (1000, 50), ("b", "Text"): (1000, 2), ("t", "Date/Time"): (1000, 500), ("s", "Text"): (1000, 5),
+    }
+    assert got["f", "Text"]["average_length"] == 9.0 and got["f", "Real"]["std_dev"] == 0.0
+    assert math.isclose(got["id", "Integer"]["std_dev"], math.sqrt(1000 * 1001 / 12))

Profile lake files from one kept list of files and headers

Symptom: profile_lake_directory searched all unpacked lines for the headers again in every step that asked for the list of files, and sent every full row through a shuffle by file.
Evidence: seven of its stages scanned the lines for headers only; a join that picks the files still to do wrote 140 MB of whole rows, so all rows of a large file met in one task.
Fix: keep the list of files, computed once, and broadcast it up to a million files and columns, so that rows are filtered where they are read; a longer list is still joined by a shuffle.
Effect: at 1 GB of input CPU 1422 -> 1235 s, shuffle 2.09 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 2.82 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 806 -> 631 MB; at 6 GB of input CPU 5202 -> 4415 s, shuffle 12.27 -> 7.41 GB, spill 0.29 -> 0.00 GB, read 43.18 -> 15.56 GB, longest task 60 -> 59 s, peak JVM execution memory of a task 1084 -> 833 MB; with hot keys, at 1 GB of input CPU 1370 -> 1267 s, shuffle 2.09 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 2.82 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 806 -> 631 MB.

@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from lakeprobe.functions.celltypes import DATETIME, INTEGER, REAL, TEXT
 from lakeprobe.operators.profile_report import profile_reports_frame
-from lakeprobe.session import job_folder
+from lakeprobe.session import checkpointed, job_folder
 from lakeprobe.sources.gzip_files import lake_tables_from_gzip
-from lakeprobe.sources.lake import lake_tables_from_files, read_lake, readable_datasets
+from lakeprobe.sources.lake import BROADCAST_COLUMNS, lake_tables_from_files, read_lake, readable_datasets
 from lakeprobe.sources.store import path_exists
 from lakeprobe.sources.tables import read_table
 
@@ -104,9 +104,12 @@ def _profile_group(todo: DataFrame, rows: DataFrame, reports: str, depth: int =
 
 def profile_lake_to(spark: SparkSession, datasets: DataFrame, rows: DataFrame, out: str) -> DataFrame:
     """Profile every readable file without a report for its present state under ``out``; one status row per file."""
-    reports, datasets = f"{out}/reports", with_file_state(datasets)
+    # Every step asks for the files and their headers, and for raw files the headers are found among all lines: so they are kept.
+    reports, datasets = f"{out}/reports", checkpointed(with_file_state(datasets))
     done = _written(spark, reports).select("dataset_name", "file_state")
-    todo = readable_datasets(datasets).join(done, ["dataset_name", "file_state"], "left_anti")
+    todo = checkpointed(readable_datasets(datasets).join(done, ["dataset_name", "file_state"], "left_anti"))
+    if (todo.agg(F.sum(F.size("header") + 1)).first()[0] or 0) <= BROADCAST_COLUMNS:
+        todo = F.broadcast(todo)
     failed = _profile_group(todo, rows, reports)
     for name, error in failed:
         log.warning("%s could not be profiled: %s", name, str(error).splitlines()[0] if str(error) else type(error).__name__)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeprobe.functions.text import split_fields
 from lakeprobe.operators import tables as typed_tables
 from lakeprobe.operators.tables import profile_typed_tables
+from lakeprobe.plans import profile_lake
 from lakeprobe.plans.profile_lake import compare_gzip_files, profile_gzip_files
 from lakeprobe.session import job_folder
 from tests.helpers import make_lake
@@ -83,6 +84,35 @@ def test_profile_and_compare_gzipped_files(spark):
     assert same["cut"] == ("unreadable", 0, 0, 0, 0) and same["latin"][0] == "no_table"
 
 
+def test_lines_are_searched_for_headers_once_and_not_dealt_by_file(spark, monkeypatch):
+    plans, frame = [], profile_lake.profile_reports_frame
+
+    def planned(datasets, rows):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (datasets, rows))
+        return frame(datasets, rows)
+
+    monkeypatch.setattr(profile_lake, "profile_reports_frame", planned)
+    folder = lake_folder(spark, {"/x/a": packed("A\tB\n1\tx\n"), "/x/b": packed("A\n1\n2\n")}, {"a": (["A"], [])})
+    assert len(profile_gzip_files(spark, folder).collect()) == 3
+    files, rows = plans
+    assert "FileScan" not in files
+    assert rows.count("FileScan") == 1 and "BroadcastHashJoin" in rows and "hashpartitioning" not in rows
+
+
+def test_files_listed_twice_or_without_a_path_or_content(spark, tmp_path):
+    # made up for the test: a repeated row, and rows with missing values
+    good, stamp = base64.b64encode(packed("A\tB\n1\tx\n2\t\n")).decode(), dt.datetime(2020, 1, 1)
+    rows = [("/x/twice", 9, stamp, good)] * 2 + [(None, 9, stamp, None), ("/x/none", 9, stamp, None), ("/x/new", None, None, good)]
+    spark.createDataFrame(rows, "path string, size_bytes bigint, modified_at timestamp_ntz, content string").write.parquet(f"{tmp_path}/lake_files.parquet")
+    got = profile_gzip_files(spark, str(tmp_path)).collect()
+    once = sorted(tuple(r)[2:9] for r in got if r["path"] == "/x/new")
+    assert once == [("ok", 1, "A", 2, 0, 2, 2), ("ok", 2, "B", 1, 1, 1, 0)]
+    assert sorted(str(r["path"]) for r in got if r["status"] == "unreadable") == ["/x/none", "None"]
+    # each of the two rows meets the other's lines
+    twice = [tuple(r)[4:] for r in got if r["path"] == "/x/twice"]
+    assert len(twice) == 256 and set(twice) == {("A", 16, -12, 2, 16, 0, 0, 0, True), ("B", 8, -4, 1, 0, 0, 8, 0, False)}
+
+
 def test_typed_tables_keep_the_types_of_their_columns(spark):
     moment = dt.datetime(2020, 1, 2, 3, 4, 5, 600_000)
     rows = [(1, 1.0, moment, "04", None), (2, math.nan, None, "4", None), (2, 3.0, moment, "2020-01-02 03:04:05", None)]

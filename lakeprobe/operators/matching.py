Compare a text with few terms only if its characters can match

Symptom: label_lake_columns spent most of its CPU time comparing distinct texts with every given name of about their length, although most of them were numbers.
Evidence: the stage that matches lexicons took 86 of the job's task seconds; timed alone, the person-name rule took 15 s and no other rule more than about 2 s.
Fix: count a text's characters that occur in no term; each of them costs an edit, so with more of them than edits are allowed the text is not compared. Texts made of the terms' own letters are compared as before.
Effect: at 1 GB of input CPU 1990 -> 1293 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8628 -> 5787 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 244 -> 214 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1908 -> 1436 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -172,7 +172,10 @@ def few_terms(terms: DataFrame) -> list[str] | None:
 
 
 def near_any(probe: Column, terms: list[str], k: int) -> Column:
-    """Whether a string lies within ``k`` edits of any of a few terms; only terms of a fitting length are compared."""
+    """Whether a string lies within ``k`` edits of any of a few terms; only terms of a fitting length are compared.
+
+    A string is not compared at all if more than ``k`` of its characters occur in no term, as each of them costs an edit.
+    """
     fitting: dict[int, list[str]] = {}
     for term in sorted(terms):
         for length in range(max(0, len(term) - k), len(term) + k + 1):
@@ -181,7 +184,8 @@ def near_any(probe: Column, terms: list[str], k: int) -> Column:
         return F.lit(False)
     by_length = F.array(*[F.array(*map(F.lit, fitting.get(n, []))).cast("array<string>") for n in range(max(fitting) + 1)])
     near = F.exists(F.get(by_length, F.length(probe)), lambda term: F.levenshtein(probe, term, k) >= 0)
-    return F.coalesce(near, F.lit(False))
+    unknown = F.length(F.translate(probe, "".join(sorted(set().union(*terms))), ""))
+    return F.coalesce(F.when(unknown <= k, near), F.lit(False))
 
 
 def near_probes(probes: DataFrame, probe_col: str, lexicon: DataFrame, k: int) -> DataFrame:

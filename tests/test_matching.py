@@ -75,6 +75,15 @@ def test_pieces_find_every_near_term(spark):
         assert in_place == {x for (x, _), d in near.items() if d <= k}, k
 
 
+def test_texts_of_other_characters_are_not_compared(spark, monkeypatch):
+    terms = ["anna", "bob", ""]
+    df = spark.createDataFrame([(p,) for p in ("ann4", "an99", "9", "99", "", "bo", "ANNA", None)], "probe string")
+    assert [r.probe for r in df.where(M.near_any(F.col("probe"), terms, 1)).collect()] == ["ann4", "9", "", "bo"]
+    monkeypatch.setattr(M.F, "levenshtein", lambda *_: F.raise_error(F.lit("compared")).cast("int"))
+    numbers = spark.createDataFrame([("1234",), ("987",), ("12-4",)], "probe string")
+    assert numbers.where(M.near_any(F.col("probe"), terms, 2)).count() == 0
+
+
 def test_pieces_spare_comparisons(spark):
     """At two edits, names meet far fewer terms than those of a near length."""
     rng = random.Random(9)

@@ -340,13 +340,14 @@ UPSERT_COLUMNS = (
 def latest_versions(exports: DataFrame, key: str = "unique_key", version: str = "exported_at", columns=UPSERT_COLUMNS) -> DataFrame:
     """One row per key: the row with the greatest version; exact repeats collapse.
 
-    ``max_by`` over a struct is a partial aggregate, so a key exported many
-    times costs one row per task before the shuffle.
+    Rows of the same version are ordered by their other columns.  ``max`` over a struct
+    is a partial aggregate, so a key exported many times costs one row per task
+    before the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in columns if c != key])
+    row = F.struct(version, *[c for c in columns if c not in (key, version)])
     return (
         exports.groupBy(key)
-        .agg(F.max_by(payload, F.struct(F.col(version), payload)).alias("latest"))
+        .agg(F.max(row).alias("latest"))
         .select(key, "latest.*")
         .select(*columns)
     )

@@ -40,6 +40,25 @@ def test_latest_versions_is_order_free_and_idempotent(spark, sf001):
     assert len(once) == exports.select("unique_key").distinct().count()
 
 
+def test_one_copy_of_a_row_is_shuffled_to_find_the_latest(spark):
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    texts = len(R.UPSERT_COLUMNS) - 2
+    row = lambda key, exported, *first: (key, *first, *["x"] * (texts - len(first)), exported)
+    rows = {
+        1: [row(1, early, "z"), row(1, late, "a", None, "c"), row(1, late, "a", None, "b"), row(1, late, None, "z")],
+        2: [row(2, None, "z"), row(2, early, "a")],
+        3: [row(3, None, "a"), row(3, None, "b"), row(3, None, "b")],
+        None: [row(None, early), row(None, late)],
+    }
+    schema = ", ".join(f"{c} {t}" for c, t in zip(R.UPSERT_COLUMNS, ["bigint", *["string"] * texts, "timestamp_ntz"]))
+    latest = R.latest_versions(spark.createDataFrame([r for some in rows.values() for r in some], schema))
+    assert {r[0]: tuple(r) for r in latest.collect()} == {1: rows[1][1], 2: rows[2][1], 3: rows[3][1], None: rows[None][1]}
+    node = latest._jdf.queryExecution().executedPlan().initialPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.output().size() == 2  # the key and one row
+
+
 def test_quantiles_within_one_percent_of_rank(spark, sf001):
     clean = R.clean_service_requests(spark.read.parquet(f"{sf001}/service_requests.parquet"))
     got = {r["borough"]: r for r in R.resolution_quantiles(clean).collect()}

@@ -419,7 +419,7 @@ def requests_by_nearest_area(requests: DataFrame, areas: DataFrame) -> DataFrame
     """
     days = F.datediff("closed_day", "created_day")
     valid_days = F.when(days >= 0, days)
-    by_place = (
+    by_place = checkpointed(
         with_request_days(_mappable(requests))
         .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
         .groupBy("lat", "lon", "complaint_type")

@@ -59,6 +59,19 @@ def test_one_copy_of_a_row_is_shuffled_to_find_the_latest(spark):
     assert node.output().size() == 2  # the key and one row
 
 
+def test_requests_are_summed_once_per_place_for_the_map(spark, tmp_path):
+    areas = spark.createDataFrame([(1, "North", "A", 41.0, -74.0), (2, "South", "B", 40.0, -74.0), (3, "Nowhere", "C", None, None)], "feature_id int, neighborhood string, borough string, center_lat double, center_lon double")
+    north, south = ("40.9", "-74.0"), (" 40.1 ", "-74")
+    rows = [
+        ("Noise", "01/01/2020 x", "01/03/2020", *north), ("Noise", "01/01/2020", "01/01/2019", *north), ("Heat", None, None, *north),
+        (None, "01/01/2020", "01/02/2020", *south), (None, None, None, *south), ("Heat", None, None, "0", "0.0"), ("Heat", None, None, None, "-74"), ("Heat", None, None, "91", "1"),
+    ]
+    spark.createDataFrame(rows, "complaint_type string, created_date string, closed_date string, latitude string, longitude string").write.parquet(f"{tmp_path}/requests")
+    found = R.requests_by_nearest_area(spark.read.parquet(f"{tmp_path}/requests"), areas)
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, "North", "A", 3, 2.0, "Noise"), (2, "South", "B", 2, 1.0, None), (3, "Nowhere", "C", 0, None, None)]
+
+
 def test_quantiles_within_one_percent_of_rank(spark, sf001):
     clean = R.clean_service_requests(spark.read.parquet(f"{sf001}/service_requests.parquet"))
     got = {r["borough"]: r for r in R.resolution_quantiles(clean).collect()}
